@@ -26,26 +26,28 @@ def pop_std(n, s, sq) -> Column:
     return F.when(n_ > 0, F.sqrt(F.greatest(num.cast("double"), F.lit(0.0))) / n_.cast("double"))
 
 
-def pop_std_round2(n, s, sq) -> Column:
+def pop_std_round2_sql(n: str, s: str, sq: str) -> str:
+    """SQL text of ``pop_std_round2`` over column names or SQL expressions."""
+    nd = f"CAST({n} AS DECIMAL(20,0))"
+    m = f"CAST({nd} * CAST({sq} * 10000 AS DECIMAL(38,0)) - CAST({s} * 100 AS DECIMAL(38,0)) * CAST({s} * 100 AS DECIMAL(38,0)) AS DECIMAL(38,0))"
+    k = f"CAST(FLOOR(SQRT(GREATEST(CAST({m} AS DOUBLE), 0D)) / CAST({n} AS DOUBLE)) AS DECIMAL(38,0))"
+    lhs = f"((2 * {k} + 1) * (2 * {k} + 1) * {nd} * {nd})"
+    rhs = f"(4 * {m})"
+    up = f"(CASE WHEN {lhs} < {rhs} THEN {k} + 1 WHEN {lhs} > {rhs} THEN {k} WHEN pmod({k}, 2) = 0 THEN {k} ELSE {k} + 1 END)"
+    return f"(CASE WHEN {n} > 0 THEN CAST({up} AS DOUBLE) / 100D END)"
+
+
+def pop_std_round2(n: str, s: str, sq: str) -> Column:
     """Population deviation rounded half-even to 2 places, exact at ties.
 
     In cents the deviation is ``sqrt(m) / n`` with the exact integer
     ``m = n * sum(c^2) - sum(c)^2``. The double estimate picks the candidate
     cent ``k``; the midpoint ``k + 1/2`` is then compared exactly with
     ``(2k + 1)^2 * n^2`` against ``4m``, so a deviation of exactly 8.025 rounds
-    to 8.02 whatever the binary rounding of the square root.
+    to 8.02 whatever the binary rounding of the square root. Arguments are
+    column names (or SQL expressions).
     """
-    n_, s_, sq_ = c(n), c(s), c(sq)
-    nd = n_.cast("decimal(20,0)")
-    cents = (s_ * F.lit(100)).cast("decimal(38,0)")
-    cents_sq = (sq_ * F.lit(10000)).cast("decimal(38,0)")
-    m = (nd * cents_sq - cents * cents).cast("decimal(38,0)")
-    approx = F.sqrt(F.greatest(m.cast("double"), F.lit(0.0))) / n_.cast("double")
-    k = F.floor(approx).cast("decimal(38,0)")
-    lhs = (F.lit(2) * k + F.lit(1)) * (F.lit(2) * k + F.lit(1)) * nd * nd
-    rhs = F.lit(4) * m
-    up = F.when(lhs < rhs, k + 1).when(lhs > rhs, k).otherwise(F.when(F.pmod(k, F.lit(2)) == 0, k).otherwise(k + 1))
-    return F.when(n_ > 0, (up.cast("double") / F.lit(100.0)))
+    return F.expr(pop_std_round2_sql(n, s, sq))
 
 
 def mean_money(n, s) -> Column:
@@ -64,20 +66,21 @@ def round2(x) -> Column:
     return F.bround(c(x), 2)
 
 
-def ls_slope(values: list[Column]) -> Column:
-    """Least-squares slope of values against x = 0..n-1, half-even to 2 places.
+def ls_slope_sql(values: list[str]) -> str:
+    """SQL text of the least-squares slope of values against x = 0..n-1, half-even to 2 places.
 
     With integer weights ``w = 2x - (n - 1)`` the slope is
     ``2 * sum(w * y) / sum(w^2)``; the numerator is an exact decimal, so the
-    rounding sees the true value. Returns 0.0 when there are fewer than two values.
+    rounding sees the true value. 0.0 when there are fewer than two values.
     """
     n = len(values)
     if n < 2:
-        return F.lit(0.0)
+        return "0D"
     weights = [2 * i - (n - 1) for i in range(n)]
     denom = sum(w * w for w in weights)
-    num = None
-    for w, y in zip(weights, values):
-        term = c(y).cast(MONEY) * F.lit(w)
-        num = term if num is None else num + term
-    return F.bround((num * F.lit(2)).cast("decimal(38,2)") / F.lit(denom), 2).cast("double")
+    num = " + ".join(f"CAST({y} AS DECIMAL(25,2)) * ({w})" for w, y in zip(weights, values))
+    return f"CAST(bround(CAST(({num}) * 2 AS DECIMAL(38,2)) / {denom}, 2) AS DOUBLE)"
+
+
+def ls_slope(values: list[str]) -> Column:
+    return F.expr(ls_slope_sql(values))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS, Settings
 from ledgerline.functions.dates import age_days, date_lit, months_before
-from ledgerline.functions.stats import AMOUNT, MONEY, ls_slope, mean_money, pop_std_round2
+from ledgerline.functions.stats import AMOUNT, MONEY, ls_slope_sql, pop_std_round2_sql
 from ledgerline.operators.rollups import merge_sketches, sketch_estimate
 
 # Weekly buckets of the last 30 days, oldest first: (oldest age, newest age).
@@ -39,59 +39,58 @@ def baseline_figures(daily: DataFrame, as_of: dt.date | str, settings: Settings
     Customers with at least one day on or before ``as_of`` get a row.
     ``retained_n`` counts transactions in the retained period (the last
     ``retention_months`` calendar months); window statistics only read
-    retained days.
+    retained days. Expressions are written as SQL text so that building the
+    plan costs one call per column.
     """
-    d = daily.filter(F.col("day") <= date_lit(as_of)).withColumn("age", age_days(as_of, "day"))
-    retained = F.col("day") >= months_before(as_of, settings.retention_months)
-    age = F.col("age")
-    aggs: list[Column] = [F.sum(F.when(retained, F.col("n"))).alias("retained_n")]
-    conds = {name: (age <= days) & retained for name, days in WINDOWS.items()}
-    conds["w365"] = retained
+    d = daily.filter(F.col("day") <= date_lit(as_of)).select(
+        "*",
+        F.datediff(date_lit(as_of), F.col("day")).alias("age"),
+        (F.col("day") >= months_before(as_of, settings.retention_months)).alias("kept"),
+    )
+    conds = {name: f"age <= {days} AND kept" for name, days in WINDOWS.items()}
+    conds["w365"] = "kept"
+    aggs = ["SUM(CASE WHEN kept THEN n END) AS retained_n"]
     for name, cond in conds.items():
         aggs += [
-            _sum_if(cond, "n").alias(f"{name}_n"),
-            _sum_if(cond, "sum_amount").alias(f"{name}_s"),
-            _sum_if(cond, "sum_sq").alias(f"{name}_sq"),
-            F.min(F.when(cond, F.col("min_amount"))).alias(f"{name}_mn"),
-            F.max(F.when(cond, F.col("max_amount"))).alias(f"{name}_mx"),
+            f"SUM(CASE WHEN {cond} THEN n END) AS {name}_n",
+            f"SUM(CASE WHEN {cond} THEN sum_amount END) AS {name}_s",
+            f"SUM(CASE WHEN {cond} THEN sum_sq END) AS {name}_sq",
+            f"MIN(CASE WHEN {cond} THEN min_amount END) AS {name}_mn",
+            f"MAX(CASE WHEN {cond} THEN max_amount END) AS {name}_mx",
         ]
     for i, (hi, lo) in enumerate(WEEK_BUCKETS):
-        aggs.append(_sum_if((age >= lo) & (age <= hi), "sum_amount").alias(f"wk{i}"))
+        aggs.append(f"SUM(CASE WHEN age BETWEEN {lo} AND {hi} THEN sum_amount END) AS wk{i}")
     for i, (hi, lo) in enumerate(MONTH_BUCKETS):
-        aggs.append(_sum_if((age >= lo) & (age <= hi), "sum_amount").alias(f"mo{i}"))
-    aggs.append(_sum_if(age <= 30, "income_amount").alias("income_raw"))
-    g = d.groupBy("customer_id").agg(*aggs)
+        aggs.append(f"SUM(CASE WHEN age BETWEEN {lo} AND {hi} THEN sum_amount END) AS mo{i}")
+    aggs.append("SUM(CASE WHEN age <= 30 THEN income_amount END) AS income_raw")
+    g = d.groupBy("customer_id").agg(*[F.expr(a) for a in aggs])
 
-    zero = F.lit(0)
-    out: list[Column] = [F.col("customer_id"), F.coalesce(F.col("retained_n"), zero).cast("long").alias("retained_n")]
+    out = ["customer_id", "CAST(COALESCE(retained_n, 0) AS BIGINT) AS retained_n"]
     for name in conds:
-        n = F.coalesce(F.col(f"{name}_n"), zero).cast("long")
-        s = F.coalesce(F.col(f"{name}_s"), zero).cast(MONEY)
-        out += [n.alias(f"{name}_count"), s.alias(f"{name}_sum")]
+        n = f"CAST(COALESCE({name}_n, 0) AS BIGINT)"
+        sm = f"CAST(COALESCE({name}_s, 0) AS {MONEY})"
+        out += [f"{n} AS {name}_count", f"{sm} AS {name}_sum"]
         if name != "w180":
             out += [
-                mean_money(n, s).alias(f"{name}_avg"),
-                F.coalesce(F.col(f"{name}_mx"), zero).cast(AMOUNT).alias(f"{name}_max"),
-                F.coalesce(F.col(f"{name}_mn"), zero).cast(AMOUNT).alias(f"{name}_min"),
-                pop_std_round2(n, s, F.col(f"{name}_sq")).alias(f"{name}_std"),
+                f"CASE WHEN {n} > 0 THEN CAST(bround({sm} / {n}, 2) AS {MONEY}) END AS {name}_avg",
+                f"CAST(COALESCE({name}_mx, 0) AS {AMOUNT}) AS {name}_max",
+                f"CAST(COALESCE({name}_mn, 0) AS {AMOUNT}) AS {name}_min",
+                f"{pop_std_round2_sql(n, sm, f'{name}_sq')} AS {name}_std",
             ]
-    weeks = [F.coalesce(F.col(f"wk{i}"), zero).cast(MONEY) for i in range(len(WEEK_BUCKETS))]
-    months = [F.coalesce(F.col(f"mo{i}"), zero).cast(MONEY) for i in range(len(MONTH_BUCKETS))]
+    weeks = [f"CAST(COALESCE(wk{i}, 0) AS {MONEY})" for i in range(len(WEEK_BUCKETS))]
+    months = [f"CAST(COALESCE(mo{i}, 0) AS {MONEY})" for i in range(len(MONTH_BUCKETS))]
     out += [
-        F.array(*weeks).alias("weekly_sums"),
-        (weeks[-1] - weeks[0]).cast(MONEY).alias("weekly_slope"),
-        F.array(*months).alias("m180_sums"),
-        ls_slope(months).alias("m180_slope"),
-        F.array(*months[-3:]).alias("m90_sums"),
-        ls_slope(months[-3:]).alias("m90_slope"),
-        (months[-1] - months[-3]).cast(MONEY).alias("m90_diff"),
-        F.coalesce(F.col("income_raw"), zero).cast(MONEY).alias("income_30d"),
-        F.when(F.coalesce(F.col("retained_n"), zero) < settings.cold_start_threshold, 1)
-        .otherwise(0)
-        .cast("int")
-        .alias("is_cold_start"),
+        f"array({', '.join(weeks)}) AS weekly_sums",
+        f"CAST({weeks[-1]} - {weeks[0]} AS {MONEY}) AS weekly_slope",
+        f"array({', '.join(months)}) AS m180_sums",
+        f"{ls_slope_sql(months)} AS m180_slope",
+        f"array({', '.join(months[-3:])}) AS m90_sums",
+        f"{ls_slope_sql(months[-3:])} AS m90_slope",
+        f"CAST({months[-1]} - {months[-3]} AS {MONEY}) AS m90_diff",
+        f"CAST(COALESCE(income_raw, 0) AS {MONEY}) AS income_30d",
+        f"CAST(CASE WHEN COALESCE(retained_n, 0) < {settings.cold_start_threshold} THEN 1 ELSE 0 END AS INT) AS is_cold_start",
     ]
-    return g.select(*out)
+    return g.selectExpr(*out)
 
 
 def retained_customers(figures: DataFrame) -> DataFrame:

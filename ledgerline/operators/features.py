@@ -24,18 +24,21 @@ def _trunc_div(x: Column, d: int) -> Column:
     return F.when(x >= 0, F.floor(x / F.lit(d))).otherwise(-F.floor(-x / F.lit(d))).cast("long")
 
 
-def spend_7d(tx: DataFrame, days: int = 7) -> DataFrame:
-    """Outgoing spend of the customer over ``[t - days, t]`` as a positive amount."""
-    q = tx.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"))
+def spend_7d(tx: DataFrame, days: int = 7, queries: DataFrame | None = None) -> DataFrame:
+    """Outgoing spend of the customer over ``[t - days, t]`` as a positive amount.
+
+    ``queries`` (transactions) limits the output rows; by default every row of ``tx``.
+    """
+    q = (tx if queries is None else queries).select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"))
     v = tx.select("customer_id", F.col("transaction_date").alias("ts"), "amount")
     out = ts.range_totals(q, v, ["customer_id"], days, {"spend": F.when(F.col("amount") < 0, -F.col("amount")).otherwise(F.lit(0))})
     return out.select(F.col("qid").alias("transaction_id"), "customer_id", F.col("spend").cast(MONEY).alias("spend_7d"))
 
 
-def category_rolling_30d(tx: DataFrame, days: int = 30) -> DataFrame:
+def category_rolling_30d(tx: DataFrame, days: int = 30, queries: DataFrame | None = None) -> DataFrame:
     """Rolling absolute amount and count in the row's own category over ``[t - days, t]``."""
     keys = ["customer_id", "merchant_category"]
-    q = tx.select(F.col("transaction_id").alias("qid"), *keys, F.col("transaction_date").alias("ts"))
+    q = (tx if queries is None else queries).select(F.col("transaction_id").alias("qid"), *keys, F.col("transaction_date").alias("ts"))
     v = tx.select(*keys, F.col("transaction_date").alias("ts"), "amount")
     out = ts.range_totals(q, v, keys, days, {"amt": F.abs(F.col("amount")), "cnt": F.lit(1).cast("long")})
     return out.select(
@@ -64,7 +67,9 @@ def wires(tx: DataFrame) -> DataFrame:
     return tx.filter((F.col("channel") == "wire") & (F.col("amount") < 0))
 
 
-def wire_app_origin(tx: DataFrame, apps: DataFrame, settings: Settings = DEFAULTS, days: int = 30) -> DataFrame:
+def wire_app_origin(
+    tx: DataFrame, apps: DataFrame, settings: Settings = DEFAULTS, days: int = 30, queries: DataFrame | None = None
+) -> DataFrame:
     """For each outgoing wire: wires and app-started wires over ``[t - days, t]``.
 
     A wire is from the app when the latest app event at or before it is at
@@ -75,7 +80,10 @@ def wire_app_origin(tx: DataFrame, apps: DataFrame, settings: Settings = DEFAULT
     flagged = w.join(la, "transaction_id", "left").withColumn(
         "from_app", F.coalesce(F.col("gap_ms") <= F.lit(settings.app_origin_s * 1000), F.lit(False))
     )
-    q = flagged.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "from_app", "gap_ms")
+    q = flagged
+    if queries is not None:
+        q = flagged.join(queries.select("transaction_id"), "transaction_id", "left_semi")
+    q = q.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "from_app", "gap_ms")
     v = flagged.select("customer_id", F.col("transaction_date").alias("ts"), "from_app")
     out = ts.range_totals(q, v, ["customer_id"], days, {"n": F.lit(1).cast("long"), "n_app": F.col("from_app").cast("long")})
     return out.select(
@@ -116,7 +124,7 @@ def session_drop(apps: DataFrame, crm: DataFrame) -> DataFrame:
     return j.select("event_id", "customer_id", ratio.alias("drop_ratio"))
 
 
-def product_interest(apps: DataFrame, tx: DataFrame, days: int = 30) -> DataFrame:
+def product_interest(apps: DataFrame, tx: DataFrame, days: int = 30, queries: DataFrame | None = None) -> DataFrame:
     """Mortgage and investment interest at each app event over ``[t - days, t]``."""
     screen = F.col("screen_name")
     av = apps.select(
@@ -133,7 +141,7 @@ def product_interest(apps: DataFrame, tx: DataFrame, days: int = 30) -> DataFram
         F.lit(0).cast("long").alias("i"),
         (F.col("merchant_category") == "investment").cast("long").alias("t"),
     )
-    q = apps.select(F.col("event_id").alias("qid"), "customer_id", F.col("event_timestamp").alias("ts"))
+    q = (apps if queries is None else queries).select(F.col("event_id").alias("qid"), "customer_id", F.col("event_timestamp").alias("ts"))
     out = ts.range_totals(q, av.unionByName(tv), ["customer_id"], days, {"m": F.col("m"), "i": F.col("i"), "t": F.col("t")})
     return out.select(
         F.col("qid").alias("event_id"),

@@ -138,32 +138,53 @@ def latest_before(
     e_tiebreak: str = "id",
     qid: str = "qid",
     strict: bool = False,
+    rank: str | None = None,
 ) -> DataFrame:
     """As-of join: each query row gets the latest event at or before its time.
 
     Among events at the same time the greatest ``e_tiebreak`` wins. With
-    ``strict`` only events strictly before the query count. ``payload`` maps
-    output names to expressions over ``events``; they are null when no event
-    precedes the query. Returns all query columns plus the payload columns.
+    ``strict`` only events strictly before the query count. With ``rank``
+    (a numeric event column) the chosen event is the one with the greatest
+    rank among all events at or before the query, instead of the latest one.
+    ``payload`` maps output names to expressions over ``events``; they are
+    null when no event precedes the query. Returns all query columns plus
+    the payload columns.
     """
     names = list(payload)
     eday, etod = _split_time(F.col(e_ts))
-    ev_struct = F.struct(F.col(e_ts).alias("_ts"), F.col(e_tiebreak).cast("string").alias("_tb"), *[payload[n].alias(n) for n in names])
+    rank_col = F.col(rank).cast("double") if rank else F.lit(0.0)
+    ev_struct = F.struct(
+        F.col(e_ts).alias("_ts"), F.col(e_tiebreak).cast("string").alias("_tb"), rank_col.alias("_rk"), *[payload[n].alias(n) for n in names]
+    )
     ev = events.select(*[F.col(k) for k in keys], eday.alias(_DAY), etod.alias(_TOD), F.lit(0 if not strict else 2).alias(_KIND), F.col(e_tiebreak).cast("string").alias("_tb"), ev_struct.alias("_ev"), F.lit(None).cast("string").alias(qid))
     qday, qtod = _split_time(F.col(q_ts))
     q = queries.select(F.col(qid).cast("string").alias(qid), *[F.col(k) for k in keys], qday.alias(_DAY), qtod.alias(_TOD))
     probes = q.select(*keys, _DAY, _TOD, F.lit(1).alias(_KIND), F.lit(None).cast("string").alias("_tb"), F.lit(None).cast(ev_struct_type(ev)).alias("_ev"), qid)
     w = Window.partitionBy(*keys, _DAY).orderBy(_TOD, _KIND, "_tb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same = ev.unionByName(probes).select(qid, _KIND, F.last("_ev", ignorenulls=True).over(w).alias("_same")).filter(F.col(_KIND) == 1).drop(_KIND)
+    def pick(frame):
+        if rank:
+            return F.max_by(F.col("_ev"), F.struct(F.col("_ev._rk"), F.col("_ev._ts"), F.col("_ev._tb"))).over(frame)
+        return F.last("_ev", ignorenulls=True).over(frame)
+
+    same = ev.unionByName(probes).select(qid, _KIND, pick(w).alias("_same")).filter(F.col(_KIND) == 1).drop(_KIND)
 
     daily = events.select(*[F.col(k) for k in keys], eday.alias(_DAY), ev_struct.alias("_ev")).groupBy(*keys, _DAY).agg(
-        F.max_by("_ev", F.struct(F.col("_ev._ts"), F.col("_ev._tb"))).alias("_ev")
+        F.max_by("_ev", F.struct(F.col("_ev._rk"), F.col("_ev._ts"), F.col("_ev._tb")) if rank else F.struct(F.col("_ev._ts"), F.col("_ev._tb"))).alias("_ev")
     ).withColumn(_KIND, F.lit(1))
     qdays = q.select(*keys, _DAY).distinct().select(*keys, _DAY, F.lit(None).cast(ev_struct_type(ev)).alias("_ev"), F.lit(0).alias(_KIND))
     dw = Window.partitionBy(*keys).orderBy(_DAY, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = daily.unionByName(qdays).select(*keys, _DAY, _KIND, F.last("_ev", ignorenulls=True).over(dw).alias("_prev")).filter(F.col(_KIND) == 0).drop(_KIND)
+    prev = daily.unionByName(qdays).select(*keys, _DAY, _KIND, pick(dw).alias("_prev")).filter(F.col(_KIND) == 0).drop(_KIND)
 
-    res = q.join(same, qid, "left").join(prev, [*keys, _DAY], "left").select(qid, F.coalesce(F.col("_same"), F.col("_prev")).alias("_m"))
+    res = q.join(same, qid, "left").join(prev, [*keys, _DAY], "left")
+    if rank:
+        better = F.col("_prev").isNotNull() & (
+            F.col("_same").isNull()
+            | (F.struct(F.col("_prev._rk"), F.col("_prev._ts"), F.col("_prev._tb")) > F.struct(F.col("_same._rk"), F.col("_same._ts"), F.col("_same._tb")))
+        )
+        chosen = F.when(better, F.col("_prev")).otherwise(F.col("_same"))
+    else:
+        chosen = F.coalesce(F.col("_same"), F.col("_prev"))
+    res = res.select(qid, chosen.alias("_m"))
     res = res.select(F.col(qid).alias("_qid"), *[F.col(f"_m.{n}").alias(n) for n in names])
     return _attach(queries, res, qid)
 

@@ -271,7 +271,8 @@ q AS (SELECT *, (n >= 3 AND active_months >= 3 AND avg_interval_days > 0 AND avg
 COUNTERPART_PROFILES_SQL = (
     _PROFILE_SQL
     + """SELECT customer_id, counterpart, direction, cv, avg_interval_days, is_recurring,
-       (is_recurring AND cv < 0.15 AND COALESCE(last_channel IN ('sepa_dd', 'wire', 'instant'), FALSE)) AS is_subscription
+       (is_recurring AND cv < 0.15 AND COALESCE(last_channel IN ('sepa_dd', 'wire', 'instant'), FALSE)) AS is_subscription,
+       n, avg_amount, first_day
 FROM q"""
 )
 

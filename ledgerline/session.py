@@ -41,6 +41,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint directory in use, registering one only when none is set."""
+    return _checkpoint_base(spark)
+
+
 def _checkpoint_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = None
@@ -49,9 +54,10 @@ def _checkpoint_base(spark: SparkSession) -> str:
     except Exception:
         base = None
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = sc.getConf().get("spark.checkpoint.dir", None)
+        base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if base:
+            sc.setCheckpointDir(base)
+            return base
     if not base:
         base = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
         sc.setCheckpointDir(base)

@@ -48,8 +48,22 @@ def path_of(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_SCHEMAS: dict[str, object] = {}
+
+
 def read(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path_of(data_dir, name))
+    """Read one table, selecting ``columns`` when given.
+
+    The schema found on the first read of a path is reused, so later reads
+    of the same table plan without another schema-inference job.
+    """
+    path = path_of(data_dir, name)
+    schema = _SCHEMAS.get(path)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[path] = df.schema
+    else:
+        df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df
 
 
