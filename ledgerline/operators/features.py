@@ -187,3 +187,22 @@ def running_balance(live: DataFrame, accounts: DataFrame) -> DataFrame:
         block=F.floor(F.col("lsn") / F.lit(LSN_BLOCK)).cast("long"),
     )
     return out.select("transaction_id", "account_id", (F.col("current_balance") + F.col("run")).cast(MONEY).alias("balance_after"))
+
+
+def push_ignore_streak(apps: DataFrame, crm: DataFrame, crm_changes: DataFrame, export_ts: Column) -> DataFrame:
+    """The live push-ignore streak at every app event.
+
+    The streak is set by the exported CRM profile (at export time) and by each
+    later CRM change, and reset to 0 by an opened push. Each app event gets
+    the latest set or reset at or before it; null when none precedes it.
+    """
+    sets = crm.select("customer_id", export_ts.alias("ts"), F.col("push_ignore_streak").cast("int").alias("v"), F.lit("0").alias("id"))
+    changed = crm_changes.select(
+        "customer_id", F.timestamp_millis("ts_ms").alias("ts"), F.col("push_ignore_streak").cast("int").alias("v"), F.col("lsn").cast("string").alias("id")
+    )
+    opened = (F.col("event_type") == "push_open") | F.coalesce(F.col("is_push_opened"), F.lit(False))
+    resets = apps.filter(opened).select("customer_id", F.col("event_timestamp").alias("ts"), F.lit(0).alias("v"), F.col("event_id").alias("id"))
+    marks = sets.unionByName(changed).unionByName(resets).filter(F.col("customer_id").isNotNull())
+    q = apps.select(F.col("event_id").alias("qid"), "customer_id", F.col("event_timestamp").alias("ts"))
+    out = ts.latest_before(q, marks, ["customer_id"], {"push_ignore_streak": F.col("v")})
+    return out.select(F.col("qid").alias("event_id"), "customer_id", F.col("ts").alias("event_timestamp"), "push_ignore_streak")

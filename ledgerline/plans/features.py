@@ -254,3 +254,14 @@ SELECT b.customer_id, b.segment, b.active_pattern, COALESCE(a.n_accounts, 0) AS
 FROM bank_customers b LEFT JOIN a USING (customer_id) LEFT JOIN c USING (customer_id)
 LEFT JOIN l USING (customer_id) LEFT JOIN crm_profiles p USING (customer_id)
 """
+
+
+def push_ignore_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live count of consecutively ignored pushes at each app event."""
+    from ledgerline.functions.dates import ts_lit
+    from ledgerline.sources import changes as ch
+
+    events = tb.app_events(spark, data_dir, ["customer_id", "event_type", "event_timestamp", "is_push_opened"])
+    crm = tb.read(spark, data_dir, tb.CRM, ["customer_id", "push_ignore_streak"])
+    changes = ch.table_changes(inputs.distinct_changes(spark, data_dir), "crm_profiles").filter(F.col("op").isin("c", "u", "r"))
+    return ft.push_ignore_streak(events, crm, changes, ts_lit("2025-06-01T00:00:00Z"))
