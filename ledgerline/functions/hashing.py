@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +45,6 @@ def hmac_sha256(value, secret: str) -> Column:
 
 def hmac_sha256_udf(value, secret: str) -> Column:
     """The same token computed in a pandas UDF, keeping the key out of plans."""
-    import pandas as pd
-
     key = secret.encode("utf-8")
 
     @F.pandas_udf(T.StringType())
