@@ -29,13 +29,16 @@ def with_day(txns: DataFrame, ts: str = "transaction_date") -> DataFrame:
     return txns.withColumn("day", utc_day(ts))
 
 
-def daily_state(txns: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mergeable cash-flow state per ``(customer_id, day)`` of signed amounts."""
+def daily_state(txns: DataFrame, settings: Settings = DEFAULTS, keys: list[str] | None = None) -> DataFrame:
+    """Mergeable cash-flow state per ``(customer_id, day)`` of signed amounts.
+
+    ``keys`` adds grouping columns (for instance a batch id of partial states).
+    """
     amt = F.col("amount")
     income = F.when((amt > 0) & F.col("channel").isin(*settings.income_channels), amt)
     return (
         with_day(txns)
-        .groupBy("customer_id", "day")
+        .groupBy(*(keys or []), "customer_id", "day")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum(amt).cast(MONEY).alias("sum_amount"),

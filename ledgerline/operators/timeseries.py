@@ -12,6 +12,11 @@ day boundaries through small per-day tables (one row per key and day):
 The largest task then holds one key's rows of one day, and the per-day
 tables grow with the number of days kept, not with the number of rows.
 All results are exact; no row is dropped or sampled.
+
+Splitting costs a few extra shuffles, so each operator first measures its
+largest key (one partially aggregated count). Below ``SPLIT_ABOVE_ROWS``
+rows per key a plain per-key window is used; above it, the day-split plan.
+``split=True`` or ``False`` forces either plan.
 """
 
 from __future__ import annotations
@@ -21,11 +26,28 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import MICROS_PER_DAY
 
+# Largest number of rows per key that one task handles in a plain window.
+SPLIT_ABOVE_ROWS = 2_000_000
+
 _DAY = "_day"
 _TOD = "_tod"
 _KIND = "_kind"
 
 
+def largest_key(df: DataFrame, keys: list[str]) -> int:
+    """Rows of the most frequent key (0 for an empty frame)."""
+    if not keys:
+        return df.count()
+    row = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
+    return int(row or 0)
+
+
+def should_split(df: DataFrame, keys: list[str], split: bool | None) -> bool:
+    if split is not None:
+        return split
+    return largest_key(df, keys) > SPLIT_ABOVE_ROWS
+
+
 def _split_time(ts: Column) -> tuple[Column, Column]:
     us = F.unix_micros(ts)
     day = F.floor(us / F.lit(MICROS_PER_DAY)).cast("long")
@@ -41,6 +63,7 @@ def range_totals(
     q_ts: str = "ts",
     v_ts: str = "ts",
     qid: str = "qid",
+    split: bool | None = None,
 ) -> DataFrame:
     """For each query row, totals of ``values`` rows with the same keys in ``[t - days, t]``.
 
@@ -54,6 +77,8 @@ def range_totals(
     partition, and the whole days from a per-day total table.
     """
     names = list(sums)
+    if not should_split(values, keys, split):
+        return _range_totals_plain(queries, values, keys, days, sums, q_ts, v_ts, qid)
     vday, vtod = _split_time(F.col(v_ts))
     vals = values.select(
         *[F.col(k) for k in keys],
@@ -99,12 +124,27 @@ def range_totals(
     return _attach(queries, totals, qid)
 
 
+def _range_totals_plain(queries, values, keys, days, sums, q_ts, v_ts, qid) -> DataFrame:
+    names = list(sums)
+    vals = values.select(
+        *[F.col(k) for k in keys], F.unix_micros(F.col(v_ts)).alias("_us"), F.lit(None).cast("string").alias(qid), *[sums[n].alias(n) for n in names]
+    )
+    probes = queries.select(
+        *[F.col(k) for k in keys], F.unix_micros(F.col(q_ts)).alias("_us"), F.col(qid).cast("string").alias(qid), *[F.lit(0).alias(n) for n in names]
+    )
+    w = Window.partitionBy(*keys).orderBy("_us").rangeBetween(-days * MICROS_PER_DAY, 0)
+    out = vals.unionByName(probes).select(qid, *[F.sum(n).over(w).alias(n) for n in names]).filter(F.col(qid).isNotNull())
+    totals = out.select(F.col(qid).alias("_qid"), *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names])
+    return _attach(queries, totals, qid)
+
+
 def running_totals(
     rows: DataFrame,
     keys: list[str],
     order: list[str],
     sums: dict[str, Column],
     block: Column | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """Running sums per key over a total order, the current row included.
 
@@ -114,6 +154,9 @@ def running_totals(
     sum plus the totals of all earlier blocks of the key.
     """
     names = list(sums)
+    if not should_split(rows, keys, split):
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select("*", *[F.sum(sums[n]).over(w).alias(n) for n in names])
     b = block if block is not None else _split_time(F.col(order[0]))[0]
     base = rows.select("*", b.alias(_DAY), *[sums[n].alias(f"_v_{n}") for n in names])
     w = Window.partitionBy(*keys, _DAY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -139,6 +182,7 @@ def latest_before(
     qid: str = "qid",
     strict: bool = False,
     rank: str | None = None,
+    split: bool | None = None,
 ) -> DataFrame:
     """As-of join: each query row gets the latest event at or before its time.
 
@@ -151,6 +195,8 @@ def latest_before(
     the payload columns.
     """
     names = list(payload)
+    if not should_split(events, keys, split):
+        return _latest_before_plain(queries, events, keys, payload, q_ts, e_ts, e_tiebreak, qid, strict, rank)
     eday, etod = _split_time(F.col(e_ts))
     rank_col = F.col(rank).cast("double") if rank else F.lit(0.0)
     ev_struct = F.struct(
@@ -189,6 +235,30 @@ def latest_before(
     return _attach(queries, res, qid)
 
 
+def _latest_before_plain(queries, events, keys, payload, q_ts, e_ts, e_tiebreak, qid, strict, rank) -> DataFrame:
+    names = list(payload)
+    rank_col = F.col(rank).cast("double") if rank else F.lit(0.0)
+    ev_struct = F.struct(
+        F.col(e_ts).alias("_ts"), F.col(e_tiebreak).cast("string").alias("_tb"), rank_col.alias("_rk"), *[payload[n].alias(n) for n in names]
+    )
+    ev = events.select(
+        *[F.col(k) for k in keys], F.unix_micros(F.col(e_ts)).alias("_us"), F.lit(2 if strict else 0).alias(_KIND),
+        F.col(e_tiebreak).cast("string").alias("_tb"), ev_struct.alias("_ev"), F.lit(None).cast("string").alias(qid),
+    )
+    probes = queries.select(
+        *[F.col(k) for k in keys], F.unix_micros(F.col(q_ts)).alias("_us"), F.lit(1).alias(_KIND),
+        F.lit(None).cast("string").alias("_tb"), F.lit(None).cast(ev.schema["_ev"].dataType).alias("_ev"), F.col(qid).cast("string").alias(qid),
+    )
+    w = Window.partitionBy(*keys).orderBy("_us", _KIND, "_tb").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if rank:
+        pick = F.max_by(F.col("_ev"), F.struct(F.col("_ev._rk"), F.col("_ev._ts"), F.col("_ev._tb"))).over(w)
+    else:
+        pick = F.last("_ev", ignorenulls=True).over(w)
+    res = ev.unionByName(probes).select(qid, _KIND, pick.alias("_m")).filter(F.col(_KIND) == 1)
+    res = res.select(F.col(qid).alias("_qid"), *[F.col(f"_m.{n}").alias(n) for n in names])
+    return _attach(queries, res, qid)
+
+
 def _attach(queries: DataFrame, res: DataFrame, qid: str) -> DataFrame:
     return queries.join(res, F.col(qid).cast("string") == F.col("_qid"), "left").drop("_qid")
 

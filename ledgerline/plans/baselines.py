@@ -65,14 +65,17 @@ FROM t GROUP BY 1, 2
 
 
 def merge_daily_states(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
-    """Split transactions into ``k`` batches, roll each up, then merge the partial states."""
+    """Split transactions into ``k`` batches, roll each up, then merge the partial states.
+
+    The batch of a row is a hash of its transaction id. All ``k`` partial
+    states come from one grouped pass (the batch is part of the key), exactly
+    as if each batch had been rolled up by a separate run; the merge then
+    combines them per ``(customer_id, day)``.
+    """
     tx = inputs.history(spark, data_dir, ["customer_id", "amount", "channel", "transaction_date"])
-    batch = F.pmod(F.xxhash64("transaction_id"), F.lit(k))
-    parts = None
-    for b in range(k):
-        part = rollups.daily_state(tx.filter(batch == b))
-        parts = part if parts is None else parts.unionByName(part)
-    merged = rollups.finalize_daily_state(rollups.merge_daily_state(parts))
+    batched = tx.withColumn("batch", F.pmod(F.xxhash64("transaction_id"), F.lit(k)))
+    parts = rollups.daily_state(batched, keys=["batch"])
+    merged = rollups.finalize_daily_state(rollups.merge_daily_state(parts.drop("batch")))
     return merged.select(
         "customer_id", "day", "n", "sum_amount", "min_amount", "max_amount", "avg_amount", "stddev_amount"
     )

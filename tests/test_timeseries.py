@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,31 +33,47 @@ SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("k", T
                        T.StructField("ts", T.TimestampType()), T.StructField("v", T.DoubleType())])
 
 
-def test_range_totals_matches_brute_force(spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_range_totals_matches_brute_force(spark, split):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
     q = df.select(F.col("id").alias("qid"), "k", "ts")
-    got = {r["qid"]: (r["s"], r["c"]) for r in ts.range_totals(q, df, ["k"], 7, {"s": F.col("v"), "c": F.lit(1)}).collect()}
+    out = ts.range_totals(q, df, ["k"], 7, {"s": F.col("v"), "c": F.lit(1)}, split=split)
+    got = {r["qid"]: (r["s"], r["c"]) for r in out.collect()}
     for i, k, t, _ in rows:
         inside = [v for (_, k2, t2, v) in rows if k2 == k and t - dt.timedelta(days=7) <= t2 <= t]
         assert got[i] == (sum(inside), len(inside)), i
     assert got["edge0"] == (1.0 + 2.0 + 8.0, 3)
 
 
-def test_running_totals_matches_brute_force(spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_running_totals_matches_brute_force(spark, split):
     rows = _rows()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["id"]: r["n"] for r in ts.running_totals(df, ["k"], ["ts", "id"], {"n": F.lit(1)}).collect()}
+    got = {r["id"]: r["n"] for r in ts.running_totals(df, ["k"], ["ts", "id"], {"n": F.lit(1)}, split=split).collect()}
     for i, k, t, _ in rows:
         assert got[i] == sum(1 for (i2, k2, t2, _) in rows if k2 == k and (t2, i2) <= (t, i))
 
 
-def test_latest_before_matches_brute_force(spark):
+@pytest.mark.parametrize("split", [True, False])
+def test_latest_before_matches_brute_force(spark, split):
     rows = _rows()
     events = spark.createDataFrame(rows[::3], SCHEMA)
     queries = spark.createDataFrame(rows, SCHEMA).select(F.col("id").alias("qid"), "k", "ts")
-    got = {r["qid"]: r["eid"] for r in ts.latest_before(queries, events, ["k"], {"eid": F.col("id")}).collect()}
+    got = {r["qid"]: r["eid"] for r in ts.latest_before(queries, events, ["k"], {"eid": F.col("id")}, split=split).collect()}
     evs = rows[::3]
     for i, k, t, _ in rows:
         cands = [(t2, i2) for (i2, k2, t2, _) in evs if k2 == k and t2 <= t]
         assert got[i] == (max(cands)[1] if cands else None), i
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_latest_before_by_rank(spark, split):
+    rows = [("q1", "k", dt.datetime(2025, 1, 5, tzinfo=UTC)), ("q2", "k", dt.datetime(2025, 1, 1, tzinfo=UTC))]
+    ev = [("e1", "k", dt.datetime(2025, 1, 2, tzinfo=UTC), 30.0), ("e2", "k", dt.datetime(2025, 1, 4, tzinfo=UTC), 10.0),
+          ("e0", "k", dt.datetime(2024, 12, 1, tzinfo=UTC), 5.0)]
+    q = spark.createDataFrame(rows, "qid string, k string, ts timestamp")
+    e = spark.createDataFrame(ev, SCHEMA)
+    got = {r["qid"]: r["eid"] for r in ts.latest_before(q, e, ["k"], {"eid": F.col("id")}, rank="v", split=split).collect()}
+    # The greatest rank among events at or before the query wins, not the latest one.
+    assert got == {"q1": "e1", "q2": "e0"}
