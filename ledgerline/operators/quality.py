@@ -81,7 +81,8 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
         key = df.columns[0]
         add(_dup_rows(df, key), name, "duplicate_key", key, key)
         for col in UNIQUE.get(name, ()):
-            add(_dup_rows(df, col), name, "unique", col, key)
+            if col in df.columns:
+                add(_dup_rows(df, col), name, "unique", col, key)
         for col in NOT_NULL.get(name, ()):
             if col in df.columns:
                 add(df.filter(F.col(col).isNull()), name, "not_null", col, key)
@@ -100,3 +101,44 @@ def violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def violation_counts(viol: DataFrame) -> DataFrame:
     return viol.groupBy("table_name", "rule", "column_name").agg(F.count(F.lit(1)).alias("violations"))
+
+
+def violation_counts_by_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violation counts per ``(table_name, rule, column_name)``, only those above 0.
+
+    Not-null and allowed-value rules are counted in one conditional aggregate
+    per table (one scan); duplicate and unique rules are a grouped count per
+    column; reference rules an anti join against the parent's distinct keys.
+    """
+    parts: list[DataFrame] = []
+    for name, df in tables.items():
+        key = df.columns[0]
+        conds: list[tuple[str, str, F.Column]] = []
+        for col in NOT_NULL.get(name, ()):
+            if col in df.columns:
+                conds.append(("not_null", col, F.col(col).isNull()))
+        for (t, col), values in ALLOWED.items():
+            if t == name and col in df.columns:
+                conds.append(("allowed_value", col, F.col(col).isNotNull() & ~F.col(col).isin(*values)))
+        if conds:
+            agg = df.agg(*[F.count_if(c).alias(f"_{i}") for i, (_, _, c) in enumerate(conds)])
+            stack = ", ".join(f"'{rule}', '{col}', _{i}" for i, (rule, col, _) in enumerate(conds))
+            parts.append(agg.selectExpr(f"'{name}' AS table_name", f"stack({len(conds)}, {stack}) AS (rule, column_name, violations)"))
+        for rule, col in [("duplicate_key", key)] + [("unique", c) for c in UNIQUE.get(name, ()) if c in df.columns]:
+            dup = (
+                df.filter(F.col(col).isNotNull())
+                .groupBy(col)
+                .count()
+                .filter(F.col("count") > 1)
+                .agg(F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
+            )
+            parts.append(dup.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), "violations"))
+        for col, (parent, pkey) in FOREIGN.items():
+            if col in df.columns and parent in tables and not (parent == name and col == key):
+                ref = tables[parent].select(F.col(pkey).alias(col)).distinct()
+                miss = df.select(col).filter(F.col(col).isNotNull()).join(ref, col, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
+                parts.append(miss.select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), F.lit(col).alias("column_name"), "violations"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.filter(F.col("violations") > 0).withColumn("violations", F.col("violations").cast("long"))

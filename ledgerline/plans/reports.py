@@ -306,7 +306,7 @@ def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of rows violating the schema's key, unique, not-null, value and reference rules."""
-    return quality.violation_counts(quality.violations(_all_tables(spark, data_dir)))
+    return quality.violation_counts_by_table(_all_tables(spark, data_dir))
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
