@@ -71,6 +71,11 @@ def profile_struct() -> F.Column:
         F.col("last_category").alias("merchantCategory"),
         F.col("last_channel").alias("channel"),
         F.unix_millis(F.col("last_ts")).alias("lastUpdateTs"),
+        # The profile's classification under its table column names.
+        F.col("cv").alias("cv"),
+        F.col("avg_interval_days").alias("avg_interval_days"),
+        F.col("is_recurring").alias("is_recurring"),
+        F.col("is_subscription").alias("is_subscription"),
     )
 
 

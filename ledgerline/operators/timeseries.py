@@ -42,10 +42,21 @@ def largest_key(df: DataFrame, keys: list[str]) -> int:
     return int(row or 0)
 
 
+_LARGEST: dict[tuple[int, tuple[str, ...]], int] = {}
+
+
 def should_split(df: DataFrame, keys: list[str], split: bool | None) -> bool:
+    """Whether the day-split plan is needed; the measurement is kept per plan.
+
+    Both plans give the same rows, so a remembered measurement of an equal
+    plan only saves the counting job.
+    """
     if split is not None:
         return split
-    return largest_key(df, keys) > SPLIT_ABOVE_ROWS
+    memo = (df.semanticHash(), tuple(keys))
+    if memo not in _LARGEST:
+        _LARGEST[memo] = largest_key(df, keys)
+    return _LARGEST[memo] > SPLIT_ABOVE_ROWS
 
 
 def _split_time(ts: Column) -> tuple[Column, Column]:
