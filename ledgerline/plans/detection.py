@@ -25,7 +25,7 @@ from ledgerline.operators import rules
 from ledgerline.plans import changes as pc
 from ledgerline.plans import inputs
 from ledgerline.plans.features import apps as app_events
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import ensure_checkpoint_dir, materialize
 from ledgerline.sources import tables as tb
 
 AS_OF = dt.date(2025, 5, 31)
@@ -38,9 +38,10 @@ class Inputs:
 
     Rules that read the same input then share one sub-plan, so Spark reuses
     its shuffles instead of recomputing them for every rule. With
-    ``materialize`` every shared input is checkpointed to the cluster's
-    checkpoint directory, which cuts the lineage of a job that runs all rules
-    and lets a lost executor's work be read back instead of recomputed.
+    ``materialize`` every shared input is written once as a table under the
+    cluster's checkpoint directory, which cuts the lineage of a job that runs
+    all rules and lets a lost executor's work be read back instead of
+    recomputed.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
@@ -52,7 +53,7 @@ class Inputs:
     def get(self, name: str, build):
         if name not in self._memo:
             df = build()
-            self._memo[name] = df.checkpoint(eager=True) if self.materialize else df
+            self._memo[name] = materialize(self.spark, df, f"detect-{name}") if self.materialize else df
         return self._memo[name]
 
     def baseline(self) -> DataFrame:

@@ -73,3 +73,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as a Parquet table under the checkpoint directory and read it back.
+
+    This cuts the lineage with one job: later plans start from the written
+    table, and a lost executor's share is re-read from shared storage rather
+    than recomputed.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
