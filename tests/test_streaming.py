@@ -32,3 +32,29 @@ def test_ingest_masks_and_quarantines(spark, sf001):
     assert ingest.read_quarantine(spark, f"{run}/out").count() > 0
     idx = ingest.read_change_index(spark, f"{run}/out")
     assert idx.count() == idx.select("source_table", "entity_id", "lsn").distinct().count()
+
+
+def test_micro_batch_refresh_equals_batch_refresh(spark, sf001):
+    import datetime as dt
+    import json
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import changes as C
+    from ledgerline.streaming import refresh
+
+    run = work_dir(spark, "test-refresh")
+    refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
+    latest = spark.read.parquet(f"{run}/out/refreshes").agg(F.max("refreshed_through")).collect()[0][0]
+    got = {r["key"]: json.loads(r["value"]) for r in refresh.read_latest_messages(spark, f"{run}/out").collect()}
+    at = latest.replace(tzinfo=dt.timezone.utc) if latest.tzinfo is None else latest
+    want = {r["customer_id"]: r for r in C.incremental_baseline_refresh(spark, sf001, refresh_at=at, previous_at=dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)).collect()}
+    assert set(got) == set(want) and got
+    for k, w in want.items():
+        g = got[k]
+        assert g["w30_count"] == w["w30_count"] and g["w365_count"] == w["w365_count"]
+        assert float(g["w30_sum"]) == float(w["w30_sum"]) and g["w90_monthly_slope"] == w["w90_monthly_slope"]
+    # A restart with nothing new publishes nothing more.
+    before = spark.read.parquet(f"{run}/out/messages").count()
+    refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
+    assert spark.read.parquet(f"{run}/out/messages").count() == before
