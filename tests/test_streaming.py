@@ -58,3 +58,14 @@ def test_micro_batch_refresh_equals_batch_refresh(spark, sf001):
     before = spark.read.parquet(f"{run}/out/messages").count()
     refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
     assert spark.read.parquet(f"{run}/out/messages").count() == before
+
+
+def test_stream_detection_equals_batch_rules(spark, sf001):
+    from ledgerline.operators import detection as dt_
+    from ledgerline.plans import detection as D
+    from ledgerline.streaming import detect
+
+    got = _rows(detect.stream_transaction_codes(spark, sf001))
+    ix = D.Inputs(spark, sf001)
+    want = _rows(dt_.union_codes([rule(ix) for rule in D.TX_RULES]).distinct())
+    assert got == want and got
