@@ -62,7 +62,7 @@ class Settings:
     session_drop_min: float = 0.30
     wire_min_count: int = 3
     wire_app_share_pct: int = 80
-    # Time zone of the business day. The reference data uses UTC days.
+    # Time zone of the business day; timestamps are UTC and days are UTC days by default.
     tz: str = "UTC"
     extra: dict = field(default_factory=dict)
 
