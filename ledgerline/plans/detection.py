@@ -25,6 +25,7 @@ from ledgerline.operators import rules
 from ledgerline.plans import changes as pc
 from ledgerline.plans import inputs
 from ledgerline.plans.features import apps as app_events
+from ledgerline.plans.sqlfrag import round_div2
 from ledgerline.session import ensure_checkpoint_dir, materialize
 from ledgerline.sources import tables as tb
 
@@ -320,3 +321,54 @@ def enriched_messages(enriched: DataFrame) -> DataFrame:
         F.col("profile_snapshot").alias("profileSnapshot"),
     )
     return enriched.select(F.col("customer_id").alias("key"), F.to_json(value, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# DuckDB statements of the rules that need no keyed token or dimension state.
+_RULE_CTE = (
+    pc.LIVE_CTE
+    + """, t AS (SELECT DISTINCT * FROM bank_transactions),
+a AS (SELECT *, CAST(timezone('UTC', transaction_date) AS DATE) AS day,
+             DATE '2025-05-31' - CAST(timezone('UTC', transaction_date) AS DATE) AS age FROM t),
+base AS (SELECT customer_id,
+                COUNT(*) FILTER (WHERE day >= DATE '2025-05-31' - INTERVAL 15 MONTH) AS n_kept,
+                CAST(COALESCE(MIN(amount) FILTER (WHERE age <= 90 AND day >= DATE '2025-05-31' - INTERVAL 15 MONTH), 0) AS DECIMAL(15,2)) AS w90_min,
+                CAST(COALESCE(SUM(amount) FILTER (WHERE age <= 30 AND amount > 0 AND channel IN ('wire', 'instant')), 0) AS DECIMAL(25,2)) AS income
+         FROM a WHERE age >= 0 GROUP BY 1),
+trig AS (SELECT l.* , b.w90_min, b.income FROM live l JOIN base b USING (customer_id) WHERE b.n_kept >= 5),
+h AS (SELECT transaction_id, customer_id, merchant_category, amount, transaction_date FROM t
+      UNION SELECT transaction_id, customer_id, merchant_category, amount, transaction_date FROM live),
+roll AS (SELECT g.transaction_id, CAST(SUM(ABS(h.amount)) AS DECIMAL(25,2)) AS amount_30d, COUNT(*) AS count_30d
+         FROM trig g JOIN h ON h.customer_id = g.customer_id AND h.merchant_category = g.merchant_category
+          AND h.transaction_date BETWEEN g.transaction_date - INTERVAL 30 DAY AND g.transaction_date
+         WHERE g.merchant_category NOT IN ('internal_transfer', 'salary_income', 'b2b_transfer', 'investment')
+         GROUP BY 1)
+"""
+)
+
+UNUSUAL_EXPENSE_SQL = (
+    "WITH "
+    + _RULE_CTE
+    + """SELECT transaction_id, customer_id, 'I-18' AS code FROM trig
+WHERE amount < 0 AND w90_min <> 0 AND ABS(amount) > 1.5 * ABS(w90_min)"""
+)
+
+CATEGORY_INCOME_SHARE_SQL = (
+    "WITH "
+    + _RULE_CTE
+    + """SELECT g.transaction_id, g.customer_id,
+       'I-12:' || g.merchant_category || ':' ||
+       CAST((CAST(r.amount_30d * 100 AS BIGINT) * 100) // CAST(g.income * 100 AS BIGINT) AS VARCHAR) || 'pct' AS code
+FROM trig g JOIN roll r USING (transaction_id)
+WHERE r.amount_30d > 0 AND g.income > 0 AND r.amount_30d * 100 > 30 * g.income"""
+)
+
+CATEGORY_SPEND_INCREASE_SQL = (
+    "WITH "
+    + _RULE_CTE
+    + """, ticket AS (SELECT customer_id, merchant_category, SUM(ABS(amount)) AS s, COUNT(*) AS n FROM a
+                WHERE age BETWEEN 0 AND 90 GROUP BY 1, 2)
+SELECT g.transaction_id, g.customer_id, 'I-07:' || g.merchant_category AS code
+FROM trig g JOIN roll r USING (transaction_id) JOIN ticket k ON k.customer_id = g.customer_id AND k.merchant_category = g.merchant_category
+WHERE r.count_30d >= 3 AND r.amount_30d * 100 > 120 * """
+    + round_div2("CAST(round(k.s * 100) AS HUGEINT)", "k.n")
+)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import changes as C
+from ledgerline.plans import detection as D
 from ledgerline.plans import features as FT
 from ledgerline.plans import reports as R
 from ledgerline.streaming import correlate as SC
@@ -45,6 +46,9 @@ CASES = [
     (R.retention_cut, R.RETENTION_CUT_SQL, ["customer_id", "day"]),
     (SR.daily_state_rollup, SR.DAILY_STATE_ROLLUP_SQL, ["customer_id", "day"]),
     (SC.stream_event_correlation, FT.CORRELATE_TRANSACTIONS_APP_EVENTS_SQL, ["customer_id", "transaction_id", "event_id"]),
+    (D.unusual_expense, D.UNUSUAL_EXPENSE_SQL, ["transaction_id", "code"]),
+    (D.category_income_share, D.CATEGORY_INCOME_SHARE_SQL, ["transaction_id", "code"]),
+    (D.category_spend_increase, D.CATEGORY_SPEND_INCREASE_SQL, ["transaction_id", "code"]),
 ]
 
 
