@@ -29,18 +29,28 @@ def spend_7d(tx: DataFrame, days: int = 7, queries: DataFrame | None = None) ->
 
     ``queries`` (transactions) limits the output rows; by default every row of ``tx``.
     """
-    q = (tx if queries is None else queries).select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"))
+    spend = {"spend": F.when(F.col("amount") < 0, -F.col("amount")).otherwise(F.lit(0))}
+    if queries is None:
+        rows = tx.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "amount")
+        out = ts.range_totals_self(rows, ["customer_id"], days, spend)
+        return out.select(F.col("qid").alias("transaction_id"), "customer_id", F.col("spend").cast(MONEY).alias("spend_7d"))
+    q = queries.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"))
     v = tx.select("customer_id", F.col("transaction_date").alias("ts"), "amount")
-    out = ts.range_totals(q, v, ["customer_id"], days, {"spend": F.when(F.col("amount") < 0, -F.col("amount")).otherwise(F.lit(0))})
+    out = ts.range_totals(q, v, ["customer_id"], days, spend)
     return out.select(F.col("qid").alias("transaction_id"), "customer_id", F.col("spend").cast(MONEY).alias("spend_7d"))
 
 
 def category_rolling_30d(tx: DataFrame, days: int = 30, queries: DataFrame | None = None) -> DataFrame:
     """Rolling absolute amount and count in the row's own category over ``[t - days, t]``."""
     keys = ["customer_id", "merchant_category"]
-    q = (tx if queries is None else queries).select(F.col("transaction_id").alias("qid"), *keys, F.col("transaction_date").alias("ts"))
-    v = tx.select(*keys, F.col("transaction_date").alias("ts"), "amount")
-    out = ts.range_totals(q, v, keys, days, {"amt": F.abs(F.col("amount")), "cnt": F.lit(1).cast("long")})
+    sums = {"amt": F.abs(F.col("amount")), "cnt": F.lit(1).cast("long")}
+    if queries is None:
+        rows = tx.select(F.col("transaction_id").alias("qid"), *keys, F.col("transaction_date").alias("ts"), "amount")
+        out = ts.range_totals_self(rows, keys, days, sums)
+    else:
+        q = queries.select(F.col("transaction_id").alias("qid"), *keys, F.col("transaction_date").alias("ts"))
+        v = tx.select(*keys, F.col("transaction_date").alias("ts"), "amount")
+        out = ts.range_totals(q, v, keys, days, sums)
     return out.select(
         F.col("qid").alias("transaction_id"),
         *keys,
@@ -80,12 +90,15 @@ def wire_app_origin(
     flagged = w.join(la, "transaction_id", "left").withColumn(
         "from_app", F.coalesce(F.col("gap_ms") <= F.lit(settings.app_origin_s * 1000), F.lit(False))
     )
-    q = flagged
-    if queries is not None:
+    sums = {"n": F.lit(1).cast("long"), "n_app": F.col("from_app").cast("long")}
+    if queries is None:
+        rows = flagged.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "from_app", "gap_ms")
+        out = ts.range_totals_self(rows, ["customer_id"], days, sums)
+    else:
         q = flagged.join(queries.select("transaction_id"), "transaction_id", "left_semi")
-    q = q.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "from_app", "gap_ms")
-    v = flagged.select("customer_id", F.col("transaction_date").alias("ts"), "from_app")
-    out = ts.range_totals(q, v, ["customer_id"], days, {"n": F.lit(1).cast("long"), "n_app": F.col("from_app").cast("long")})
+        q = q.select(F.col("transaction_id").alias("qid"), "customer_id", F.col("transaction_date").alias("ts"), "from_app", "gap_ms")
+        v = flagged.select("customer_id", F.col("transaction_date").alias("ts"), "from_app")
+        out = ts.range_totals(q, v, ["customer_id"], days, sums)
     return out.select(
         F.col("qid").alias("transaction_id"),
         "customer_id",

@@ -135,6 +135,22 @@ def range_totals(
     return _attach(queries, totals, qid)
 
 
+def range_totals_self(
+    rows: DataFrame, keys: list[str], days: int, sums: dict[str, Column], ts: str = "ts", rid: str = "qid", split: bool | None = None
+) -> DataFrame:
+    """``range_totals`` where every row is both a query and a value.
+
+    Below the split bound this is one window over the rows themselves, with
+    no probes and no join back; above it, the day-split plan.
+    """
+    if should_split(rows, keys, split):
+        q = rows.select(rid, *keys, ts).withColumnRenamed(ts, "_q_ts")
+        out = range_totals(q, rows, keys, days, sums, q_ts="_q_ts", v_ts=ts, qid=rid, split=True)
+        return rows.join(out.drop(*keys, "_q_ts"), rid, "left")
+    w = Window.partitionBy(*keys).orderBy(F.unix_micros(F.col(ts))).rangeBetween(-days * MICROS_PER_DAY, 0)
+    return rows.select("*", *[F.coalesce(F.sum(e).over(w), F.lit(0)).alias(n) for n, e in sums.items()])
+
+
 def _range_totals_plain(queries, values, keys, days, sums, q_ts, v_ts, qid) -> DataFrame:
     names = list(sums)
     vals = values.select(

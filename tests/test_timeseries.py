@@ -77,3 +77,14 @@ def test_latest_before_by_rank(spark, split):
     got = {r["qid"]: r["eid"] for r in ts.latest_before(q, e, ["k"], {"eid": F.col("id")}, rank="v", split=split).collect()}
     # The greatest rank among events at or before the query wins, not the latest one.
     assert got == {"q1": "e1", "q2": "e0"}
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_range_totals_self_matches_brute_force(spark, split):
+    rows = _rows()
+    df = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("id", "qid")
+    out = ts.range_totals_self(df, ["k"], 7, {"s": F.col("v"), "c": F.lit(1)}, split=split)
+    got = {r["qid"]: (r["s"], r["c"]) for r in out.collect()}
+    for i, k, t, _ in rows:
+        inside = [v for (_, k2, t2, v) in rows if k2 == k and t - dt.timedelta(days=7) <= t2 <= t]
+        assert got[i] == (sum(inside), len(inside)), i
