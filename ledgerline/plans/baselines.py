@@ -315,12 +315,18 @@ def baseline_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     return publish.baseline_summary(figs, _profiles(spark, data_dir, as_of), as_of)
 
 
-def baseline_records(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
-    """The full nested 36-field baseline record per customer."""
+def baseline_records(spark: SparkSession, data_dir: str, as_of=AS_OF, customers: DataFrame | None = None) -> DataFrame:
+    """The full nested 36-field baseline record per customer.
+
+    ``customers`` (a frame with ``customer_id``) restricts the work to those
+    customers with a semi-join before any aggregation.
+    """
     from ledgerline.operators import publish
 
     s = _settings(as_of)
     tx = inputs.history(spark, data_dir)
+    if customers is not None:
+        tx = tx.join(customers.select("customer_id"), "customer_id", "left_semi")
     daily = rollups.daily_state(tx, s)
     figs = bl.baseline_figures(daily, as_of, s)
     mix = bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), as_of)
@@ -338,10 +344,17 @@ def baseline_messages(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 
 
 def read_back_baselines(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
-    """Parse published baseline messages back into typed columns, first ``n`` by key."""
+    """Parse published baseline messages back into typed columns, first ``n`` by key.
+
+    Only the first ``n`` customers by id (those with a transaction on or
+    before ``as_of``) are published and read back, so the job does not build
+    every customer's record to keep ``n`` of them.
+    """
     from ledgerline.operators import publish
 
-    return publish.read_back(baseline_messages(spark, data_dir, as_of), n)
+    tx = inputs.history(spark, data_dir, ["customer_id", "transaction_date"])
+    first = rollups.with_day(tx).filter(F.col("day") <= F.lit(as_of)).select("customer_id").distinct().orderBy("customer_id").limit(n)
+    return publish.read_back(publish.to_messages(baseline_records(spark, data_dir, as_of, customers=first)), n)
 
 
 def counterpart_tokens(df: DataFrame, secret: str = DEFAULTS.secret) -> DataFrame:
