@@ -119,3 +119,35 @@ def test_counterpart_daily_rollup(spark, sf0001):
         assert g["n"] == len(items) and g["sum_amount"] == sum(i[0] for i in items)
         last = max(items, key=lambda i: (i[3], i[4]))
         assert (g["last_category"], g["last_channel"]) == (last[1], last[2])
+
+
+def test_stream_profiles_features(spark, sf0001):
+    from ledgerline.streaming import profiles
+
+    out = {r["event_id"]: r for r in profiles.stream_profiles(spark, sf0001).collect()}
+    log = pd.read_parquet(os.path.join(sf0001, "change_log.parquet"))
+    txs = {}
+    for r in log.itertuples():
+        if not r.topic.endswith(".transactions") or r.msg_value is None:
+            continue
+        try:
+            env = json.loads(r.msg_value)
+        except ValueError:
+            continue
+        if env.get("op") == "c" and env["source"]["table"] == "transactions":
+            a = env["after"]
+            txs[a["transaction_id"]] = (a["customer_id"], pd.Timestamp(a["transaction_date"]), float(a["amount"]))
+    ev = pd.read_parquet(os.path.join(sf0001, "app_events.parquet"))
+    apps = [(r.customer_id, pd.Timestamp(r.event_timestamp).tz_convert("UTC")) for r in ev.itertuples()]
+    week, month = pd.Timedelta(days=7), pd.Timedelta(days=30)
+    checked = 0
+    for tid, (c, t, _) in txs.items():
+        if tid not in out or sum(1 for (c2, t2, _) in txs.values() if c2 == c and t2 == t) > 1:
+            continue
+        spend = sum(-a for (c2, t2, a) in txs.values() if c2 == c and a < 0 and t - week <= t2 <= t)
+        n30 = sum(1 for (c2, t2, _) in txs.values() if c2 == c and t - month <= t2 <= t)
+        a30 = sum(1 for (c2, t2) in apps if c2 == c and t - month <= t2 <= t)
+        g = out[tid]
+        assert abs(g["spend_7d"] - spend) < 1e-6 and g["tx_count_30d"] == n30 and g["app_events_30d"] == a30, tid
+        checked += 1
+    assert checked > 0
