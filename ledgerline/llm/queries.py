@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, near_duplicates, quality, sharding
+from ledgerline.llm import decontamination, language, mixing, near_duplicates, quality, sentence_spans, sharding, token_totals, warc
 from ledgerline.llm.expressions import word_count
-from ledgerline.session import materialize
+from ledgerline.session import materialize, work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +59,34 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     items = materialize(spark, checked.drop("text", "source", "lang", "n_chars"), "shard-items")
     placed = sharding.assign(items, sharding.build_tree(items, shards))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_totals_by_source(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = "byte_bpe_50k") -> DataFrame:
+    """Token totals after all documents were committed to a new store. The vocabularies' folder defaults to TOKENIZER_DIR."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken")
+    store = work_dir(spark, "token-totals")
+    changes = table(spark, data_dir, "documents").withColumn("sign", F.lit(1))
+    token_totals.commit(spark, store, "documents", changes, vocabulary, tokenizer)
+    return token_totals.totals(spark, store)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occur earlier in the corpus."""
+    kept = sentence_spans.remove_repeated_spans(spark, table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_removed", "text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = language.fit(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages as read back from the archives they were written to."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(warc.with_record_types(table(spark, data_dir, "pages")), path)
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    records = warc.read_archives(spark, path).where("status = 'record'")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
