@@ -9,9 +9,11 @@ give candidates, which count as links when the exact Jaccard similarity of
 their shingles reaches the threshold. Classes are the connected parts.
 
 Equal texts are joined first and stand for one text. Within a bucket of a
-band, members are compared with two leaders only, so a bucket of n members
-gives at most 2n pairs. Rounds with other leaders follow among members that
-aren't connected yet, until a whole round finds no link.
+band, members are compared with one leader only, so a bucket of n members
+gives less than n pairs. The first leader is the text that shares most buckets
+with others, which is close to the original of a group of copies. Rounds with
+random leaders follow among members that aren't connected yet, until a whole
+round finds no link.
 
 Null texts are alone. Texts without words belong together only when equal.
 Texts of one to four words have one shingle. Rows that repeat an id count as
@@ -21,6 +23,7 @@ one document. Other columns aren't looked at.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -50,8 +53,8 @@ def shingles(chunk: W.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         value, first = W.runs(found, n)
         short = n_words[found.row[first]] == n
         parts.append((found.row[first][short].astype(np.uint64) << np.uint64(32)) | (value[short] >> np.uint64(32)))
-    key, count = np.unique(np.concatenate(parts), return_counts=True)
-    return (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), count
+    key, times = np.unique(np.concatenate(parts), return_counts=True)
+    return (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32), times
 
 
 def signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
@@ -82,8 +85,8 @@ def band_keys(winners: np.ndarray) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in W.chunks(batch.column("text")):
-            row, shingle, count = shingles(chunk)
-            keys = band_keys(signatures(row, shingle, 1 + np.log(count), chunk.rows))
+            row, shingle, times = shingles(chunk)
+            keys = band_keys(signatures(row, shingle, 1 + np.log(times), chunk.rows))
             worded = np.bincount(row, minlength=chunk.rows) > 0
             yield pa.RecordBatch.from_arrays(
                 [
@@ -120,17 +123,16 @@ def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Each bucket's members with its two leaders, where they aren't in one class yet."""
-    ranked = F.struct(F.xxhash64(F.lit(seed), "bucket", "id").alias("order"), "id", "class")
+    """Each bucket's members with its leader, where they aren't in one class yet."""
+    order = -F.col("shared") if seed == 0 else F.xxhash64(F.lit(seed), "bucket", "id")
     leaders = (
         members.groupBy("bucket")
-        .agg(F.min(ranked).alias("first"), F.max(ranked).alias("last"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .agg(F.min(F.struct(order.alias("order"), "id", "class")).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
         .where("low < high")
-        .select(F.col("bucket").alias("of"), F.array("first", "last").alias("leaders"))
+        .select(F.col("bucket").alias("of"), "leader")
     )
     return (
         members.join(leaders, F.col("bucket") == F.col("of"))
-        .select("id", "class", F.explode("leaders").alias("leader"))
         .where(F.col("class") != F.col("leader.class"))
         .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         .distinct()
@@ -170,8 +172,12 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     distinct = signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     members = materialize(spark, distinct.select("id", F.explode("bands").alias("bucket")), "bands")
     # Buckets of a single text are most of them; the rest is small.
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("bucket").alias("of"))
-    members = materialize(spark, members.join(shared, F.col("bucket") == F.col("of"), "left_semi"), "buckets")
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("bucket").alias("of"), "n")
+    members = materialize(spark, members.join(sizes, F.col("bucket") == F.col("of")).select("id", "bucket", "n"), "buckets")
+    central = members.groupBy(F.col("id").alias("of")).agg(F.sum("n").alias("shared"))
+    members = materialize(
+        spark, members.join(central, F.col("id") == F.col("of")).select("id", "bucket", "shared", F.col("id").alias("class")), "members"
+    )
     packed = materialize(
         spark,
         texts.join(members.select(F.col("id").alias("of")).distinct(), F.col("id") == F.col("of"), "left_semi").mapInArrow(
@@ -179,25 +185,22 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
         ),
         "shingles",
     )
-    links = classes = None
-    seed = 0
-    while True:
-        if classes is None:
-            classed = members.withColumn("class", F.col("id"))
-        else:
-            known = classes.select(F.col("id").alias("of"), F.col("class"))
-            classed = members.join(known, F.col("id") == F.col("of"), "left").select("id", "bucket", F.coalesce("class", "id").alias("class"))
-        pairs = _leader_pairs(classed, seed)
-        left = packed.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        right = packed.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        found = materialize(spark, pairs.join(left, "a").join(right, "b").where(similarity("of_a", "of_b") >= threshold).select("a", "b"), "links")
-        if found.isEmpty():
+    left = packed.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
+    right = packed.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    for seed in count():
+        alike = _leader_pairs(members, seed).join(left, "a").join(right, "b").where(similarity("of_a", "of_b") >= threshold).select("a", "b")
+        links = materialize(spark, alike, "links")
+        if links.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        classes = connect(spark, links)
-        seed += 1
-    rows = signed.join(distinct.select("digest", F.col("id").alias("first")), "digest").select("id", "first")
-    rows = rows if classes is None else rows.join(classes.select(F.col("id").alias("of"), "class"), F.col("first") == F.col("of"), "left")
-    class_id = F.col("first") if classes is None else F.coalesce("class", "first")
+        # From now on a class stands for its members: only links between classes are followed.
+        class_of = members.select(F.col("id").alias("of"), "class").distinct()
+        for side in ("a", "b"):
+            links = links.join(class_of, F.col(side) == F.col("of")).drop(side, "of").withColumnRenamed("class", side)
+        joined = connect(spark, links.distinct()).select(F.col("id").alias("was"), F.col("class").alias("now"))
+        lower = members.join(joined, F.col("class") == F.col("was"), "left")
+        members = materialize(spark, lower.select("id", "bucket", "shared", F.coalesce("now", "class").alias("class")), "members")
+    classes = members.select(F.col("id").alias("of"), "class").distinct()
+    firsts = signed.join(distinct.select("digest", F.col("id").alias("first")), "digest")
+    rows = firsts.join(classes, F.col("first") == F.col("of"), "left").select("id", F.coalesce("class", "first").alias("class_id"))
     alone = texts.where("text is null").select("id", F.col("id").alias("class_id"))
-    return rows.select("id", class_id.alias("class_id")).union(alone).groupBy(F.col("id").alias(id_column)).agg(F.min("class_id").alias("class_id"))
+    return rows.union(alone).groupBy(F.col("id").alias(id_column)).agg(F.min("class_id").alias("class_id"))
