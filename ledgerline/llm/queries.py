@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, near_duplicates, quality, sentence_spans, sharding, token_totals, warc
+from ledgerline.llm import decontamination, language, mixing, near_duplicates, quality, repeated_strings, sentence_spans, sharding, token_totals, warc
 from ledgerline.llm.expressions import word_count
 from ledgerline.session import materialize, work_dir
 
@@ -90,3 +90,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     records = warc.read_archives(spark, path).where("status = 'record'")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    kept = repeated_strings.remove_repeated_strings(spark, table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
