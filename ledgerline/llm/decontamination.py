@@ -27,12 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
+from ledgerline.llm.bitmap import holds, taken
 from ledgerline.session import materialize
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
-#: The bitmap has this many bits (2 MB), however many items there are.
-BITMAP_BITS = 24
 
 _TABLE = "letters and digits"
 _WINDOWS = "item string, n int, words array<long>, shingles array<long>"
@@ -66,8 +65,7 @@ def _finder(bitmap: np.ndarray, lengths: list[int]) -> Callable[[Iterator[pa.Rec
                 at, shingle = [], []
                 for length in lengths:
                     value, first = W.runs(found, length)
-                    slot = value >> np.uint64(64 - BITMAP_BITS)
-                    seen = (bitmap[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    seen = holds(bitmap, value)
                     at.append(first[seen])
                     shingle.append(value[seen])
                 at, shingle = np.concatenate(at), np.concatenate(shingle)
@@ -98,16 +96,6 @@ def _finder(bitmap: np.ndarray, lengths: list[int]) -> Callable[[Iterator[pa.Rec
     return find
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """Which slots the items' shingles take. At most one row per 64 slots comes to the driver."""
-    slot = F.shiftrightunsigned("shingle", 64 - BITMAP_BITS)
-    taken = windows.select(F.explode("shingles").alias("shingle")).groupBy(F.shiftright(slot, 6).alias("word"))
-    rows = taken.agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(shingle, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bitmap.view(np.uint8)
-
-
 def benchmark_hits(spark: SparkSession, docs: DataFrame, items: DataFrame, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
     """One row per document: ``n_words``, the merged word ``spans`` inside windows of items, and the ``items`` found."""
     texts = docs.select(F.col(id_column).alias("id"), "text")
@@ -115,7 +103,7 @@ def benchmark_hits(spark: SparkSession, docs: DataFrame, items: DataFrame, id_co
     lengths = sorted(r["n"] for r in windows.select(F.least("n", F.lit(SHINGLE_WORDS)).alias("n")).distinct().collect())
     found = materialize(
         spark,
-        texts.mapInArrow(_finder(_bitmap(windows), lengths or [SHINGLE_WORDS]), _HITS.format(dict(texts.dtypes)["id"])).withColumn(
+        texts.mapInArrow(_finder(taken(windows.select(F.explode("shingles").alias("shingle")), "shingle"), lengths or [SHINGLE_WORDS]), _HITS.format(dict(texts.dtypes)["id"])).withColumn(
             "row", F.monotonically_increasing_id()
         ),
         "shingle-hits",

@@ -22,7 +22,7 @@ one document. Other columns aren't looked at.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ledgerline.llm import words as W
+from ledgerline.llm.bitmap import holds, taken
 from ledgerline.session import materialize
 
 SHINGLE_WORDS = 5
@@ -97,13 +98,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in W.chunks(batch.column("text")):
-            row, shingle, _ = shingles(chunk)
-            ends = np.searchsorted(row, np.arange(chunk.rows + 1))
-            packed = [shingle[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id").slice(chunk.first_row, chunk.rows), pa.array(packed, pa.binary())], ["id", "shingles"])
+def _lister(needed: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(holds(needed, batch.column("id_hash").to_numpy())))
+            for chunk in W.chunks(batch.column("text")):
+                row, shingle, _ = shingles(chunk)
+                ends = np.searchsorted(row, np.arange(chunk.rows + 1))
+                packed = [shingle[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(chunk.first_row, chunk.rows), pa.array(packed, pa.binary())], ["id", "shingles"])
+
+    return list_shingles
 
 
 @F.pandas_udf(DoubleType())
@@ -169,7 +174,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
         .mapInArrow(_sign, f"id {dict(texts.dtypes)['id']}, digest binary, bands array<long>"),
         "signatures",
     )
-    distinct = signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    distinct = materialize(spark, signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "texts")
     members = materialize(spark, distinct.select("id", F.explode("bands").alias("bucket")), "bands")
     # Buckets of a single text are most of them; the rest is small.
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("bucket").alias("of"), "n")
@@ -178,13 +183,10 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     members = materialize(
         spark, members.join(central, F.col("id") == F.col("of")).select("id", "bucket", "shared", F.col("id").alias("class")), "members"
     )
-    packed = materialize(
-        spark,
-        texts.join(members.select(F.col("id").alias("of")).distinct(), F.col("id") == F.col("of"), "left_semi").mapInArrow(
-            _list_shingles, f"id {dict(texts.dtypes)['id']}, shingles binary"
-        ),
-        "shingles",
-    )
+    # Texts are compared by their shingles; the bitmap leaves out most texts that share no bucket.
+    needed = taken(members.select(F.xxhash64("id").alias("id_hash")), "id_hash")
+    listed = texts.where("text is not null").withColumn("id_hash", F.xxhash64("id"))
+    packed = materialize(spark, listed.mapInArrow(_lister(needed), f"id {dict(texts.dtypes)['id']}, shingles binary"), "shingles")
     left = packed.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = packed.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     for seed in count():
