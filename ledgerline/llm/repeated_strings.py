@@ -143,7 +143,8 @@ def _cut(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:
 def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Byte ranges to remove, as (doc, start, end); they may overlap. ``texts`` has a number ``doc`` for every text."""
     runs = materialize(spark, texts.mapInArrow(_sampler(), RUNS), "runs")
-    often = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("anchor").alias("of"))
+    # Stored, so that the join can split an anchor that is very common.
+    often = materialize(spark, runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("anchor").alias("of")), "anchors")
     repeated = materialize(spark, runs.join(often, F.col("anchor") == F.col("of"), "left_semi"), "repeated-runs")
     kinds = materialize(spark, repeated.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first")), "kinds")
     equal = kinds.where("n > 1").select(F.col("content").alias("of"))

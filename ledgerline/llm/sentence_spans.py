@@ -85,7 +85,9 @@ def remove_repeated_spans(spark: SparkSession, docs: DataFrame, id_column: str =
     schema = f"id {dict(texts.dtypes)['id']}, text_hash long, start int, end int, span long"
     found = materialize(spark, texts.mapInArrow(_find, schema), "spans")
     place = F.struct("id", "text_hash", "start")
-    first = found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select(F.col("span").alias("of"), "first")
+    ends = found.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Stored, so that the join can split a span that is very common.
+    first = materialize(spark, ends.where("first < last").select(F.col("span").alias("of"), "first"), "first-spans")
     later = found.join(first, F.col("span") == F.col("of")).where(place != F.col("first"))
     cuts = later.groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("_cuts"))
     cuts = cuts.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "_cuts")

@@ -2,7 +2,7 @@
 
 Each record is a gzip member of its own. Of pages with equal payloads, the one
 with the smallest id is stored as a response and the others as revisits that
-refer to it. The size of the files follows Spark's advisory partition size.
+refer to it. Each partition gives one file.
 
 The reader takes compressed and plain archives. A record counts when its
 member's checksum, its length, its closing lines and its payload digest are
@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                     members.append((member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1])
                 yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
 
-    members = pages.mapInArrow(compress, "member binary").select(F.col("member").cast("string")).hint("rebalance")
+    members = pages.mapInArrow(compress, "member binary").select(F.col("member").cast("string"))
     members.write.option("lineSep", "\x00").text(path)
 
 
