@@ -84,3 +84,9 @@ def ls_slope_sql(values: list[str]) -> str:
 
 def ls_slope(values: list[str]) -> Column:
     return F.expr(ls_slope_sql(values))
+
+
+def whole_quotient(part: Column, whole: Column) -> Column:
+    """``floor(part / whole)`` of money amounts for a positive ``whole``, computed in whole cents."""
+    a, b = ((c * 100).cast("decimal(38,0)") for c in (part, whole))
+    return F.call_function("div", a - F.pmod(a, b), b)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import DEFAULTS, Settings
 from ledgerline.functions.dates import utc_day
 from ledgerline.functions.hashing import hmac_sha256
+from ledgerline.functions.stats import whole_quotient
 
 TX_OUT = ["transaction_id", "customer_id", "code"]
 APP_OUT = ["event_id", "customer_id", "code"]
@@ -92,7 +93,7 @@ def category_income_share(tx: DataFrame, settings: Settings = DEFAULTS) -> DataF
     a, i = F.col("amount_30d"), F.col("income_30d")
     share = F.lit(100) * dec(settings.category_income_share)
     cond = not_excluded(settings) & (a > 0) & (i > 0) & (a * F.lit(100) > share * i)
-    pct = F.floor((a * F.lit(100)).cast("decimal(38,4)") / i).cast("long")
+    pct = whole_quotient(a * F.lit(100), i)
     return _emit(tx, cond, F.concat(F.lit("I-12:"), F.col("merchant_category"), F.lit(":"), pct.cast("string"), F.lit("pct")))
 
 
@@ -110,10 +111,10 @@ def card_limit_high(cards_at: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def card_exhaustion(cards_at: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """I-17:<card_id>:<n>d when the remaining limit lasts at most four days of ``spend_7d / 7``."""
     lim, used, s = F.col("plafond_limit"), F.col("plafond_used"), F.col("spend_7d")
-    days = ((lim - used) * F.lit(7)).cast("decimal(38,6)") / s
-    cond = active_credit(cards_at) & lim.isNotNull() & (s > 0) & (days <= dec(settings.card_exhaustion_days))
+    left = (lim - used) * F.lit(7)
+    cond = active_credit(cards_at) & lim.isNotNull() & (s > 0) & (left <= dec(settings.card_exhaustion_days) * s)
     return _emit(
-        cards_at, cond, F.concat(F.lit("I-17:"), F.col("card_id"), F.lit(":"), F.floor(days).cast("long").cast("string"), F.lit("d"))
+        cards_at, cond, F.concat(F.lit("I-17:"), F.col("card_id"), F.lit(":"), whole_quotient(left, s).cast("string"), F.lit("d"))
     )
 
 
@@ -142,7 +143,7 @@ def anomalous_wire(wires: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     cond = (
         (F.col("wires_30d") >= settings.wire_min_count)
         & (F.lit(100) * F.col("from_app_30d") >= F.lit(settings.wire_app_share_pct) * F.col("wires_30d"))
-        & (F.col("gap_ms").isNull() | (F.col("gap_ms") > F.lit(settings.app_origin_s * 1000)))
+        & ~F.col("from_app")
     )
     return _emit(wires, cond, F.lit("P-05"))
 

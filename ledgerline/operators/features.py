@@ -86,9 +86,10 @@ def wire_app_origin(
     most ``app_origin_s`` seconds earlier; with no earlier event it is not.
     """
     w = wires(tx).select("transaction_id", "customer_id", "transaction_date")
-    la = last_app_event(w, apps).select("transaction_id", "gap_ms")
+    la = last_app_event(w, apps).select("transaction_id", "last_event_ts", "gap_ms")
+    gap_us = F.unix_micros("transaction_date") - F.unix_micros("last_event_ts")
     flagged = w.join(la, "transaction_id", "left").withColumn(
-        "from_app", F.coalesce(F.col("gap_ms") <= F.lit(settings.app_origin_s * 1000), F.lit(False))
+        "from_app", F.coalesce(gap_us <= F.lit(settings.app_origin_s * 1_000_000), F.lit(False))
     )
     sums = {"n": F.lit(1).cast("long"), "n_app": F.col("from_app").cast("long")}
     if queries is None:
@@ -211,7 +212,7 @@ def push_ignore_streak(apps: DataFrame, crm: DataFrame, crm_changes: DataFrame,
     """
     sets = crm.select("customer_id", export_ts.alias("ts"), F.col("push_ignore_streak").cast("int").alias("v"), F.lit("0").alias("id"))
     changed = crm_changes.select(
-        "customer_id", F.timestamp_millis("ts_ms").alias("ts"), F.col("push_ignore_streak").cast("int").alias("v"), F.col("lsn").cast("string").alias("id")
+        "customer_id", F.timestamp_millis("ts_ms").alias("ts"), F.col("push_ignore_streak").cast("int").alias("v"), F.lpad(F.col("lsn").cast("string"), 20, "0").alias("id")
     )
     opened = (F.col("event_type") == "push_open") | F.coalesce(F.col("is_push_opened"), F.lit(False))
     resets = apps.filter(opened).select("customer_id", F.col("event_timestamp").alias("ts"), F.lit(0).alias("v"), F.col("event_id").alias("id"))

@@ -15,8 +15,6 @@ from ledgerline.functions.dates import utc_day
 from ledgerline.functions.stats import AMOUNT, MONEY
 from ledgerline.operators.features import millis_between
 
-# Market series larger than this many rows are joined without a broadcast.
-MARKET_BROADCAST_ROWS = 200_000
 
 
 def correlate(tx: DataFrame, apps: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
@@ -66,9 +64,8 @@ def market_context(tx: DataFrame, market: DataFrame, metric: str = "irs_10y") ->
     Records equal in everything but their id count once. Each record is valid
     from its time until the next record's time. Closed validity ranges are
     expanded to the days they touch and matched on day, then on time; the
-    open-ended last record is matched on time alone, being a single row. The
-    series is broadcast only when it has fewer than ``MARKET_BROADCAST_ROWS``
-    rows; otherwise the day join shuffles like any equi-join.
+    open-ended last record is matched on time alone, being a single row. Spark
+    chooses the day join by the size of the series.
     """
     m = market.filter(F.col("metric_name") == metric).drop("record_id").dropDuplicates()
     w = Window.partitionBy("metric_name").orderBy("recorded_at", "value")
@@ -82,9 +79,8 @@ def market_context(tx: DataFrame, market: DataFrame, metric: str = "irs_10y") ->
         "day", F.explode(F.sequence(utc_day("recorded_at"), utc_day("valid_to")))
     )
     last = rng.filter(F.col("valid_to").isNull()).drop("valid_to")
-    small = m.count() < MARKET_BROADCAST_ROWS
     t = tx.select("transaction_id", "transaction_date").withColumn("day", utc_day("transaction_date"))
-    hit = t.join(F.broadcast(closed) if small else closed, "day", "inner").filter(
+    hit = t.join(closed, "day", "inner").filter(
         (F.col("recorded_at") <= F.col("transaction_date")) & (F.col("transaction_date") < F.col("valid_to"))
     )
     late = t.join(F.broadcast(last), F.col("recorded_at") <= F.col("transaction_date"), "inner")

@@ -13,10 +13,8 @@ The largest task then holds one key's rows of one day, and the per-day
 tables grow with the number of days kept, not with the number of rows.
 All results are exact; no row is dropped or sampled.
 
-Splitting costs a few extra shuffles, so each operator first measures its
-largest key (one partially aggregated count). Below ``SPLIT_ABOVE_ROWS``
-rows per key a plain per-key window is used; above it, the day-split plan.
-``split=True`` or ``False`` forces either plan.
+Splitting costs a few extra shuffles. ``split=False`` takes a plain window per
+key instead, for series that are known to be short.
 """
 
 from __future__ import annotations
@@ -26,39 +24,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import MICROS_PER_DAY
 
-# Largest number of rows per key that one task handles in a plain window.
-SPLIT_ABOVE_ROWS = 2_000_000
-
 _DAY = "_day"
 _TOD = "_tod"
 _KIND = "_kind"
 
 
-def largest_key(df: DataFrame, keys: list[str]) -> int:
-    """Rows of the most frequent key (0 for an empty frame)."""
-    if not keys:
-        return df.count()
-    row = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
-    return int(row or 0)
-
-
-_LARGEST: dict[tuple[int, tuple[str, ...]], int] = {}
-
-
-def should_split(df: DataFrame, keys: list[str], split: bool | None) -> bool:
-    """Whether the day-split plan is needed; the measurement is kept per plan.
-
-    Both plans give the same rows, so a remembered measurement of an equal
-    plan only saves the counting job.
-    """
-    if split is not None:
-        return split
-    memo = (df.semanticHash(), tuple(keys))
-    if memo not in _LARGEST:
-        _LARGEST[memo] = largest_key(df, keys)
-    return _LARGEST[memo] > SPLIT_ABOVE_ROWS
-
-
 def _split_time(ts: Column) -> tuple[Column, Column]:
     us = F.unix_micros(ts)
     day = F.floor(us / F.lit(MICROS_PER_DAY)).cast("long")
@@ -74,7 +44,7 @@ def range_totals(
     q_ts: str = "ts",
     v_ts: str = "ts",
     qid: str = "qid",
-    split: bool | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """For each query row, totals of ``values`` rows with the same keys in ``[t - days, t]``.
 
@@ -88,7 +58,7 @@ def range_totals(
     partition, and the whole days from a per-day total table.
     """
     names = list(sums)
-    if not should_split(values, keys, split):
+    if not split:
         return _range_totals_plain(queries, values, keys, days, sums, q_ts, v_ts, qid)
     vday, vtod = _split_time(F.col(v_ts))
     vals = values.select(
@@ -136,14 +106,14 @@ def range_totals(
 
 
 def range_totals_self(
-    rows: DataFrame, keys: list[str], days: int, sums: dict[str, Column], ts: str = "ts", rid: str = "qid", split: bool | None = None
+    rows: DataFrame, keys: list[str], days: int, sums: dict[str, Column], ts: str = "ts", rid: str = "qid", split: bool = True
 ) -> DataFrame:
     """``range_totals`` where every row is both a query and a value.
 
-    Below the split bound this is one window over the rows themselves, with
-    no probes and no join back; above it, the day-split plan.
+    Without ``split`` this is one window over the rows themselves, with no
+    probes and no join back.
     """
-    if should_split(rows, keys, split):
+    if split:
         q = rows.select(rid, *keys, ts).withColumnRenamed(ts, "_q_ts")
         out = range_totals(q, rows, keys, days, sums, q_ts="_q_ts", v_ts=ts, qid=rid, split=True)
         return rows.join(out.drop(*keys, "_q_ts"), rid, "left")
@@ -171,7 +141,7 @@ def running_totals(
     order: list[str],
     sums: dict[str, Column],
     block: Column | None = None,
-    split: bool | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Running sums per key over a total order, the current row included.
 
@@ -181,7 +151,7 @@ def running_totals(
     sum plus the totals of all earlier blocks of the key.
     """
     names = list(sums)
-    if not should_split(rows, keys, split):
+    if not split:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.select("*", *[F.sum(sums[n]).over(w).alias(n) for n in names])
     b = block if block is not None else _split_time(F.col(order[0]))[0]
@@ -209,7 +179,7 @@ def latest_before(
     qid: str = "qid",
     strict: bool = False,
     rank: str | None = None,
-    split: bool | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """As-of join: each query row gets the latest event at or before its time.
 
@@ -222,7 +192,7 @@ def latest_before(
     the payload columns.
     """
     names = list(payload)
-    if not should_split(events, keys, split):
+    if not split:
         return _latest_before_plain(queries, events, keys, payload, q_ts, e_ts, e_tiebreak, qid, strict, rank)
     eday, etod = _split_time(F.col(e_ts))
     rank_col = F.col(rank).cast("double") if rank else F.lit(0.0)

@@ -344,17 +344,10 @@ def baseline_messages(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
 
 
 def read_back_baselines(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
-    """Parse published baseline messages back into typed columns, first ``n`` by key.
-
-    Only the first ``n`` customers by id (those with a transaction on or
-    before ``as_of``) are published and read back, so the job does not build
-    every customer's record to keep ``n`` of them.
-    """
+    """Parse the published baseline messages back into typed columns, first ``n`` by key."""
     from ledgerline.operators import publish
 
-    tx = inputs.history(spark, data_dir, ["customer_id", "transaction_date"])
-    first = rollups.with_day(tx).filter(F.col("day") <= F.lit(as_of)).select("customer_id").distinct().orderBy("customer_id").limit(n)
-    return publish.read_back(publish.to_messages(baseline_records(spark, data_dir, as_of, customers=first)), n)
+    return publish.read_back(baseline_messages(spark, data_dir, as_of), n)
 
 
 def counterpart_tokens(df: DataFrame, secret: str = DEFAULTS.secret) -> DataFrame:

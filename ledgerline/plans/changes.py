@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS
-from ledgerline.functions.dates import ts_lit, yyyymm
+from ledgerline.functions.dates import ts_lit, utc_day, yyyymm
 from ledgerline.functions.hashing import hmac_sha256
 from ledgerline.operators import baselines as bl
 from ledgerline.operators import counterparts as cp
@@ -277,7 +277,7 @@ def raw_log_rows(changes: DataFrame, secret: str = DEFAULTS.secret) -> DataFrame
         hmac_sha256("counterpart", secret).alias("counterpart_token"),
         t.alias("transaction_date"),
         "ingested_at",
-        yyyymm(F.to_date(t)).alias("month"),
+        yyyymm(utc_day(t)).alias("month"),
     )
 
 

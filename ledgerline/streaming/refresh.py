@@ -12,12 +12,11 @@ changed customer together with a record of the refresh.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS, Settings
+from ledgerline.functions.dates import utc_day
 from ledgerline.operators import baselines as bl
 from ledgerline.operators import rollups
 from ledgerline.operators.refresh import REFRESH_COLUMNS
@@ -33,15 +32,14 @@ def refresh_batch(batch: DataFrame, batch_id: int, data_dir: str, out_dir: str,
     spark = batch.sparkSession
     rows = ch.table_changes(batch, "transactions").select(*CHANGE_COLUMNS).persist()
     try:
-        latest = rows.agg(F.max("ingested_at")).collect()[0][0]
-        if latest is None:
+        latest, as_of = rows.agg(F.max("ingested_at"), F.max(utc_day("ingested_at"))).first()
+        if as_of is None:
             return
         write_batch(rows, f"{out_dir}/changes", batch_id)
         ids = rows.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
         stored = spark.read.parquet(f"{out_dir}/changes").select(*CHANGE_COLUMNS[:-1])
         hist = inputs.history(spark, data_dir, CHANGE_COLUMNS[:-1]).select(*CHANGE_COLUMNS[:-1])
         mine = hist.unionByName(stored).join(ids, "customer_id", "left_semi")
-        as_of = latest.astimezone(dt.timezone.utc).date() if latest.tzinfo else latest.date()
         figs = bl.baseline_figures(rollups.daily_state(mine, settings), as_of, settings).join(ids, "customer_id", "inner")
         out = figs.select(
             "customer_id",
