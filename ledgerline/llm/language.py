@@ -39,6 +39,8 @@ SWITCH_PENALTY = 12.0
 #: A script counts for a language that has it in this share of its letters at least.
 SCRIPT_SHARE = 0.001
 IMPOSSIBLE = -50.0
+#: Texts are labelled in groups of about this many bytes, which bounds the memory for word scores.
+SCORED_BYTES = 8 << 20
 
 # First bytes of UTF-8 letters, by script.
 SCRIPTS = {
@@ -181,32 +183,34 @@ def viterbi(scores: np.ndarray, first_word: np.ndarray, penalty: float = SWITCH_
 def _labeller(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = np.array([*model.languages, UNKNOWN], object)
 
+    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts, rows, sizes = [np.zeros((0, len(model.languages)), np.float32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for chunk in W.chunks(batch.column("_lower")):
+            found, scores = word_scores(chunk, model)
+            parts.append(scores)
+            rows.append(found.row + chunk.first_row)
+            sizes.append(found.end - found.start)
+        row, size = np.concatenate(rows), np.concatenate(sizes)
+        best = viterbi(np.concatenate(parts), np.searchsorted(row, np.arange(len(batch) + 1)))
+        share = np.bincount(row * len(model.languages) + best, size, len(batch) * len(model.languages)).reshape(len(batch), -1)
+        known = share.sum(axis=1) > 0
+        top = np.where(known, share.argmax(axis=1), len(model.languages))
+        score = np.where(known, share.max(axis=1) / np.maximum(share.sum(axis=1), 1), 0.0)
+        # Spans: runs of words of one text with one language, by the number of words.
+        new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (best[1:] != best[:-1])))[: len(row)])
+        spans = pa.StructArray.from_arrays(
+            [pa.array(names[best[new]], pa.string()), pa.array(np.diff(np.append(new, len(row))).astype(np.int32))], ["lang", "n_words"]
+        )
+        rest = batch.drop_columns(["_lower"])
+        return pa.RecordBatch.from_arrays(
+            [*rest.columns, pa.array(names[top], pa.string()), pa.array(score), W.as_lists(spans, np.bincount(row[new], minlength=len(batch)))],
+            [*rest.schema.names, "lang_pred", "score", "spans"],
+        )
+
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, rows, sizes = [], [], []
-            for chunk in W.chunks(batch.column("lower")):
-                found, scores = word_scores(chunk, model)
-                parts.append(scores)
-                rows.append(found.row + chunk.first_row)
-                sizes.append(found.end - found.start)
-            row = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-            first_word = np.searchsorted(row, np.arange(len(batch) + 1))
-            best = viterbi(np.concatenate(parts), first_word) if len(row) else np.zeros(0, np.int8)
-            size = np.concatenate(sizes) if sizes else row
-            share = np.bincount(row * len(model.languages) + best, size, len(batch) * len(model.languages)).reshape(len(batch), -1)
-            known = share.sum(axis=1) > 0
-            top = np.where(known, share.argmax(axis=1), len(model.languages))
-            score = np.where(known, share.max(axis=1) / np.maximum(share.sum(axis=1), 1), 0.0)
-            # Spans: runs of words of one text with one language, by the number of words.
-            new = np.flatnonzero(np.concatenate(([True], (row[1:] != row[:-1]) | (best[1:] != best[:-1])))) if len(row) else row
-            spans = pa.StructArray.from_arrays(
-                [pa.array(names[best[new]], pa.string()), pa.array(np.diff(np.append(new, len(row))).astype(np.int32))], ["lang", "n_words"]
-            )
-            rest = batch.drop_columns(["lower"])
-            yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(names[top], pa.string()), pa.array(score), W.as_lists(spans, np.bincount(row[new], minlength=len(batch)))],
-                [*rest.schema.names, "lang_pred", "score", "spans"],
-            )
+            for rows in W.chunks(batch.column("_lower"), SCORED_BYTES):
+                yield one(batch.slice(rows.first_row, rows.rows))
 
     return label
 
@@ -214,9 +218,9 @@ def _labeller(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """The documents with ``lang_pred``, ``score`` (0 to 1) and ``spans``."""
     results = {"lang_pred": "string", "score": "double", "spans": "array<struct<lang:string,n_words:int>>"}
-    kept = docs.drop(*results, "lower")
+    kept = docs.drop(*results, "_lower")
     if not model.languages:
         return kept.withColumns({n: F.lit(v).cast(t) for (n, t), v in zip(results.items(), (UNKNOWN, 0.0, None))})
-    text = F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))
     schema = ", ".join(f"`{n}` {t}" for n, t in [*kept.dtypes, *results.items()])
-    return kept.withColumn("lower", text).mapInArrow(_labeller(model), schema)
+    # Only texts with a letter are scored.
+    return kept.withColumn("_lower", F.when(F.col("text").rlike(r"\p{L}"), F.lower("text"))).mapInArrow(_labeller(model), schema)
