@@ -138,19 +138,35 @@ def fit(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Model:
     return Model(languages, scores, (seen << np.arange(len(SCRIPTS))).sum(axis=1).astype(np.uint16))
 
 
+def _spell(chunk: W.Chunk, found: W.Words, which: np.ndarray) -> W.Chunk:
+    """Some of the words as a text of their own, each after a blank."""
+    size = found.end[which] - found.start[which] + 1
+    blank = np.cumsum(size) - size
+    place = np.arange(size.sum()) - np.repeat(blank - found.start[which] + 1, size)
+    data = chunk.data[place]
+    data[blank] = 0x20
+    return W.Chunk(0, data, np.array([0, len(data)]))
+
+
 def word_scores(chunk: W.Chunk, model: Model) -> tuple[W.Words, np.ndarray]:
-    """The score of every word in every language."""
+    """The score of every word in every language. Words that repeat in the chunk are scored once."""
+    found = W.words(chunk, _letters())
+    _, first, which = np.unique(found.hash, return_index=True, return_inverse=True)
+    return found, _distinct_scores(_spell(chunk, found, first), model)[which]
+
+
+def _distinct_scores(chunk: W.Chunk, model: Model) -> np.ndarray:
     found, slots = _runs(chunk)
     total = np.zeros((len(chunk.data) + 1, len(model.languages)), np.float32)
     for slot, whole in slots:
         total[:-1] += np.where(whole[:, None], model.scores[slot], 0)
     if not len(found.start):
-        return found, total[:0]
+        return total[:0]
     edges = np.stack((found.start, found.end), axis=1).ravel()
     scores = np.add.reduceat(total, edges, axis=0)[::2]
     bits = np.bitwise_or.reduceat(np.append(_SCRIPT_BITS[_letters()[chunk.data]], np.uint16(0)), edges)[::2]
     fits = (bits[:, None] & model.scripts[None, :]) != 0
-    return found, np.where(fits | ~fits.any(axis=1, keepdims=True), scores, scores + np.float32(IMPOSSIBLE))
+    return np.where(fits | ~fits.any(axis=1, keepdims=True), scores, scores + np.float32(IMPOSSIBLE))
 
 
 def viterbi(scores: np.ndarray, first_word: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
