@@ -16,44 +16,49 @@ from ledgerline.functions.stats import AMOUNT, MONEY
 from ledgerline.operators.features import millis_between
 
 
-
 def correlate(tx: DataFrame, apps: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
     """Interval join of transactions and app events of one customer, unmatched rows kept.
 
-    A pair matches when ``t - before_s <= event time <= t + after_s``
-    (inclusive). Events are bucketed by time; each transaction looks only
-    into the buckets its interval touches, so work per customer grows with
-    the rows inside each interval, not with the product of all rows.
     Output kinds: ``joined``, ``txn_only`` and ``app_only``.
     """
+    return with_unmatched(interval_pairs(tx, apps, before_s, after_s), tx, apps)
+
+
+def interval_pairs(tx: DataFrame, apps: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
+    """Pairs of one customer with ``t - before_s <= event time <= t + after_s`` (inclusive).
+
+    Events are bucketed by time; each transaction looks only into the buckets
+    its interval touches, so work per customer grows with the rows inside each
+    interval, not with the product of all rows.
+    """
     width_us = max(before_s + after_s, 1) * 1_000_000
     t = tx.select("transaction_id", "customer_id", "transaction_date")
     e = apps.select("event_id", F.col("customer_id").alias("e_customer_id"), "event_timestamp")
     lo = F.floor((F.unix_micros("transaction_date") - F.lit(before_s * 1_000_000)) / F.lit(width_us)).cast("long")
     hi = F.floor((F.unix_micros("transaction_date") + F.lit(after_s * 1_000_000)) / F.lit(width_us)).cast("long")
     tb = t.withColumn("bucket", F.explode(F.array_distinct(F.array(lo, hi))))
-    eb = e.withColumn("bucket", F.floor(F.unix_micros("event_timestamp") / F.lit(width_us)).cast("long"))
+    eb = e.withColumn("e_bucket", F.floor(F.unix_micros("event_timestamp") / F.lit(width_us)).cast("long"))
     start = F.col("transaction_date") - F.make_dt_interval(secs=F.lit(before_s))
     end = F.col("transaction_date") + F.make_dt_interval(secs=F.lit(after_s))
-    pairs = tb.join(
-        eb,
-        (tb["customer_id"] == eb["e_customer_id"]) & (tb["bucket"] == eb["bucket"]),
-        "inner",
-    ).filter((F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= end))
-    joined = pairs.select(
+    pairs = tb.join(eb, (F.col("customer_id") == F.col("e_customer_id")) & (F.col("bucket") == F.col("e_bucket"))).filter(
+        (F.col("event_timestamp") >= start) & (F.col("event_timestamp") <= end)
+    )
+    return pairs.select(
         "customer_id",
         "transaction_id",
         "event_id",
         F.lit("joined").alias("kind"),
         millis_between(F.col("event_timestamp"), F.col("transaction_date")).alias("gap_ms"),
     )
-    matched_t = joined.select("transaction_id").distinct()
-    matched_e = joined.select("event_id").distinct()
-    txn_only = t.join(matched_t, "transaction_id", "left_anti").select(
+
+
+def with_unmatched(joined: DataFrame, tx: DataFrame, apps: DataFrame) -> DataFrame:
+    """The pairs, and every transaction and app event that is in none of them."""
+    txn_only = tx.join(joined.select("transaction_id").distinct(), "transaction_id", "left_anti").select(
         "customer_id", "transaction_id", F.lit(None).cast("string").alias("event_id"), F.lit("txn_only").alias("kind"), F.lit(None).cast("long").alias("gap_ms")
     )
-    app_only = e.join(matched_e, "event_id", "left_anti").select(
-        F.col("e_customer_id").alias("customer_id"), F.lit(None).cast("string").alias("transaction_id"), "event_id", F.lit("app_only").alias("kind"), F.lit(None).cast("long").alias("gap_ms")
+    app_only = apps.join(joined.select("event_id").distinct(), "event_id", "left_anti").select(
+        "customer_id", F.lit(None).cast("string").alias("transaction_id"), "event_id", F.lit("app_only").alias("kind"), F.lit(None).cast("long").alias("gap_ms")
     )
     return joined.unionByName(txn_only).unionByName(app_only)
 

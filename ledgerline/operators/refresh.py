@@ -35,6 +35,11 @@ REFRESH_COLUMNS = [
 ]
 
 
+def transaction_changes(changes: DataFrame) -> DataFrame:
+    """Changes that carry a transaction: creates, updates and snapshot reads."""
+    return ch.table_changes(changes, "transactions").filter(F.col("op").isin("c", "u", "r"))
+
+
 def changed_ids(tx_changes: DataFrame, previous_at: dt.datetime, refresh_at: dt.datetime) -> DataFrame:
     win = (F.col("ingested_at") > ts_lit(previous_at)) & (F.col("ingested_at") <= ts_lit(refresh_at))
     return tx_changes.filter(win & F.col("customer_id").isNotNull()).select("customer_id").distinct()
@@ -47,7 +52,7 @@ def refresh_changed(
     refresh_at: dt.datetime,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    tx = ch.table_changes(changes, "transactions").filter(F.col("op").isin("c", "u", "r"))
+    tx = transaction_changes(changes)
     ids = changed_ids(tx, previous_at, refresh_at)
     cols = ["customer_id", "amount", "channel", "transaction_date"]
     arrived = tx.filter(F.col("ingested_at") <= ts_lit(refresh_at)).select(*cols)

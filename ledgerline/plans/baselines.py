@@ -173,7 +173,8 @@ FROM r GROUP BY customer_id"""
 
 
 def _mix(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    tx = inputs.history(spark, data_dir, ["customer_id", "amount", "merchant_category", "channel", "transaction_date"])
+    columns = ["customer_id", "amount", "merchant_category", "channel", "transaction_date"]
+    tx = inputs.history(spark, data_dir, columns, inputs.last_days(as_of, 90))
     return bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), as_of)
 
 
@@ -211,7 +212,7 @@ FROM a WHERE age BETWEEN 0 AND 90 GROUP BY 1, 2"""
 
 def distinct_counterparts_30d(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Estimated distinct counterparts per customer over 30 days, merged from daily sketches."""
-    tx = inputs.history(spark, data_dir, ["customer_id", "counterpart", "transaction_date"])
+    tx = inputs.history(spark, data_dir, ["customer_id", "counterpart", "transaction_date"], inputs.last_days(as_of, 30))
     return bl.distinct_counterparts(rollups.daily_counterpart_sketch(tx), as_of, 30)
 
 
@@ -319,14 +320,12 @@ def baseline_records(spark: SparkSession, data_dir: str, as_of=AS_OF, customers:
     """The full nested 36-field baseline record per customer.
 
     ``customers`` (a frame with ``customer_id``) restricts the work to those
-    customers with a semi-join before any aggregation.
+    customers with a semi-join before any shuffle of the transactions.
     """
     from ledgerline.operators import publish
 
     s = _settings(as_of)
-    tx = inputs.history(spark, data_dir)
-    if customers is not None:
-        tx = tx.join(customers.select("customer_id"), "customer_id", "left_semi")
+    tx = inputs.history(spark, data_dir, customers=None if customers is None else customers.select("customer_id"))
     daily = rollups.daily_state(tx, s)
     figs = bl.baseline_figures(daily, as_of, s)
     mix = bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), as_of)

@@ -390,8 +390,9 @@ def incremental_baseline_refresh(
     from ledgerline.operators import refresh
 
     prev = previous_at or refresh_at - dt.timedelta(minutes=5)
-    hist = inputs.history(spark, data_dir)
     changes = inputs.distinct_changes(spark, data_dir)
+    changed = refresh.changed_ids(refresh.transaction_changes(changes), prev, refresh_at)
+    hist = inputs.history(spark, data_dir, customers=changed)
     return refresh.refresh_changed(hist, changes, prev, refresh_at)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import DEFAULTS, Settings
@@ -22,14 +24,25 @@ TX_COLUMNS = [
 ]
 
 
-def history(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Exported transactions, one row per transaction id."""
-    return tb.transactions(spark, data_dir, columns or TX_COLUMNS)
+Days = tuple[dt.date, dt.date]
+
+
+def last_days(as_of: dt.date | str, days: int) -> Days:
+    """The first and last day of the ``days`` days before ``as_of`` and that day itself."""
+    last = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    return last - dt.timedelta(days=days), last
+
+
+def history(
+    spark: SparkSession, data_dir: str, columns: list[str] | None = None, days: Days | None = None, customers: DataFrame | None = None
+) -> DataFrame:
+    """Exported transactions, one row per transaction id, of all or some days and customers."""
+    return tb.transactions(spark, data_dir, columns or TX_COLUMNS, days, customers)
 
 
-def daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None) -> DataFrame:
     """Merged daily customer state built from exported transactions."""
-    return rollups.daily_state(history(spark, data_dir, ["customer_id", "amount", "channel", "transaction_date"]), settings)
+    return rollups.daily_state(history(spark, data_dir, ["customer_id", "amount", "channel", "transaction_date"], days), settings)
 
 
 def counterpart_daily(spark: SparkSession, data_dir: str) -> DataFrame:

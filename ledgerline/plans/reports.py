@@ -104,7 +104,9 @@ SELECT *, days_present / days_spanned AS coverage FROM g ORDER BY coverage, cust
 
 def top_net_inflow_customers(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest signed 30-day net flow (net savers)."""
-    figs = bl.baseline_figures(inputs.daily(spark, data_dir), as_of, DEFAULTS.with_(as_of=as_of)).filter(F.col("w30_count") > 0)
+    figs = bl.baseline_figures(
+        inputs.daily(spark, data_dir, days=inputs.last_days(as_of, 30)), as_of, DEFAULTS.with_(as_of=as_of)
+    ).filter(F.col("w30_count") > 0)
     top = figs.orderBy(F.col("w30_sum").desc(), F.col("customer_id").asc()).limit(n)
     w = Window.orderBy(F.col("w30_sum").desc(), F.col("customer_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "w30_sum", "w30_count")

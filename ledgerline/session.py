@@ -60,6 +60,8 @@ def _checkpoint_base(spark: SparkSession) -> str:
             sc.setCheckpointDir(base)
             return base
     if not base:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         base = tempfile.mkdtemp(prefix="ledgerline-ckpt-")
         sc.setCheckpointDir(base)
         return sc.getCheckpointDir() or base

@@ -7,7 +7,12 @@ repeated copies of fact rows by their key.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions.dates import ts_lit
 
 CUSTOMERS = "bank_customers"
 ACCOUNTS = "accounts"
@@ -67,16 +72,31 @@ def read(spark: SparkSession, data_dir: str, name: str, columns: list[str] | Non
     return df.select(*columns) if columns else df
 
 
-def transactions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+def transactions(
+    spark: SparkSession,
+    data_dir: str,
+    columns: list[str] | None = None,
+    days: tuple[dt.date, dt.date] | None = None,
+    customers: DataFrame | None = None,
+) -> DataFrame:
     """Transactions with repeated copies removed.
 
     Rows that share a transaction id are copies of one booking, so keeping one
     row per id is the same as removing identical rows, and hashes one column.
+    For the same reason ``days`` (first and last UTC day) and ``customers``
+    (a frame of distinct ``customer_id``) apply before copies are removed: the
+    dates reach the Parquet scan, and only wanted rows are shuffled.
     """
     cols = None
     if columns:
         cols = ["transaction_id"] + [c for c in columns if c != "transaction_id"]
-    return read(spark, data_dir, TRANSACTIONS, cols).dropDuplicates(["transaction_id"])
+    rows = read(spark, data_dir, TRANSACTIONS, cols)
+    if days:
+        first, after = days[0].isoformat(), (days[1] + dt.timedelta(days=1)).isoformat()
+        rows = rows.where((F.col("transaction_date") >= ts_lit(first)) & (F.col("transaction_date") < ts_lit(after)))
+    if customers is not None:
+        rows = rows.join(customers, "customer_id", "left_semi")
+    return rows.dropDuplicates(["transaction_id"])
 
 
 def app_events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

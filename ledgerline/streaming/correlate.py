@@ -1,11 +1,11 @@
 """Streaming interval join of transactions and app events of one customer.
 
-Both tables are read as streams with event-time watermarks. A full outer
-stream-stream join matches pairs within ``[t - before, t + after]``; Spark
-emits unmatched rows once the watermark has passed them, and keeps the join
-state bounded by the watermark delay. When the inputs end, rows the final
-watermark has not yet passed are completed from the inputs themselves, so
-the finished output equals the batch correlation over the same rows.
+Both tables are read as one stream. Every micro-batch stores its rows, then
+joins its transactions with all events stored so far, and its events with the
+transactions of earlier batches. A row may therefore arrive at any time after
+its partner. Stored rows are sorted by time, so a batch reads only the part
+that its own time range touches. Rows without a partner are known once the
+inputs end.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.features import millis_between
-from ledgerline.streaming.runner import new_run_dir, run_available, stream_table
+from ledgerline.operators import joins as jn
+from ledgerline.streaming.runner import new_run_dir, run_available, stream_table, write_batch
 
 TX_SCHEMA = T.StructType(
     [
@@ -31,66 +31,57 @@ APP_SCHEMA = T.StructType(
         T.StructField("event_timestamp", T.TimestampType()),
     ]
 )
-OUT = ["customer_id", "transaction_id", "event_id", "kind", "gap_ms"]
+ROWS = "kind string, id string, customer_id string, at timestamp, batch_id long"
+PAIRS = "customer_id string, transaction_id string, event_id string, kind string, gap_ms long"
 
 
-def correlation_stream(spark: SparkSession, data_dir: str, before_s: int, after_s: int, delay: str) -> DataFrame:
-    tx = (
-        stream_table(spark, data_dir, "bank_transactions", TX_SCHEMA)
-        .withWatermark("transaction_date", delay)
-        .dropDuplicatesWithinWatermark(["transaction_id"])
-    )
-    ev = (
-        stream_table(spark, data_dir, "app_events", APP_SCHEMA)
-        .withColumnRenamed("customer_id", "e_customer_id")
-        .withWatermark("event_timestamp", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    cond = F.expr(
-        f"customer_id = e_customer_id AND event_timestamp >= transaction_date - INTERVAL {int(before_s)} SECONDS"
-        f" AND event_timestamp <= transaction_date + INTERVAL {int(after_s)} SECONDS"
-    )
-    j = tx.join(ev, cond, "fullOuter")
-    kind = (
-        F.when(F.col("transaction_id").isNotNull() & F.col("event_id").isNotNull(), F.lit("joined"))
-        .when(F.col("event_id").isNull(), F.lit("txn_only"))
-        .otherwise(F.lit("app_only"))
-    )
-    return j.select(
-        F.coalesce(F.col("customer_id"), F.col("e_customer_id")).alias("customer_id"),
-        "transaction_id",
-        "event_id",
-        kind.alias("kind"),
-        F.when(kind == "joined", millis_between(F.col("event_timestamp"), F.col("transaction_date"))).alias("gap_ms"),
+def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables as rows of (kind, id, customer_id, at)."""
+    tx = stream_table(spark, data_dir, "bank_transactions", TX_SCHEMA)
+    ev = stream_table(spark, data_dir, "app_events", APP_SCHEMA)
+    return tx.select(F.lit("transaction").alias("kind"), F.col("transaction_id").alias("id"), "customer_id", F.col("transaction_date").alias("at")).union(
+        ev.select(F.lit("event"), "event_id", "customer_id", "event_timestamp")
     )
 
 
-def run_correlation(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, before_s: int = 5, after_s: int = 5, delay: str = "10 minutes") -> None:
-    stream = correlation_stream(spark, data_dir, before_s, after_s, delay)
-    run_available(stream.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
+def _transactions(rows: DataFrame) -> DataFrame:
+    return rows.where("kind = 'transaction'").select(F.col("id").alias("transaction_id"), "customer_id", F.col("at").alias("transaction_date"))
 
 
-def finish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Streamed output completed with the rows still held back by the watermark."""
-    from ledgerline.sources import tables as tb
+def _events(rows: DataFrame) -> DataFrame:
+    return rows.where("kind = 'event'").select(F.col("id").alias("event_id"), "customer_id", F.col("at").alias("event_timestamp"))
 
-    got = spark.read.schema(
-        "customer_id string, transaction_id string, event_id string, kind string, gap_ms bigint"
-    ).parquet(out_dir)
-    joined = got.filter(F.col("kind") == "joined").dropDuplicates(["transaction_id", "event_id"])
-    tx = tb.read(spark, data_dir, tb.TRANSACTIONS, ["transaction_id", "customer_id"]).dropDuplicates(["transaction_id"])
-    ev = tb.read(spark, data_dir, tb.APP_EVENTS, ["event_id", "customer_id"]).dropDuplicates(["event_id"])
-    txn_only = tx.join(joined.select("transaction_id"), "transaction_id", "left_anti").select(
-        "customer_id", "transaction_id", F.lit(None).cast("string").alias("event_id"), F.lit("txn_only").alias("kind"), F.lit(None).cast("long").alias("gap_ms")
-    )
-    app_only = ev.join(joined.select("event_id"), "event_id", "left_anti").select(
-        "customer_id", F.lit(None).cast("string").alias("transaction_id"), "event_id", F.lit("app_only").alias("kind"), F.lit(None).cast("long").alias("gap_ms")
+
+def correlate_batch(batch: DataFrame, batch_id: int, out_dir: str, before_s: int = 5, after_s: int = 5) -> None:
+    """Store a micro-batch and the pairs it completes, replacing an earlier attempt."""
+    spark = batch.sparkSession
+    write_batch(batch.sortWithinPartitions("at"), f"{out_dir}/rows", batch_id)
+    stored = spark.read.schema(ROWS).parquet(f"{out_dir}/rows")
+    new = stored.where(F.col("batch_id") == batch_id)
+    first, last = new.agg(*[F.coalesce(f(F.unix_micros("at")), F.lit(0)) for f in (F.min, F.max)]).first()
+    margin = max(before_s, after_s) * 1_000_000
+    near = stored.where(F.col("at").between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))))
+    pairs = jn.interval_pairs(_transactions(new), _events(near.where(F.col("batch_id") <= batch_id)), before_s, after_s).union(
+        jn.interval_pairs(_transactions(near.where(F.col("batch_id") < batch_id)), _events(new), before_s, after_s)
     )
-    return joined.select(*OUT).unionByName(txn_only).unionByName(app_only)
+    write_batch(pairs, f"{out_dir}/pairs", batch_id)
+
+
+def run_correlation(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, before_s: int = 5, after_s: int = 5) -> None:
+    """Join everything that arrived since the last run."""
+    writer = event_stream(spark, data_dir).writeStream.foreachBatch(lambda df, bid: correlate_batch(df, bid, out_dir, before_s, after_s))
+    run_available(writer, checkpoint)
+
+
+def finish(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All pairs, and the rows that found no partner; repeated copies of a row count once."""
+    pairs = spark.read.schema(PAIRS).parquet(f"{out_dir}/pairs").select("customer_id", "transaction_id", "event_id", "kind", "gap_ms")
+    rows = spark.read.schema(ROWS).parquet(f"{out_dir}/rows").dropDuplicates(["kind", "id"])
+    return jn.with_unmatched(pairs.dropDuplicates(["transaction_id", "event_id"]), _transactions(rows), _events(rows))
 
 
 def stream_event_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both tables through the interval join and return the finished result."""
     run = new_run_dir(spark, "correlation")
-    run_correlation(spark, data_dir, f"{run}/out", f"{run}/checkpoint")
-    return finish(spark, data_dir, f"{run}/out")
+    run_correlation(spark, data_dir, run, f"{run}/checkpoint")
+    return finish(spark, run)

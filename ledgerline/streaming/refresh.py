@@ -38,8 +38,8 @@ def refresh_batch(batch: DataFrame, batch_id: int, data_dir: str, out_dir: str,
         write_batch(rows, f"{out_dir}/changes", batch_id)
         ids = rows.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
         stored = spark.read.parquet(f"{out_dir}/changes").select(*CHANGE_COLUMNS[:-1])
-        hist = inputs.history(spark, data_dir, CHANGE_COLUMNS[:-1]).select(*CHANGE_COLUMNS[:-1])
-        mine = hist.unionByName(stored).join(ids, "customer_id", "left_semi")
+        hist = inputs.history(spark, data_dir, CHANGE_COLUMNS[:-1], customers=ids).select(*CHANGE_COLUMNS[:-1])
+        mine = hist.unionByName(stored.join(ids, "customer_id", "left_semi"))
         figs = bl.baseline_figures(rollups.daily_state(mine, settings), as_of, settings).join(ids, "customer_id", "inner")
         out = figs.select(
             "customer_id",
