@@ -180,14 +180,14 @@ def read_back(messages: DataFrame, n: int | None = 10) -> DataFrame:
     )
 
 
-def write_messages(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write messages to a folder sink as JSON lines of ``{key, value}``."""
-    messages.write.mode(mode).json(path)
+def write_messages(messages: DataFrame, path: str) -> None:
+    """Write messages to a new folder as JSON lines of ``{key, value}``."""
+    messages.write.json(path)
 
 
-def write_baseline_table(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the nested baseline records as Parquet, one row per customer."""
-    records.select("customer_id", "record").write.mode(mode).parquet(path)
+def write_baseline_table(records: DataFrame, path: str) -> None:
+    """Write the nested baseline records as a new Parquet table, one row per customer."""
+    records.select("customer_id", "record").write.parquet(path)
 
 
 def epoch_ms_of(day_col: str) -> F.Column:

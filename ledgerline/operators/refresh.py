@@ -21,19 +21,6 @@ from ledgerline.operators import baselines as bl
 from ledgerline.operators import rollups
 from ledgerline.sources import changes as ch
 
-REFRESH_COLUMNS = [
-    "customer_id",
-    "computed_at",
-    "is_cold_start",
-    "w30_sum",
-    "w30_count",
-    "w90_min",
-    "w365_count",
-    "w90_monthly_slope",
-    "w180_monthly_slope",
-    "monthly_income",
-]
-
 
 def transaction_changes(changes: DataFrame) -> DataFrame:
     """Changes that carry a transaction: creates, updates and snapshot reads."""

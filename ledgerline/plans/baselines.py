@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.config import DEFAULTS
+from ledgerline.config import DEFAULTS, Settings
 from ledgerline.functions.hashing import hmac_sha256
 from ledgerline.operators import baselines as bl
 from ledgerline.operators import counterparts as cp
@@ -316,23 +316,41 @@ def baseline_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     return publish.baseline_summary(figs, _profiles(spark, data_dir, as_of), as_of)
 
 
+#: The daily states that a baseline is built from, in the order of ``daily_states``.
+STATES = ("daily", "categories", "channels", "sketches", "counterparts")
+
+
+def daily_states(tx: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
+    """The daily states that a baseline is built from. States of several sets of rows add up when put together."""
+    return {
+        "daily": rollups.daily_state(tx, settings),
+        "categories": rollups.daily_categories(tx),
+        "channels": rollups.daily_channels(tx),
+        "sketches": rollups.daily_counterpart_sketch(tx),
+        "counterparts": rollups.counterpart_daily(rollups.tokenized_counterparts(tx, settings), key="counterpart_token"),
+    }
+
+
+def records_of(states: dict[str, DataFrame], as_of, settings: Settings = DEFAULTS) -> DataFrame:
+    """The full baseline record of every customer in the daily states."""
+    from ledgerline.operators import publish
+
+    figs = bl.baseline_figures(states["daily"], as_of, settings)
+    mix = bl.category_mix(states["categories"], states["channels"], as_of)
+    distinct = bl.distinct_counterparts(states["sketches"], as_of, 30)
+    profiles = cp.counterpart_profiles(cp.counterpart_stats(states["counterparts"], as_of, settings, key="counterpart_token"), settings)
+    return publish.baseline_records(figs, mix, distinct, profiles, as_of)
+
+
 def baseline_records(spark: SparkSession, data_dir: str, as_of=AS_OF, customers: DataFrame | None = None) -> DataFrame:
     """The full nested 36-field baseline record per customer.
 
     ``customers`` (a frame with ``customer_id``) restricts the work to those
     customers with a semi-join before any shuffle of the transactions.
     """
-    from ledgerline.operators import publish
-
     s = _settings(as_of)
     tx = inputs.history(spark, data_dir, customers=None if customers is None else customers.select("customer_id"))
-    daily = rollups.daily_state(tx, s)
-    figs = bl.baseline_figures(daily, as_of, s)
-    mix = bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), as_of)
-    distinct = bl.distinct_counterparts(rollups.daily_counterpart_sketch(tx), as_of, 30)
-    cpd = rollups.counterpart_daily(rollups.tokenized_counterparts(tx, s), key="counterpart_token")
-    profiles = cp.counterpart_profiles(cp.counterpart_stats(cpd, as_of, s, key="counterpart_token"), s)
-    return publish.baseline_records(figs, mix, distinct, profiles, as_of)
+    return records_of(daily_states(tx, s), as_of, s)
 
 
 def baseline_messages(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

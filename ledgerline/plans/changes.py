@@ -84,6 +84,11 @@ def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts")
 
 
+def write_transaction_rejects(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the unreadable transaction messages to a new table. It holds raw text, so keep it where few can read it."""
+    transaction_rejects(spark, data_dir).write.parquet(path)
+
+
 def route_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message, tombstone, unreadable and distinct-change counts per domain and table."""
     p = inputs.parsed_changes(spark, data_dir).withColumn("source_table", F.substring_index(F.col("topic"), ".", -1))
@@ -107,11 +112,9 @@ FROM raw GROUP BY 1, 2
 
 
 def write_by_domain(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write every message into its domain's folder (``domain=<name>``)."""
+    """Write every message into its domain's folder (``domain=<name>``) below a new folder."""
     p = inputs.parsed_changes(spark, data_dir)
-    p.select("domain", "topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts").write.mode(
-        "overwrite"
-    ).partitionBy("domain").parquet(out_dir)
+    p.select("domain", "topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts").write.partitionBy("domain").parquet(out_dir)
 
 
 SNAPSHOT_TABLES = {
@@ -248,7 +251,7 @@ CUSTOMER_ERASURE_SQL = (
 
 
 def erase_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Rewrite each customer table into ``out_dir`` without the erased customers.
+    """Write each customer table into the new folder ``out_dir``, without the erased customers.
 
     Child tables are written first, then ``bank_customers``. The input folder
     is never modified. Returns the removal counts.
@@ -256,7 +259,7 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     gone = erased_customers(spark, data_dir)
     for name in ERASURE_ORDER:
         kept = tb.read(spark, data_dir, name).join(gone, "customer_id", "left_anti")
-        kept.write.mode("overwrite").parquet(tb.path_of(out_dir, name))
+        kept.write.parquet(tb.path_of(out_dir, name))
     return customer_erasure(spark, data_dir)
 
 

@@ -312,8 +312,8 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Write every violating row key with its rule to a quarantine table."""
-    quality.violations(_all_tables(spark, data_dir)).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    """Write every violating row key with its rule to a new quarantine table."""
+    quality.violations(_all_tables(spark, data_dir)).write.partitionBy("table_name").parquet(path)
 
 
 def customer_statement_positions(spark: SparkSession, data_dir: str) -> DataFrame:

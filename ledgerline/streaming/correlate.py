@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import joins as jn
-from ledgerline.streaming.runner import new_run_dir, run_available, stream_table, write_batch
+from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 TX_SCHEMA = T.StructType(
     [
@@ -32,7 +32,7 @@ APP_SCHEMA = T.StructType(
     ]
 )
 ROWS = "kind string, id string, customer_id string, at timestamp, batch_id long"
-PAIRS = "customer_id string, transaction_id string, event_id string, kind string, gap_ms long"
+PAIRS = "customer_id string, transaction_id string, event_id string, kind string, gap_ms long, batch_id long"
 
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ def _events(rows: DataFrame) -> DataFrame:
 
 
 def correlate_batch(batch: DataFrame, batch_id: int, out_dir: str, before_s: int = 5, after_s: int = 5) -> None:
-    """Store a micro-batch and the pairs it completes, replacing an earlier attempt."""
+    """Store a micro-batch and the pairs it completes."""
     spark = batch.sparkSession
     write_batch(batch.sortWithinPartitions("at"), f"{out_dir}/rows", batch_id)
-    stored = spark.read.schema(ROWS).parquet(f"{out_dir}/rows")
+    stored = read_batches(spark, f"{out_dir}/rows", ROWS)
     new = stored.where(F.col("batch_id") == batch_id)
     first, last = new.agg(*[F.coalesce(f(F.unix_micros("at")), F.lit(0)) for f in (F.min, F.max)]).first()
     margin = max(before_s, after_s) * 1_000_000
@@ -75,8 +75,8 @@ def run_correlation(spark: SparkSession, data_dir: str, out_dir: str, checkpoint
 
 def finish(spark: SparkSession, out_dir: str) -> DataFrame:
     """All pairs, and the rows that found no partner; repeated copies of a row count once."""
-    pairs = spark.read.schema(PAIRS).parquet(f"{out_dir}/pairs").select("customer_id", "transaction_id", "event_id", "kind", "gap_ms")
-    rows = spark.read.schema(ROWS).parquet(f"{out_dir}/rows").dropDuplicates(["kind", "id"])
+    pairs = read_batches(spark, f"{out_dir}/pairs", PAIRS).select("customer_id", "transaction_id", "event_id", "kind", "gap_ms")
+    rows = read_batches(spark, f"{out_dir}/rows", ROWS).dropDuplicates(["kind", "id"])
     return jn.with_unmatched(pairs.dropDuplicates(["transaction_id", "event_id"]), _transactions(rows), _events(rows))
 
 

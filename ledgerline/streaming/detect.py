@@ -1,13 +1,11 @@
 """Detection per micro-batch of live transactions.
 
 Live transactions arrive on the change stream. Each micro-batch stores its
-transactions (replacing an earlier attempt of the same batch) and runs the
-transaction rules with the batch as triggers: baselines come from the
+transactions and runs the transaction rules with the batch as triggers: baselines come from the
 exported history, rolling features from the exported history plus every live
 transaction stored so far, dimension state from the change log at each
-trigger's time. Codes and enriched messages are written under the batch id,
-so a replayed batch rewrites the same rows and a restart resumes from the
-stream's checkpoint.
+trigger's time. Codes are written under the batch id, so a replayed batch
+counts once and a restart resumes from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from ledgerline.operators import detection as dt_
 from ledgerline.plans import detection as D
 from ledgerline.plans import inputs
 from ledgerline.sources import changes as ch
-from ledgerline.streaming.runner import new_run_dir, run_available, stream_table, write_batch
+from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 
 class BatchInputs(D.Inputs):
@@ -50,7 +48,7 @@ def detect_batch(batch: DataFrame, batch_id: int, data_dir: str, out_dir: str) -
     live = ch.live_transactions(batch).persist()
     try:
         write_batch(live, f"{out_dir}/live", batch_id)
-        stored = spark.read.parquet(f"{out_dir}/live").drop("batch_id")
+        stored = read_batches(spark, f"{out_dir}/live").drop("batch_id")
         ix = BatchInputs(spark, data_dir, live, stored)
         codes = dt_.union_codes([rule(ix) for rule in D.TX_RULES])
         write_batch(codes, f"{out_dir}/codes", batch_id)
@@ -65,7 +63,7 @@ def run_detection(spark: SparkSession, data_dir: str, out_dir: str, checkpoint:
 
 def read_codes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Codes of all processed batches, one row per (transaction, code)."""
-    return spark.read.parquet(f"{out_dir}/codes").drop("batch_id").dropDuplicates(["transaction_id", "code"])
+    return read_batches(spark, f"{out_dir}/codes").drop("batch_id").dropDuplicates(["transaction_id", "code"])
 
 
 def stream_transaction_codes(spark: SparkSession, data_dir: str) -> DataFrame:

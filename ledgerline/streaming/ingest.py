@@ -5,7 +5,7 @@ splits unreadable messages (invalid JSON or unknown operation) into a
 quarantine table with their topic, partition and offset; tombstones give no
 row; readable changes are typed per source table, masked (identifiers
 tokenised, names, birth data, free text and labels dropped) and written per
-table, split by domain. Batch folders are replaced on replay and readers
+table, split by domain. A replayed batch counts once, and readers
 collapse repeated deliveries of one change, so a restart from the
 checkpoint neither loses nor doubles a change.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import DEFAULTS
 from ledgerline.operators import privacy
 from ledgerline.sources import changes as ch
-from ledgerline.streaming.runner import new_run_dir, run_available, stream_table, write_batch
+from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 INDEX_COLUMNS = ["source_table", "entity_id", "lsn", "op", "change_ts", "domain"]
 
@@ -56,7 +56,7 @@ def run_change_ingest(spark: SparkSession, data_dir: str, out_dir: str, checkpoi
 
 def read_change_index(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per distinct change across all ingested batches."""
-    idx = spark.read.parquet(f"{out_dir}/index")
+    idx = read_batches(spark, f"{out_dir}/index")
     keep = ["op", "change_ts", "domain"]
     return (
         idx.groupBy("source_table", "entity_id", "lsn")
@@ -67,12 +67,12 @@ def read_change_index(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_table_changes(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """Masked typed changes of one source table, one row per (entity, lsn)."""
-    rows = spark.read.parquet(f"{out_dir}/tables/{table}")
+    rows = read_batches(spark, f"{out_dir}/tables/{table}")
     return rows.dropDuplicates(["entity_id", "lsn"]).drop("batch_id")
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).drop("batch_id")
+    return read_batches(spark, f"{out_dir}/quarantine").dropDuplicates(["topic", "kafka_partition", "kafka_offset"]).drop("batch_id")
 
 
 def change_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

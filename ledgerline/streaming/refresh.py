@@ -1,13 +1,13 @@
 """Baseline refresh per micro-batch of the change stream.
 
-Each micro-batch carries the transaction changes that arrived since the last
-completed refresh; the stream's checkpoint is the memory of that point, so a
-restart or a skipped trigger never loses a changed customer. For every batch
-the job stores the batch's changes (replacing an earlier attempt of the same
-batch), recomputes the baselines of the customers that changed, using the
-exported transactions plus every change stored so far (semi-joined to the
-changed customers before any aggregation), and publishes one JSON message per
-changed customer together with a record of the refresh.
+Daily states of the exported transactions are stored once. Each micro-batch
+carries the transaction changes that arrived since the last completed refresh;
+the stream's checkpoint is the memory of that point, so a restart or a skipped
+trigger never loses a changed customer. For every batch the job stores the
+daily states of its changes, builds the full baseline records of the customers
+that changed from all states stored so far, and publishes one JSON message per
+changed customer together with a record of the refresh. The messages have the
+format of :func:`ledgerline.plans.baselines.baseline_messages`.
 """
 
 from __future__ import annotations
@@ -17,61 +17,52 @@ from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS, Settings
 from ledgerline.functions.dates import utc_day
-from ledgerline.operators import baselines as bl
-from ledgerline.operators import rollups
-from ledgerline.operators.refresh import REFRESH_COLUMNS
-from ledgerline.plans import inputs
+from ledgerline.operators import publish
+from ledgerline.plans import baselines, inputs
 from ledgerline.sources import changes as ch
 from ledgerline.streaming.rollups import transaction_change_stream
-from ledgerline.streaming.runner import run_available, write_batch
+from ledgerline.streaming.runner import has_batch, read_batches, run_available, write_batch
 
-CHANGE_COLUMNS = ["customer_id", "amount", "channel", "transaction_date", "ingested_at"]
+SNAPSHOT = "snapshot"
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, data_dir: str, out_dir: str, settings: Settings = DEFAULTS) -> None:
+def store_states(tx: DataFrame, out_dir: str, batch_id: int | str, settings: Settings = DEFAULTS) -> None:
+    for name, state in baselines.daily_states(tx, settings).items():
+        write_batch(state, f"{out_dir}/states/{name}", batch_id)
+
+
+def store_snapshot(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings = DEFAULTS) -> None:
+    """Store the states of the exported transactions, unless an earlier run has."""
+    # The states are written in order, so the last one tells whether all are there.
+    *_, last = baselines.STATES
+    if not has_batch(spark, f"{out_dir}/states/{last}", SNAPSHOT):
+        store_states(inputs.history(spark, data_dir), out_dir, SNAPSHOT, settings)
+
+
+def refresh_batch(batch: DataFrame, batch_id: int, out_dir: str, settings: Settings = DEFAULTS) -> None:
     spark = batch.sparkSession
-    rows = ch.table_changes(batch, "transactions").select(*CHANGE_COLUMNS).persist()
+    rows = ch.table_changes(batch, "transactions").persist()
     try:
         latest, as_of = rows.agg(F.max("ingested_at"), F.max(utc_day("ingested_at"))).first()
         if as_of is None:
             return
-        write_batch(rows, f"{out_dir}/changes", batch_id)
-        ids = rows.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-        stored = spark.read.parquet(f"{out_dir}/changes").select(*CHANGE_COLUMNS[:-1])
-        hist = inputs.history(spark, data_dir, CHANGE_COLUMNS[:-1], customers=ids).select(*CHANGE_COLUMNS[:-1])
-        mine = hist.unionByName(stored.join(ids, "customer_id", "left_semi"))
-        figs = bl.baseline_figures(rollups.daily_state(mine, settings), as_of, settings).join(ids, "customer_id", "inner")
-        out = figs.select(
-            "customer_id",
-            F.lit(as_of).alias("computed_at"),
-            "is_cold_start",
-            "w30_sum",
-            "w30_count",
-            "w90_min",
-            "w365_count",
-            F.col("m90_slope").alias("w90_monthly_slope"),
-            F.col("m180_slope").alias("w180_monthly_slope"),
-            F.col("income_30d").alias("monthly_income"),
-        )
-        msgs = out.select(
-            F.col("customer_id").alias("key"),
-            F.to_json(F.struct(*[F.col(c) for c in REFRESH_COLUMNS]), {"ignoreNullFields": "false"}).alias("value"),
-        )
-        write_batch(msgs, f"{out_dir}/messages", batch_id)
-        done = spark.createDataFrame([(batch_id, latest)], "batch_id long, refreshed_through timestamp")
-        done.write.mode("overwrite").parquet(f"{out_dir}/refreshes/batch_id={batch_id}")
+        store_states(rows, out_dir, batch_id, settings)
+        ids = rows.select("customer_id").where("customer_id is not null").distinct()
+        states = {name: read_batches(spark, f"{out_dir}/states/{name}").join(ids, "customer_id", "left_semi") for name in baselines.STATES}
+        records = baselines.records_of(states, as_of, settings.with_(as_of=as_of))
+        write_batch(publish.to_messages(records), f"{out_dir}/messages", batch_id)
+        write_batch(spark.createDataFrame([(latest,)], "refreshed_through timestamp"), f"{out_dir}/refreshes", batch_id)
     finally:
         rows.unpersist()
 
 
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, settings: Settings = DEFAULTS) -> None:
     """Refresh and publish baselines for everything that arrived since the last run."""
+    store_snapshot(spark, data_dir, out_dir, settings)
     stream = transaction_change_stream(spark, data_dir)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, data_dir, out_dir, settings))
-    run_available(writer, checkpoint)
+    run_available(stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, out_dir, settings)), checkpoint)
 
 
 def read_latest_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest published message per customer across all refreshes."""
-    m = spark.read.parquet(f"{out_dir}/messages")
-    return m.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    return read_batches(spark, f"{out_dir}/messages").groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))

@@ -4,8 +4,8 @@ The exported transactions are rolled up once as a snapshot state. The change
 stream then contributes every non-delete transaction change exactly once
 (a stateful de-duplication on topic, key and lsn, without a watermark, so a
 change of any age is kept and updates its own day). Each micro-batch writes
-partial daily states under its batch id, replacing an earlier attempt of the
-same batch; readers merge snapshot and batches by key, so the result does
+partial daily states under its batch id, of which one attempt counts;
+readers merge snapshot and batches by key, so the result does
 not depend on how the input was split into batches or in which order it came.
 """
 
@@ -19,7 +19,7 @@ from ledgerline.operators import rollups
 from ledgerline.plans import inputs
 from ledgerline.plans.changes import CHANGES_CTE, raw_log_rows
 from ledgerline.sources import changes as ch
-from ledgerline.streaming.runner import new_run_dir, run_available, stream_table, write_batch
+from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 
 def transaction_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,9 @@ def rollup_batch(batch: DataFrame, batch_id: int, out_dir: str, secret: str) ->
 def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str, secret: str) -> None:
     """Daily states of the exported transactions, written once as the starting state."""
     tx = inputs.history(spark, data_dir)
-    rollups.daily_state(tx).write.mode("overwrite").parquet(f"{out_dir}/daily/batch_id=snapshot")
+    write_batch(rollups.daily_state(tx), f"{out_dir}/daily", "snapshot")
     cp = rollups.counterpart_daily(rollups.tokenized_counterparts(tx, DEFAULTS.with_(secret=secret)), key="counterpart_token")
-    cp.write.mode("overwrite").parquet(f"{out_dir}/counterpart_daily/batch_id=snapshot")
+    write_batch(cp, f"{out_dir}/counterpart_daily", "snapshot")
 
 
 def run_rollups(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, secret: str = DEFAULTS.secret) -> None:
@@ -57,12 +57,12 @@ def run_rollups(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: st
 
 
 def read_daily_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(f"{out_dir}/daily").drop("batch_id")
+    parts = read_batches(spark, f"{out_dir}/daily").drop("batch_id")
     return rollups.finalize_daily_state(rollups.merge_daily_state(parts))
 
 
 def read_counterpart_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = spark.read.parquet(f"{out_dir}/counterpart_daily").drop("batch_id")
+    parts = read_batches(spark, f"{out_dir}/counterpart_daily").drop("batch_id")
     return rollups.finalize_counterpart_daily(rollups.merge_counterpart_daily(parts))
 
 

@@ -34,32 +34,60 @@ def test_ingest_masks_and_quarantines(spark, sf001):
     assert idx.count() == idx.select("source_table", "entity_id", "lsn").distinct().count()
 
 
-def test_micro_batch_refresh_equals_batch_refresh(spark, sf001):
+def test_refresh_publishes_the_full_baselines_of_changed_customers(spark, sf001):
     import datetime as dt
     import json
 
     from pyspark.sql import functions as F
 
+    from ledgerline.operators import publish
+    from ledgerline.operators import refresh as changed
+    from ledgerline.plans import baselines as B
     from ledgerline.plans import changes as C
+    from ledgerline.plans import inputs
     from ledgerline.streaming import refresh
 
     run = work_dir(spark, "test-refresh")
     refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
-    latest = spark.read.parquet(f"{run}/out/refreshes").agg(F.max("refreshed_through")).collect()[0][0]
-    got = {r["key"]: json.loads(r["value"]) for r in refresh.read_latest_messages(spark, f"{run}/out").collect()}
-    at = latest.replace(tzinfo=dt.timezone.utc) if latest.tzinfo is None else latest
-    want = {r["customer_id"]: r for r in C.incremental_baseline_refresh(spark, sf001, refresh_at=at, previous_at=dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)).collect()}
-    assert set(got) == set(want) and got
-    for k, w in want.items():
-        g = got[k]
-        assert g["w30_count"] == w["w30_count"] and g["w365_count"] == w["w365_count"]
-        assert float(g["w30_sum"]) == float(w["w30_sum"]) and g["w90_monthly_slope"] == w["w90_monthly_slope"]
+    messages = refresh.read_latest_messages(spark, f"{run}/out")
+    got = {r["key"]: r["value"] for r in messages.collect()}
+    latest = spark.read.parquet(f"{run}/out/refreshes").select(F.unix_micros(F.max("refreshed_through"))).first()[0]
+    at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
+
+    # The same record that a full run over exported and changed rows publishes.
+    arrived = changed.transaction_changes(inputs.distinct_changes(spark, sf001)).select(*inputs.TX_COLUMNS)
+    rows = inputs.history(spark, sf001).select(*inputs.TX_COLUMNS).unionByName(arrived)
+    full = publish.to_messages(B.records_of(B.daily_states(rows), at.date()))
+    want = {r["key"]: r["value"] for r in full.join(arrived.select(F.col("customer_id").alias("key")), "key", "left_semi").collect()}
+    assert got == want and got
+
+    # The flat refresh agrees on its figures.
+    start = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    flat = C.incremental_baseline_refresh(spark, sf001, refresh_at=at, previous_at=start).collect()
+    assert {r["customer_id"] for r in flat} == set(got)
+    for r in flat:
+        g = json.loads(got[r["customer_id"]])
+        assert (g["w30Count"], g["w365Count"], g["w90MonthlySlope"]) == (r["w30_count"], r["w365_count"], r["w90_monthly_slope"])
+
     # A restart with nothing new publishes nothing more.
     before = spark.read.parquet(f"{run}/out/messages").count()
     refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
     assert spark.read.parquet(f"{run}/out/messages").count() == before
 
 
+def test_a_replayed_batch_counts_once(spark):
+    from ledgerline.streaming.runner import has_batch, read_batches, write_batch
+
+    path = f"{work_dir(spark, 'test-batches')}/rows"
+    assert not has_batch(spark, path, 0)
+    for batch_id in (0, 1, 1):
+        write_batch(spark.range(3), path, batch_id)
+    # An attempt that broke off has files but no line in the log.
+    spark.range(5).write.parquet(f"{path}/batch_id=2/attempt=a0")
+    assert has_batch(spark, path, 1) and not has_batch(spark, path, 2)
+    assert sorted(tuple(r) for r in read_batches(spark, path).collect()) == [(k, b) for k in range(3) for b in (0, 1)]
+
+
 def test_stream_detection_equals_batch_rules(spark, sf001):
     from ledgerline.operators import detection as dt_
     from ledgerline.plans import detection as D

@@ -55,3 +55,14 @@ def test_quarantine_and_baseline_sinks(spark, sf0001):
     publish.write_messages(publish.to_messages(records), f"{t}/messages")
     assert spark.read.parquet(f"{t}/table").count() == records.count()
     assert spark.read.json(f"{t}/messages").select("key").distinct().count() == records.count()
+
+
+def test_rejects_keep_position_and_raw_text(spark, sf001):
+    out = work_dir(spark, "test-rejects")
+    C.write_transaction_rejects(spark, sf001, out)
+    log = tb.read(spark, sf001, tb.CHANGE_LOG).where(F.col("topic").endswith(".transactions") & F.col("msg_value").isNotNull())
+    ops = [F.get_json_object("msg_value", "$.op") == op for op in "curd"]
+    unreadable = log.where(~F.coalesce(ops[0] | ops[1] | ops[2] | ops[3], F.lit(False)))
+    place = ["kafka_partition", "kafka_offset", "msg_value"]
+    written = {tuple(r) for r in spark.read.parquet(out).select(*place).collect()}
+    assert written == {tuple(r) for r in unreadable.select(*place).collect()} and written
