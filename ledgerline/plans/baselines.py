@@ -224,7 +224,8 @@ FROM a WHERE age BETWEEN 0 AND 30 GROUP BY 1"""
 
 
 def _stats(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return cp.counterpart_stats(inputs.counterpart_daily(spark, data_dir), as_of, _settings(as_of))
+    s = _settings(as_of)
+    return cp.counterpart_stats(inputs.counterpart_daily(spark, data_dir, inputs.last_months(as_of, s.counterpart_months)), as_of, s)
 
 
 def counterpart_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

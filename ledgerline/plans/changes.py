@@ -371,7 +371,7 @@ GROUP BY 1, 2, 3"""
 
 def _profiles(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     s = DEFAULTS.with_(as_of=as_of)
-    return cp.counterpart_profiles(cp.counterpart_stats(inputs.counterpart_daily(spark, data_dir), as_of, s), s)
+    return cp.counterpart_profiles(cp.counterpart_stats(inputs.counterpart_daily(spark, data_dir, inputs.last_months(as_of, s.counterpart_months)), as_of, s), s)
 
 
 def attach_counterpart_profile(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 5, 31)) -> DataFrame:

@@ -33,6 +33,11 @@ def last_days(as_of: dt.date | str, days: int) -> Days:
     return last - dt.timedelta(days=days), last
 
 
+def last_months(as_of: dt.date | str, months: int) -> Days:
+    """Days that hold the ``months`` calendar months before ``as_of``, and up to three days a month more."""
+    return last_days(as_of, 31 * months)
+
+
 def history(
     spark: SparkSession, data_dir: str, columns: list[str] | None = None, days: Days | None = None, customers: DataFrame | None = None
 ) -> DataFrame:
@@ -45,9 +50,9 @@ def daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, day
     return rollups.daily_state(history(spark, data_dir, ["customer_id", "amount", "channel", "transaction_date"], days), settings)
 
 
-def counterpart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterpart_daily(spark: SparkSession, data_dir: str, days: Days | None = None) -> DataFrame:
     """Daily state per customer and clear-text counterpart."""
-    tx = rollups.with_counterpart(history(spark, data_dir))
+    tx = rollups.with_counterpart(history(spark, data_dir, days=days))
     return rollups.counterpart_daily(tx, key="counterpart")
 
 

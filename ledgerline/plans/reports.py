@@ -70,7 +70,8 @@ def daily_report(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
 
 def baseline_preview(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int = 20) -> DataFrame:
     """A reduced baseline of the first ``n`` customers; both trends as newest minus oldest."""
-    figs = bl.retained_customers(bl.baseline_figures(inputs.daily(spark, data_dir), as_of, DEFAULTS.with_(as_of=as_of)))
+    daily = inputs.daily(spark, data_dir, days=inputs.last_months(as_of, DEFAULTS.retention_months))
+    figs = bl.retained_customers(bl.baseline_figures(daily, as_of, DEFAULTS.with_(as_of=as_of)))
     return figs.orderBy("customer_id").limit(n).select(
         "customer_id",
         "w30_sum",
@@ -272,7 +273,7 @@ UNION ALL SELECT customer_id, 'session_drop', drop_ratio, COALESCE(drop_ratio >
 
 def retention_cut(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 8, 31), months: int = 15) -> DataFrame:
     """Daily state still retained at ``as_of``: days from ``as_of`` minus ``months`` to ``as_of``."""
-    d = inputs.daily(spark, data_dir)
+    d = inputs.daily(spark, data_dir, days=inputs.last_months(as_of, months))
     kept = d.filter((F.col("day") >= months_before(as_of, months)) & (F.col("day") <= date_lit(as_of)))
     return kept.select("customer_id", "day", "n", "sum_amount")
 

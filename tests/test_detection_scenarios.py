@@ -19,6 +19,21 @@ def _grocery(bank, cid, ages=(25, 15, 8, 6, 3)):
         bank.tx(cid, a, "-40.00")
 
 
+def _saving_steadily(b, c):
+    for age in (165, 135, 105, 75, 45, 15):
+        b.tx(c, age, "3000", "salary_income", "wire", "Datore Tre")
+    for age in (163, 133, 103, 73, 43, 13):
+        b.tx(c, age, "-850", "utilities", "sepa_dd", "Energia")
+    for age, amt in ((160, "-680"), (130, "-600"), (100, "-650"), (70, "-500"), (38, "-350"), (5, "-50"), (0, "-0.10")):
+        b.tx(c, age, amt)
+    for age, amt in ((157, "-420"), (96, "-400")):
+        b.tx(c, age, amt, "restaurant_cafe")
+    for age in (153, 122, 92):
+        b.tx(c, age, "-800", "transport")
+    b.tx(c, 65, "-450", "transport")
+    b.tx(c, 126, "-430", "ecommerce", "online")
+
+
 @pytest.fixture(scope="module")
 def world(tmp_path_factory, sf0001):
     b = Bank(sf0001)
@@ -114,22 +129,17 @@ def world(tmp_path_factory, sf0001):
     w["p03"] = b.app(c, TRIGGER_AT, "conti/saldo", "essential", 175)
     # Saving steadily for a house while browsing mortgage screens.
     c = b.customer()
-    for age in (165, 135, 105, 75, 45, 15):
-        b.tx(c, age, "3000", "salary_income", "wire", "Datore Tre")
-    for age in (163, 133, 103, 73, 43, 13):
-        b.tx(c, age, "-850", "utilities", "sepa_dd", "Energia")
-    for age, amt in ((160, "-680"), (130, "-600"), (100, "-650"), (70, "-500"), (38, "-350"), (5, "-50"), (0, "-0.10")):
-        b.tx(c, age, amt)
-    for age, amt in ((157, "-420"), (96, "-400")):
-        b.tx(c, age, amt, "restaurant_cafe")
-    for age in (153, 122, 92):
-        b.tx(c, age, "-800", "transport")
-    b.tx(c, 65, "-450", "transport")
-    b.tx(c, 126, "-430", "ecommerce", "online")
+    _saving_steadily(b, c)
     b.app(c, at_age(5), "mutui/simulazione", "commercial")
     b.app(c, at_age(2), "mutui/simulazione", "commercial")
     w["p01"] = b.app(c, TRIGGER_AT, "conti/saldo", "essential")
     w["p01_customer"] = c
+    # The same savings while browsing investment screens, without and with investments.
+    for name, invested in (("p04", False), ("p04_invested", True)):
+        c = b.customer(has_investments=invested)
+        _saving_steadily(b, c)
+        b.app(c, at_age(5), "investimenti/fondi", "commercial")
+        w[name] = b.app(c, TRIGGER_AT, "conti/saldo", "essential")
     # A cold customer never fires, however large the expense.
     c = b.customer()
     b.tx(c, 10, "-10")
@@ -210,7 +220,12 @@ def test_pre_churn(spark, world):
 def test_real_estate_intent(spark, world):
     got = codes(D.real_estate_intent(spark, world["dir"]), "event_id")
     assert got.get(world["p01"]) == {"P-01"}
-    assert world["p01"] not in codes(D.investment_opportunity(spark, world["dir"]), "event_id")
+
+
+def test_investment_opportunity(spark, world):
+    got = codes(D.investment_opportunity(spark, world["dir"]), "event_id")
+    assert got.get(world["p04"]) == {"P-04"}
+    assert not {world["p01"], world["p04_invested"]} & set(got)
 
 
 def test_p01_baseline_figures(spark, world):

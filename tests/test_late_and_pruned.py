@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import baselines as B
 from ledgerline.plans import features as FT
+from ledgerline.plans import reports as R
 from ledgerline.streaming import correlate as SC
 
 
@@ -25,6 +26,6 @@ def test_pairs_survive_any_order_of_files(spark, sf0001, tmp_path):
 
 
 def test_date_bounds_reach_the_scan(spark, sf0001):
-    for job in (B.distinct_counterparts_30d, B.category_mix):
+    for job in (B.distinct_counterparts_30d, B.category_mix, B.counterpart_stats, R.baseline_preview, R.retention_cut):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(transaction_date" in plan
