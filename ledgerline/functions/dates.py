@@ -24,11 +24,6 @@ def utc_day(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_index(ts) -> Column:
-    """Days since 1970-01-01 (UTC) of a timestamp, as an integer."""
-    return F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
-
-
 def utc_month_start(ts) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(utc_day(ts), "month")
@@ -67,7 +62,3 @@ def months_before(as_of: dt.date | str, months: int) -> Column:
 def date_epoch_millis(day) -> Column:
     """Milliseconds since the epoch of a date at UTC midnight."""
     return F.unix_date(col_(day)).cast("long") * F.lit(MILLIS_PER_DAY)
-
-
-def epoch_millis_ts(ms) -> Column:
-    return F.timestamp_millis(col_(ms))

@@ -61,11 +61,6 @@ def mean_double(n, s) -> Column:
     return F.when(n_ > 0, (s_ / n_).cast("double"))
 
 
-def round2(x) -> Column:
-    """Half-even rounding to two places."""
-    return F.bround(c(x), 2)
-
-
 def ls_slope_sql(values: list[str]) -> str:
     """SQL text of the least-squares slope of values against x = 0..n-1, half-even to 2 places.
 
@@ -82,10 +77,6 @@ def ls_slope_sql(values: list[str]) -> str:
     return f"CAST(bround(CAST(({num}) * 2 AS DECIMAL(38,2)) / {denom}, 2) AS DOUBLE)"
 
 
-def ls_slope(values: list[str]) -> Column:
-    return F.expr(ls_slope_sql(values))
-
-
 def whole_quotient(part: Column, whole: Column) -> Column:
     """``floor(part / whole)`` of money amounts for a positive ``whole``, computed in whole cents."""
     a, b = ((c * 100).cast("decimal(38,0)") for c in (part, whole))

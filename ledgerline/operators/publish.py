@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.dates import date_epoch_millis, date_lit
+from ledgerline.functions.dates import date_lit
 from ledgerline.functions.stats import AMOUNT, MONEY
 
 
@@ -188,7 +188,3 @@ def write_messages(messages: DataFrame, path: str) -> None:
 def write_baseline_table(records: DataFrame, path: str) -> None:
     """Write the nested baseline records as a new Parquet table, one row per customer."""
     records.select("customer_id", "record").write.parquet(path)
-
-
-def epoch_ms_of(day_col: str) -> F.Column:
-    return date_epoch_millis(day_col)

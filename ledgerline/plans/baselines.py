@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS, Settings
-from ledgerline.functions.hashing import hmac_sha256
 from ledgerline.operators import baselines as bl
 from ledgerline.operators import counterparts as cp
 from ledgerline.operators import rollups
@@ -366,7 +365,3 @@ def read_back_baselines(spark: SparkSession, data_dir: str, as_of=AS_OF, n: int
     from ledgerline.operators import publish
 
     return publish.read_back(baseline_messages(spark, data_dir, as_of), n)
-
-
-def counterpart_tokens(df: DataFrame, secret: str = DEFAULTS.secret) -> DataFrame:
-    return df.withColumn("counterpart_token", hmac_sha256("counterpart", secret))

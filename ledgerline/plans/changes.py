@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.config import DEFAULTS
 from ledgerline.functions.dates import ts_lit, utc_day, yyyymm
 from ledgerline.functions.hashing import hmac_sha256
-from ledgerline.operators import baselines as bl
+from ledgerline.functions.stats import MONEY
 from ledgerline.operators import counterparts as cp
 from ledgerline.operators import dimensions as dm
 from ledgerline.operators import features as ft
@@ -346,6 +346,69 @@ def history_with_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.unionByName(live).dropDuplicates(["transaction_id"])
 
 
+def reconcile_daily_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily customer state of the transactions as they are now, beside the append-only state.
+
+    The append-only state counts an updated transaction again and never takes
+    a deleted one back. Here the change with the greatest lsn decides what a
+    transaction is; ``drifted`` marks the days where both states differ.
+    """
+    cols = ["customer_id", "amount", "channel", "transaction_date"]
+    exported = inputs.history(spark, data_dir, cols)
+    changes = ch.table_changes(inputs.distinct_changes(spark, data_dir), "transactions")
+    key = F.when(F.col("op") == "d", F.col("entity_id")).otherwise(F.col("transaction_id"))
+    newest = changes.groupBy(key.alias("transaction_id")).agg(F.max_by(F.struct("op", *cols), "lsn").alias("last"))
+    untouched = exported.join(newest, "transaction_id", "left_anti").select(*cols)
+    current = untouched.unionByName(newest.select("last.*").where("op != 'd'").select(*cols))
+    appended = exported.select(*cols).unionByName(changes.where("op != 'd'").select(*cols))
+    both = current.withColumn("now", F.lit(True)).unionByName(appended.withColumn("now", F.lit(False)))
+    figures = ["n", "sum_amount", "min_amount", "max_amount", "income_amount"]
+    days = (
+        rollups.daily_state(both, keys=["now"])
+        .groupBy("customer_id", "day")
+        .agg(F.max(F.when(F.col("now"), F.struct(*figures))).alias("now"), F.max(F.when(~F.col("now"), F.struct("n", "sum_amount"))).alias("was"))
+    )
+    none = {"n": F.lit(0).cast("long"), "sum_amount": F.lit(0).cast(MONEY), "income_amount": F.lit(0).cast(MONEY)}
+    value = {c: F.coalesce(F.col(f"now.{c}"), none[c]) if c in none else F.col(f"now.{c}") for c in figures}
+    return days.select(
+        "customer_id",
+        "day",
+        *[v.alias(c) for c, v in value.items()],
+        F.col("was.n").alias("appended_n"),
+        F.col("was.sum_amount").alias("appended_sum"),
+        ((value["n"] != F.col("was.n")) | ~value["sum_amount"].eqNullSafe(F.col("was.sum_amount"))).alias("drifted"),
+    )
+
+
+def write_corrected_days(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the corrected state of the days that drifted to a new table; all other days stand as they are."""
+    reconcile_daily_state(spark, data_dir).where("drifted").write.parquet(path)
+
+
+RECONCILE_DAILY_STATE_SQL = (
+    "WITH "
+    + CHANGES_CTE
+    + """, t AS (SELECT CASE WHEN op = 'd' THEN entity_id ELSE json_extract_string(v, '$.after.transaction_id') END AS transaction_id, op, lsn,
+              json_extract_string(v, '$.after.customer_id') AS customer_id,
+              CAST(json_extract_string(v, '$.after.amount') AS DECIMAL(15,2)) AS amount,
+              json_extract_string(v, '$.after.channel') AS channel,
+              CAST(json_extract_string(v, '$.after.transaction_date') AS TIMESTAMPTZ) AS transaction_date
+       FROM c WHERE source_table = 'transactions'),
+b AS (SELECT DISTINCT transaction_id, customer_id, amount, channel, transaction_date FROM bank_transactions),
+l AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY lsn DESC) = 1),
+cur AS (SELECT customer_id, amount, channel, transaction_date FROM b WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.transaction_id = b.transaction_id)
+        UNION ALL SELECT customer_id, amount, channel, transaction_date FROM l WHERE op <> 'd'),
+app AS (SELECT customer_id, amount, transaction_date FROM b UNION ALL SELECT customer_id, amount, transaction_date FROM t WHERE op <> 'd'),
+was AS (SELECT customer_id, CAST(timezone('UTC', transaction_date) AS DATE) AS day, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(25,2)) AS s FROM app GROUP BY 1, 2),
+now AS (SELECT customer_id, CAST(timezone('UTC', transaction_date) AS DATE) AS day, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(25,2)) AS s,
+               MIN(amount) AS lo, MAX(amount) AS hi, SUM(amount) FILTER (WHERE amount > 0 AND channel IN ('wire', 'instant')) AS income FROM cur GROUP BY 1, 2)
+SELECT was.customer_id, was.day, COALESCE(now.n, 0) AS n, CAST(COALESCE(now.s, 0) AS DECIMAL(25,2)) AS sum_amount, now.lo AS min_amount, now.hi AS max_amount,
+       CAST(COALESCE(now.income, 0) AS DECIMAL(25,2)) AS income_amount, was.n AS appended_n, was.s AS appended_sum,
+       COALESCE(now.n, 0) <> was.n OR COALESCE(now.s, 0) <> was.s AS drifted
+FROM was LEFT JOIN now ON now.customer_id IS NOT DISTINCT FROM was.customer_id AND now.day IS NOT DISTINCT FROM was.day"""
+)
+
+
 def prior_day_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each live transaction, 30/90-day figures from history up to the previous day."""
     live = inputs.live_transactions(spark, data_dir)

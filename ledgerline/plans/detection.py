@@ -291,7 +291,7 @@ def event_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id", "customer_id", F.col("event_timestamp").alias("event_ts"), F.lit("app_event").alias("event_kind")
     )
     base = ix.baseline()
-    cust = tb.read(spark, data_dir, tb.CUSTOMERS, ["customer_id", "active_pattern"])
+    cust = tb.read(spark, data_dir, tb.CUSTOMERS, ["customer_id", "active_pattern"]).dropDuplicates(["customer_id"])
     events = live.unionByName(apps).join(codes, "event_id", "left").join(base, "customer_id", "left").join(cust, "customer_id", "left")
     empty = F.array().cast("array<string>")
     return events.select(
@@ -310,17 +310,19 @@ def event_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enriched_messages(enriched: DataFrame) -> DataFrame:
-    """``(key, value)`` enriched-event messages keyed by customer id."""
+def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live transaction and app event as a message keyed by customer, with its codes and a profile snapshot."""
+    events = event_detection(spark, data_dir)
     value = F.struct(
+        F.col("customer_id").alias("customerId"),
         F.col("event_id").alias("eventId"),
         F.col("event_kind").alias("eventKind"),
-        F.col("customer_id").alias("customerId"),
         F.col("event_ts").alias("eventTs"),
         F.col("detected_patterns").alias("detectedPatterns"),
         F.col("profile_snapshot").alias("profileSnapshot"),
     )
-    return enriched.select(F.col("customer_id").alias("key"), F.to_json(value, {"ignoreNullFields": "false"}).alias("value"))
+    message = F.to_json(value, {"ignoreNullFields": "false"}).alias("value")
+    return events.select("event_kind", "event_id", F.col("customer_id").alias("key"), "detected_patterns", message)
 
 
 # DuckDB statements of the rules that need no keyed token or dimension state.

@@ -11,7 +11,6 @@ from ledgerline.config import DEFAULTS
 from ledgerline.functions.dates import date_lit, months_before, utc_month_start
 from ledgerline.functions.stats import MONEY, mean_money, pop_std_round2
 from ledgerline.operators import baselines as bl
-from ledgerline.operators import features as ft
 from ledgerline.operators import privacy, quality, rollups
 from ledgerline.plans import inputs
 from ledgerline.plans.features import apps as app_events
@@ -317,10 +316,6 @@ def write_quarantine(spark: SparkSession, data_dir: str, path: str) -> None:
     quality.violations(_all_tables(spark, data_dir)).write.partitionBy("table_name").parquet(path)
 
 
-def customer_statement_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.statement(inputs.history(spark, data_dir))
-
-
 DAILY_REPORT_SQL = (
     _TXD
     + f""", d AS (SELECT customer_id, day, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(25,2)) AS sum_amount,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import uuid
 
 import pytest
 
@@ -240,6 +242,22 @@ def test_p01_baseline_figures(spark, world):
     assert row["w30_count"] == 4 and float(row["w30_sum"]) == pytest.approx(2099.90)
 
 
+def test_messages_carry_codes_and_profile(spark, world):
+    from ledgerline.operators import publish
+
+    messages = D.enriched_messages(spark, world["dir"])
+    folder = f"{world['dir']}/messages-{uuid.uuid4().hex}"
+    publish.write_messages(messages.select("key", "value"), folder)
+    sent = {v["eventId"]: (r["key"], v) for r in spark.read.json(folder).collect() for v in [json.loads(r["value"])]}
+    key, value = sent[world["p01"]]
+    assert key == value["customerId"] == world["p01_customer"]
+    assert value["detectedPatterns"] == ["P-01"]
+    profile = value["profileSnapshot"]
+    assert (profile["activePattern"], profile["isColdStart"], profile["w180MonthlySlope"]) == ("ordinary", 0, pytest.approx(416.84))
+    assert sent[world["cold"]][1]["detectedPatterns"] == []
+    assert f"I-01:{tok('Fornitore Uno')}" in sent[world["i01"]][1]["detectedPatterns"]
+
+
 def test_event_detection_collects_all_codes(spark, world):
     rows = {r["event_id"]: r for r in D.event_detection(spark, world["dir"]).collect()}
     assert f"I-01:{tok('Fornitore Uno')}" in rows[world["i01"]]["detected_patterns"]

@@ -31,6 +31,7 @@ CASES = [
     (C.current_cards, C.CURRENT_CARDS_SQL, ["card_id"]),
     (C.customer_erasure, C.CUSTOMER_ERASURE_SQL, ["table_name"]),
     (C.running_balance, C.RUNNING_BALANCE_SQL, ["transaction_id"]),
+    (C.reconcile_daily_state, C.RECONCILE_DAILY_STATE_SQL, ["customer_id", "day"]),
     (C.prior_day_baseline, C.PRIOR_DAY_BASELINE_SQL, ["transaction_id"]),
     (C.attach_counterpart_profile, C.ATTACH_COUNTERPART_PROFILE_SQL, ["transaction_id"]),
     (R.state_summary, R.STATE_SUMMARY_SQL, ["state_rows"]),
