@@ -8,7 +8,10 @@ The reader takes compressed and plain archives. A record counts when its
 member's checksum, its length, its closing lines and its payload digest are
 right. After a failed check the reader goes to the next gzip mark or version
 line from which a whole record can be read, and reports the bytes between as a
-gap. A file is read as a whole, so a task needs memory for its largest file.
+gap. It does the same inside a member of several records: a gap there has the
+member's ``offset`` and ``length``, and ``inner_offset`` and ``inner_length``
+say which of the inflated bytes are lost. A file is read as a whole, so a task
+needs memory for its largest file.
 
 Null payloads are empty ones. Pages without a URL get none in their record.
 Pages that repeat the smallest id of their payload are all responses. An empty
@@ -34,11 +37,14 @@ from pyspark.sql import functions as F
 LEAST_REVISIT_BYTES = 0
 MEMBER_MARK = b"\x1f\x8b\x08"
 RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+#: A header ends at an empty line. A version line before it starts another record.
+HEAD_END = re.compile(rb"\r\n(?:\r\n|WARC/1\.[01]\r\n)")
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = b"\r\n\r\n"
 ENTRIES = (
     "file string, offset long, length long, status string, record_id string, record_type string, uri string, "
-    "refers_to string, payload_digest string, payload_bytes long, payload binary"
+    "refers_to string, payload_digest string, payload_bytes long, payload binary, inner_offset long, inner_length long"
 )
 _TYPES = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
 _ARROW = pa.schema([(name, _TYPES[kind]) for name, kind in (part.split() for part in ENTRIES.split(", "))])
@@ -123,22 +129,21 @@ def _inflate(data: memoryview, at: int) -> tuple[bytes, int] | None:
     return (b"".join(parts), at - len(inflater.unused_data)) if inflater.eof else None
 
 
-def _parse(data: bytes | memoryview, at: int) -> tuple[dict, int] | None:
+def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record at ``at`` and its end, if its length, closing lines and payload digest are right."""
-    head = bytes(data[at : at + 65536])
-    size = head.find(END)
-    if not head.startswith(b"WARC/1.") or size < 0:
+    close = HEAD_END.search(data, at) if data.startswith(b"WARC/1.", at) else None
+    if close is None or close[0] != END:
         return None
-    fields = dict(re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", head[:size].decode("utf-8", "replace"), re.MULTILINE))
+    fields = dict(re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", data[at : close.start()].decode("utf-8", "replace"), re.MULTILINE))
     fields = {k.lower(): v for k, v in fields.items()}
     length = fields.get("content-length", "")
     if not re.fullmatch("[0-9]{1,18}", length):
         return None
-    start = at + size + 4
+    start = close.end()
     end = start + int(length)
-    if bytes(data[end : end + 4]) != END:
+    if data[end : end + 4] != END:
         return None
-    block = bytes(data[start:end])
+    block = data[start:end]
     http, parted, payload = block.partition(END) if fields.get("content-type", "").startswith("application/http") else (b"", b"", block)
     kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
     if kind != "revisit" and digest and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
@@ -156,6 +161,20 @@ def _parse(data: bytes | memoryview, at: int) -> tuple[dict, int] | None:
     return found, end + 4
 
 
+def _members_records(content: bytes) -> list[dict]:
+    """The records of an inflated member, and the gaps between them; nothing if no record can be read."""
+    found, at, upto = [], 0, 0
+    gap = lambda: [{"status": "gap", "inner_offset": upto, "inner_length": at - upto}] if at > upto else []
+    while at < len(content):
+        if one := _parse(content, at):
+            found += [*gap(), {"status": "record", **one[0]}]
+            at = upto = one[1]
+        else:
+            after = VERSION_LINE.search(content, at + 1)
+            at = after.start() if after else len(content)
+    return found + gap() if upto else []
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All records that can be read, and the gaps between them, in order."""
     view, at, lost = memoryview(data), 0, None
@@ -163,14 +182,10 @@ def salvage(data: bytes) -> Iterator[dict]:
         found, end = [], None
         if data.startswith(MEMBER_MARK, at):
             if member := _inflate(view, at):
-                content, end = member
-                inner = 0
-                while inner < len(content) and (one := _parse(content, inner)):
-                    found.append(one[0])
-                    inner = one[1]
-                end = end if inner == len(content) else None
-        elif one := _parse(view, at):
-            found, end = [one[0]], one[1]
+                found = _members_records(member[0])
+                end = member[1] if found or not member[0] else None
+        elif one := _parse(data, at):
+            found, end = [{"status": "record", **one[0]}], one[1]
         if end is None:
             lost = at if lost is None else lost
             after = RECORD_START.search(data, at + 1)
@@ -179,7 +194,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         if lost is not None:
             yield {"offset": lost, "length": at - lost, "status": "gap"}
             lost = None
-        yield from ({"offset": at, "length": end - at, "status": "record", **r} for r in found)
+        yield from ({"offset": at, "length": end - at, **r} for r in found)
         at = end
     if lost is not None:
         yield {"offset": lost, "length": len(data) - lost, "status": "gap"}

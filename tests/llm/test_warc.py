@@ -50,3 +50,24 @@ def test_salvage_recovers_what_follows_damage():
         assert sum(e["length"] for e in found) == len(data)
     assert list(warc.salvage(b"")) == []
     assert [e["status"] for e in warc.salvage(b"no archive")] == ["gap"]
+
+
+def test_a_header_may_have_any_length(spark, tmp_path):
+    """Invented page with a URL of 200,000 characters."""
+    url = "http://h/" + "u" * 200_000
+    pages = spark.createDataFrame([(1, url, "<p>a</p>"), (2, "http://h/2", "<p>b</p>")], "page_id long, url string, html string")
+    warc.write_archives(warc.with_record_types(pages), str(tmp_path / "long"))
+    got = {r["record_id"]: r["uri"] for r in warc.read_archives(spark, str(tmp_path / "long")).collect()}
+    assert got == {"<urn:page:1>": url, "<urn:page:2>": "http://h/2"}
+
+
+def test_damage_inside_a_member_costs_only_its_record():
+    """One gzip member of six records, of which the test corrupts the second and cuts the last on purpose."""
+    parts = [warc.record(k, None, b"payload %d" % k, sha(f"payload {k}"), None, DATE) for k in range(6)]
+    bad = parts[1].replace(b"payload 1", b"paXload 1")
+    data = gzip.compress(parts[0] + bad + b"".join(parts[2:5]) + parts[5][:-9])
+    found = list(warc.salvage(data))
+    assert [e["record_id"] for e in found if e["status"] == "record"] == [f"<urn:page:{k}>" for k in (0, 2, 3, 4)]
+    gaps = [(e["inner_offset"], e["inner_length"]) for e in found if e["status"] == "gap"]
+    assert gaps == [(len(parts[0]), len(bad)), (sum(map(len, parts[:5])), len(parts[5]) - 9)]
+    assert {(e["offset"], e["length"]) for e in found} == {(0, len(data))}
