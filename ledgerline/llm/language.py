@@ -39,8 +39,8 @@ SWITCH_PENALTY = 12.0
 #: A script counts for a language that has it in this share of its letters at least.
 SCRIPT_SHARE = 0.001
 IMPOSSIBLE = -50.0
-#: Texts are labelled in groups of about this many bytes, which bounds the memory for word scores.
-SCORED_BYTES = 8 << 20
+#: Texts are labelled in groups of about this many bytes times languages, which bounds the memory for word scores.
+SCORED_BYTES = 32 << 20
 
 # First bytes of UTF-8 letters, by script.
 SCRIPTS = {
@@ -176,8 +176,8 @@ def viterbi(scores: np.ndarray, first_word: np.ndarray, penalty: float = SWITCH_
     starts, sizes = first_word[:-1][order], sizes[order]
     longest = int(sizes[0]) if len(sizes) else 0
     live = np.searchsorted(-sizes, -np.arange(longest), "left")  # texts with more than k words
-    came = np.empty(scores.shape, np.int8)
-    label = np.empty(len(scores), np.int8)
+    came = np.empty(scores.shape, np.int16)
+    label = np.empty(len(scores), np.int16)
     best = np.zeros((len(sizes), scores.shape[1]), np.float32)
     for k in range(longest):
         n = live[k]
@@ -225,7 +225,7 @@ def _labeller(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in W.chunks(batch.column("_lower"), SCORED_BYTES):
+            for rows in W.chunks(batch.column("_lower"), SCORED_BYTES // len(model.languages)):
                 yield one(batch.slice(rows.first_row, rows.rows))
 
     return label

@@ -99,6 +99,14 @@ def test_mixed_text_has_spans_and_scripts_narrow(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.fit(no_docs)).collect()} == {"und"}
 
 
+def test_more_than_127_languages(spark):
+    """Invented languages, each with words of its own."""
+    word = lambda k, n: "".join(chr(97 + (k * 7919 + n * 104729) // 26**j % 26) for j in range(5)) + chr(97 + k % 26) + chr(97 + k // 26)
+    rows = [(k, " ".join(word(k, n) for n in range(12)), f"l{k:03}") for k in range(130)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    assert language.identify(docs, language.fit(docs)).where("lang_pred != lang or score < 1").isEmpty()
+
+
 def test_viterbi_against_all_labellings():
     import itertools
 
