@@ -8,8 +8,9 @@ words, with a penalty for changing the language, labels every word, and equal
 neighbours form spans. A document gets the language with most bytes of words;
 its score is that share.
 
-The model is a table of fixed size, fitted on a sample of labelled texts of
-about ``FIT_TEXTS`` rows, drawn by a hash of the text.
+The model is a table of fixed size for each language. It is fitted on about
+``LANGUAGE_TEXTS`` labelled texts of every language, or on all where a language
+has fewer. They are drawn by a hash of the text, and copies count once.
 
 Null texts and texts without letters are ``und`` with score 0. So is every
 text when nothing is labelled. Texts of one word are scored like others. Rows
@@ -31,7 +32,7 @@ from ledgerline.llm import words as W
 from ledgerline.llm.expressions import unit_hash
 
 UNKNOWN = "und"
-FIT_TEXTS = 20_000
+LANGUAGE_TEXTS = 5_000
 #: Byte runs of 1 to 4 bytes share a table of this many slots per language.
 SLOTS = 1 << 16
 RUN_BYTES = (2, 3, 4)
@@ -119,15 +120,15 @@ def _count(languages: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], I
     return count
 
 
-def fit(labelled: DataFrame, fit_texts: int = FIT_TEXTS) -> Model:
+def fit(labelled: DataFrame, texts: int = LANGUAGE_TEXTS) -> Model:
     """Count the model from rows of ``text`` and ``lang``. What comes to the driver is bounded by languages and slots."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()}
     languages = tuple(sorted(sizes))
     if not languages:
         return Model((), np.zeros((SLOTS, 0), np.float32), np.zeros(0, np.uint16))
-    share = fit_texts / sum(sizes.values())
-    sample = labelled if share >= 1 else labelled.where(unit_hash(F.col("text"), seed=11) < share)
+    share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, texts / n)])[F.col("lang")]
+    sample = labelled.where(unit_hash(F.col("text"), seed=11) < share).dropDuplicates()
     counts = sample.withColumn("text", F.lower("text")).mapInArrow(_count(languages), "language int, slot int, n long")
     rows = counts.groupBy("language", "slot").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros((len(languages), SLOTS + len(SCRIPTS)))

@@ -99,6 +99,16 @@ def test_mixed_text_has_spans_and_scripts_narrow(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.identify(odd_docs, language.fit(no_docs)).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    """Invented texts: 3,000 in one language and 5 in another script."""
+    rows = [(f"the water and this house number {k}", "en") for k in range(3000)] + [(f"это дом и вода там {k}", "ru") for k in range(5)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit(docs, 50)
+    assert language.identify(docs.where("lang = 'ru'"), model).where("lang_pred != 'ru'").isEmpty()
+    copies = docs.where("text like '%7'").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).drop("_copy")
+    assert (language.fit(docs.union(copies), 50).scores == model.scores).all()
+
+
 def test_more_than_127_languages(spark):
     """Invented languages, each with words of its own."""
     word = lambda k, n: "".join(chr(97 + (k * 7919 + n * 104729) // 26**j % 26) for j in range(5)) + chr(97 + k % 26) + chr(97 + k // 26)
