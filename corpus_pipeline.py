@@ -27,24 +27,30 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates, once."""
-    classes = near_duplicates.near_duplicate_classes(spark, docs)
-    first = classes.where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every class of near duplicates, the one with the smallest id. Ids may be null or shared."""
+    rows = materialize(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicates.near_duplicate_classes(spark, rows, "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    first = classes.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(F.min(order)["_row"].alias("_row"))
+    return rows.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    hit = decontamination.benchmark_hits(spark, docs, items).where("spans is not null").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti")
+    # What a document holds depends on its text alone, so ids may be null or shared.
+    keyed = docs.withColumn("_text", F.md5("text"))
+    hit = decontamination.benchmark_hits(spark, keyed, items, "_text").where("spans is not null").select("_text")
+    return keyed.join(hit, "_text", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out documents until each source has its weight."""
     totals = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
     goals = materialize(spark, mixing.targets(materialize(spark, mixing.cyclic_weights(totals), "weights")), "targets")
-    return mixing.emit(mixing.plan_repeats(docs, goals)).select(*docs.columns)
+    # The text is part of the key, so that documents without an id aren't all taken or all left.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    return mixing.emit(mixing.plan_repeats(keyed, goals, "_key")).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
