@@ -8,6 +8,8 @@ share their anchor and form a run, so a corpus has one run per 50 bytes or so.
 2. Runs with equal anchors are compared as a whole. Equal ones repeat in full.
 3. Where runs with one anchor differ, one of each kind is taken apart: its text
    goes to the task of the anchor, and its strings are compared one by one.
+4. An anchor with more than ``TASK_RUNS`` runs could be too much for one task.
+   The strings of its runs are hashed and counted as a table instead.
 
 Texts are UTF-8 bytes, null is empty, and matches never cross documents.
 Overlapping matches count, also within one text. Rows that repeat both id and
@@ -35,10 +37,13 @@ ANCHOR = 73
 #: Strings that start in this many bytes are sampled at once; places in them take 24 bits.
 STEP = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
+#: One task compares the runs of an anchor up to this many, which take 2.6 MB at most.
+TASK_RUNS = 1000
 
 RUNS = "doc long, start int, n int, anchor long, content long"
 PARTS = "doc long, start int, anchor long, part binary"
 SPANS = "doc long, start int, end int"
+STRINGS = "doc long, start int, string long"
 
 
 def sample(chunk: W.Chunk) -> Iterator[tuple[np.ndarray, ...]]:
@@ -67,8 +72,8 @@ def sample(chunk: W.Chunk) -> Iterator[tuple[np.ndarray, ...]]:
         yield row[at], at + low, n, parts[place], W.mix(content)
 
 
-def _sampler(wanted: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All runs of the texts, or the bytes of those whose place is in the bitmap."""
+def _sampler(wanted: np.ndarray | None = None, crowded: np.ndarray | None = None, in_crowd: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All runs of the texts, or the bytes of those whose place is in the bitmap and whose anchor is crowded or isn't."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,7 +85,7 @@ def _sampler(wanted: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBa
                         columns = [of, start, n.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "n", "anchor", "content"])
                         continue
-                    seen = np.flatnonzero(holds(wanted, places(of, start)))
+                    seen = np.flatnonzero(holds(wanted, places(of, start)) & (holds(crowded, anchor) == in_crowd))
                     parts = [chunk.data[at[k] : at[k] + n[k] + LENGTH - 1].tobytes() for k in seen]
                     columns = [pa.array(of[seen]), pa.array(start[seen]), pa.array(anchor[seen].view(np.int64)), pa.array(parts, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "anchor", "part"])
@@ -98,9 +103,8 @@ def _add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["place"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the strings that occur twice among the parts of this task. Per string, 20 bytes are held."""
-    docs, starts, hashes = [], [], []
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Document, start and hash of every string of the parts."""
     for batch in batches:
         for chunk in W.chunks(batch.column("part").cast(pa.large_binary()).view(pa.large_string())):
             rows = slice(chunk.first_row, chunk.first_row + chunk.rows)
@@ -109,10 +113,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.repeat(np.arange(chunk.rows), n)
             offset = np.arange(len(row)) - (ends - n)[row]
             at = chunk.offsets[row] + offset
-            hashes.append(W.range_hash(W.running_sums(chunk.data), at, at + LENGTH))
-            docs.append(batch.column("doc").to_numpy()[rows][row])
-            starts.append((batch.column("start").to_numpy()[rows][row] + offset).astype(np.int32))
-    if hashes:
+            start = (batch.column("start").to_numpy()[rows][row] + offset).astype(np.int32)
+            yield batch.column("doc").to_numpy()[rows][row], start, W.range_hash(W.running_sums(chunk.data), at, at + LENGTH)
+
+
+def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for doc, start, value in _strings(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(value.view(np.int64))], ["doc", "start", "string"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of the strings that occur twice among the parts of this task. Per string, 20 bytes are held."""
+    if found := list(_strings(batches)):
+        docs, starts, hashes = zip(*found)
         _, kind, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         twice = times[kind] > 1
         doc, start = np.concatenate(docs)[twice], np.concatenate(starts)[twice]
@@ -149,11 +162,21 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     kinds = materialize(spark, repeated.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc", "start")).alias("first")), "kinds")
     equal = kinds.where("n > 1").select(F.col("content").alias("of"))
     whole = repeated.join(equal, F.col("content") == F.col("of"), "left_semi").select("doc", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
-    mixed = kinds.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of")
+    anchors = kinds.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("kinds"), F.sum("n").alias("runs"))
+    mixed = anchors.where("kinds > 1").select("of")
+    # All runs count, as any may pass the bitmap of places by chance. An anchor passes this one with all its runs or none.
+    crowded = taken(anchors.where(F.col("runs") > TASK_RUNS), "of")
     apart = kinds.join(mixed, F.col("anchor") == F.col("of"), "left_semi").select("first.*")
     wanted = taken(apart.mapInArrow(_add_places, "place long"), "place")
-    parts = texts.mapInArrow(_sampler(wanted), PARTS).repartition("anchor")
-    return whole.union(parts.mapInArrow(_compare, SPANS))
+    parts = texts.mapInArrow(_sampler(wanted, crowded), PARTS).repartition("anchor")
+    found = whole.union(parts.mapInArrow(_compare, SPANS))
+    if not crowded.any():
+        return found
+    # Stored, so that the join can split a string that is very common.
+    strings = materialize(spark, texts.mapInArrow(_sampler(wanted, crowded, True), PARTS).mapInArrow(_list_strings, STRINGS), "strings")
+    twice = materialize(spark, strings.groupBy(F.col("string").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of"), "repeated-strings")
+    again = strings.join(twice, F.col("string") == F.col("of"), "left_semi").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
+    return found.union(again)
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from ledgerline.llm import repeated_strings
 from ledgerline.llm.repeated_strings import LENGTH, remove_repeated_strings
 
 
@@ -41,3 +42,19 @@ def test_edges_of_200_bytes(spark):
 
 def test_corpus(spark, documents):
     check(spark, documents)
+
+
+def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
+    """Invented line of 150 bytes in 60 texts with other text around it, some of which is shared."""
+    compare = repeated_strings._compare
+
+    def compare_few(batches):
+        batches = list(batches)
+        assert max(Counter(a for b in batches for a in b.column("anchor").to_pylist()).values(), default=0) <= 20
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(repeated_strings, "_compare", compare_few)
+    monkeypatch.setattr(repeated_strings, "TASK_RUNS", 20, raising=False)
+    line = "".join(chr(97 + (k * k * 7 + k // 3) % 26) for k in range(150))
+    texts = [f"{k:03}" * 40 + line + f"{k // 2:03}" * 40 for k in range(60)]
+    check(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
