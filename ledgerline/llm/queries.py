@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, mixing, near_duplicates, quality, repeated_strings, sentence_spans, sharding, token_totals, warc
+from ledgerline.llm import decontamination, language, manifest, mixing, near_duplicates, quality, repeated_strings, secret_scan, sentence_spans, sharding, source_divergence, token_totals, warc
 from ledgerline.llm.expressions import word_count
 from ledgerline.session import materialize, work_dir
 
@@ -96,3 +96,37 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What is left of every document without strings of 200 bytes that occur elsewhere too."""
     kept = repeated_strings.remove_repeated_strings(spark, table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document by kind, with their places."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(secret_scan.listed(base), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans")
+    )
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return source_divergence.source_divergence(spark, table(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest's proof for every document, checked against rows of which some had their length changed by one."""
+    docs = table(spark, data_dir, "documents")
+    row = lambda n_chars: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    longer = F.when(changed, F.col("n_chars").cast("decimal(20,0)") + 1).otherwise(F.col("n_chars"))
+    built = manifest.build(spark, docs.select(F.col("lang").alias("grp"), F.col("doc_id").alias("id"), row(F.col("n_chars")).alias("hash"), row(longer).alias("claimed")))
+    text = lambda c: F.lower(F.hex(c))
+    return manifest.prove(spark, built).select(
+        F.col("id").alias("doc_id"),
+        text("hash").alias("leaf"),
+        text("subroot").alias("subroot"),
+        F.lit(built.root and built.root.hex()).cast("string").alias("root"),
+        F.sha2("proof", 256).alias("proof_sha256"),
+        text("folded").alias("folded_root"),
+        "verified",
+    )
