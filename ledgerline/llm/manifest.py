@@ -69,15 +69,15 @@ FOLD = f"""aggregate(siblings, named_struct('hash', hash, 'pos', pos), (own, oth
 #: The first link is part of the leaf's row, so that the rounds join only the few nodes above the blocks.
 CLIMB = f"""
 WITH RECURSIVE climb AS (
-    SELECT leaf_id, up_tree, up_level, up_pos, {FOLD} AS folded, array_join(transform(siblings, s -> lower(hex(s))), '') AS proof FROM {{claims}}
+    SELECT leaf, up_tree, up_level, up_pos, {FOLD} AS folded, aggregate(siblings, X'', (a, b) -> concat(a, b)) AS proof FROM {{claims}}
     UNION ALL
-    SELECT leaf_id, up_tree, up_level, up_pos, {FOLD}, concat(proof, array_join(transform(siblings, s -> lower(hex(s))), ''))
+    SELECT leaf, up_tree, up_level, up_pos, {FOLD}, concat(proof, aggregate(siblings, X'', (a, b) -> concat(a, b)))
     FROM (
-        SELECT c.leaf_id, n.up_tree, n.up_level, n.up_pos, c.folded AS hash, n.pos, n.siblings, c.proof
+        SELECT c.leaf, n.up_tree, n.up_level, n.up_pos, c.folded AS hash, n.pos, n.siblings, c.proof
         FROM climb c JOIN {{nodes}} n ON c.up_tree = n.tree AND c.up_level = n.level AND c.up_pos = n.pos
     )
 )
-SELECT leaf_id, folded, proof FROM climb WHERE up_tree IS NULL LIMIT ALL"""
+SELECT leaf.*, folded, proof FROM climb WHERE up_tree IS NULL LIMIT ALL"""
 
 
 @dataclass
@@ -154,11 +154,10 @@ def build(spark: SparkSession, rows: DataFrame) -> Manifest:
 
 
 def prove(spark: SparkSession, manifest: Manifest) -> DataFrame:
-    """For each leaf its digest, subroot, proof (the siblings up to the root, as text) and what its claimed digest folds into."""
-    key = F.struct("tree", "pos").alias("leaf_id")
-    claims = manifest.leaves.select(key, F.col("claimed").alias("hash"), "pos", "siblings", "up_tree", "up_level", "up_pos")
-    climbed = materialize(spark, spark.sql(CLIMB, claims=claims, nodes=manifest.nodes), "proofs")
-    leaves = manifest.leaves.select("id", "hash", key).join(climbed, "leaf_id")
-    return leaves.join(manifest.subroots.select(F.col("tree").alias("of"), "grp", "subroot"), F.col("leaf_id.tree") == F.col("of")).select(
-        "grp", "id", "hash", "subroot", "proof", "folded", F.col("folded").eqNullSafe(F.lit(manifest.root)).alias("verified")
+    """For each leaf its digest, subroot, proof (the siblings up to the root, one after another) and what its claimed digest folds into."""
+    claims = manifest.leaves.select(F.struct("tree", "id", F.col("hash")).alias("leaf"), F.col("claimed").alias("hash"), "pos", "siblings", "up_tree", "up_level", "up_pos")
+    return (
+        spark.sql(CLIMB, claims=claims, nodes=manifest.nodes)
+        .join(manifest.subroots, "tree")
+        .select("grp", "id", "hash", "subroot", "proof", "folded", F.col("folded").eqNullSafe(F.lit(manifest.root)).alias("verified"))
     )

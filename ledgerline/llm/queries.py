@@ -126,7 +126,7 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         text("hash").alias("leaf"),
         text("subroot").alias("subroot"),
         F.lit(built.root and built.root.hex()).cast("string").alias("root"),
-        F.sha2("proof", 256).alias("proof_sha256"),
+        F.sha2(text("proof"), 256).alias("proof_sha256"),
         text("folded").alias("folded_root"),
         "verified",
     )

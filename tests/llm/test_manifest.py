@@ -44,7 +44,7 @@ def check(spark, rows):
     docs = spark.createDataFrame(rows, "grp string, id long, changed boolean").repartition(3)
     hashed = docs.withColumn("hash", M.row_digest(F.col("grp"), F.col("id"))).withColumn("claimed", F.when(F.col("changed"), F.unhex(F.sha2(F.lit("changed"), 256))).otherwise(F.col("hash")))
     manifest = M.build(spark, hashed)
-    got = M.prove(spark, manifest).select("grp", "id", F.lower(F.hex("hash")), F.lower(F.hex("subroot")), "proof", "folded", "verified").collect()
+    got = M.prove(spark, manifest).select("grp", "id", F.lower(F.hex("hash")), F.lower(F.hex("subroot")), F.lower(F.hex("proof")), "folded", "verified").collect()
     root, want = brute_force([(g, i, sha(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in (g, i)))) for g, i, _ in rows])
     key = lambda r: tuple((v is not None, v) for v in r)
     assert manifest.root.hex() == root
