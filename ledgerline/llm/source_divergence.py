@@ -1,12 +1,11 @@
 """Measure how far the sources of a language differ in their words, and by which words.
 
-Texts are split into chunks at blanks. Each document's chunks are counted, and
-only then is each distinct chunk of the corpus taken apart into terms, once;
-its terms are joined back to its counts. Occurrences of a term are sums over
-its chunks. Its documents are mostly known from sums too: there are at least as
-many as the most common chunk has, and at most as many as all its chunks have
-together. Only where these bounds fall on both sides of ``LEAST_DOCUMENTS`` are
-the documents themselves compared, and then no chunk has more than a few.
+Texts are split into chunks at blanks, and each document's distinct chunks are
+counted. A task takes a chunk apart into terms when it first meets it and looks
+the terms up from then on, so that common chunks are read once per task. Each
+document's terms are put together from its chunks, which gives occurrences and
+distinct documents per source. Only those counts are shuffled, once, and terms
+that too few documents have are gone before anything is compared.
 
 Null texts, languages and sources are empty ones. Texts of any length are read
 as a whole. Every row counts as a document of its own, repeated ones too. A
@@ -32,70 +31,60 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Shares are whole numbers; this one stands for all terms.
 ALL = 1_000_000_000
-#: A task hands on its counts once it holds this many.
-HELD = 500_000
+#: A task hands on its counts, and forgets chunks, once it holds this many.
+HELD = 1_000_000
 
-CHUNKS = "lang string, source string, chunk string, n long, n_docs int, docs array<long>"
+#: ASCII letters in lower case, and other bytes that are no part of terms as blanks.
+FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+COUNTS = "lang string, source string, term string, n long, n_docs long"
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each chunk, and the documents themselves while they are fewer than ``LEAST_DOCUMENTS``."""
-    counts: dict[tuple[str, str], dict[bytes, list]] = defaultdict(dict)
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences and documents of each term in each source."""
+    occurrences: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+    documents: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+    terms_of: dict[bytes, list[bytes]] = {}
 
     def hand_on() -> Iterator[pa.RecordBatch]:
-        for (lang, source), chunks in counts.items():
-            n, docs = [c[0] for c in chunks.values()], [c[1] for c in chunks.values()]
-            columns = [
-                pa.array([lang] * len(n), pa.string()),
-                pa.array([source] * len(n), pa.string()),
-                pa.array(chunks.keys(), pa.binary()).cast(pa.string()),
-                pa.array(n, pa.int64()),
-                pa.array([c[2] for c in chunks.values()], pa.int32()),
-                pa.array([d if len(d) < LEAST_DOCUMENTS else None for d in docs], pa.list_(pa.int64())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "chunk", "n", "n_docs", "docs"])
-        counts.clear()
+        for (lang, source), counts in occurrences.items():
+            names = [pa.array([name] * len(counts), pa.string()) for name in (lang, source)]
+            own = documents[lang, source]
+            terms, n, n_docs = pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64()), pa.array(map(own.__getitem__, counts), pa.int64())
+            yield pa.RecordBatch.from_arrays([*names, terms.cast(pa.string()), n, n_docs], ["lang", "source", "term", "n", "n_docs"])
+        occurrences.clear()
+        documents.clear()
 
     held = 0
     for batch in batches:
-        for doc, lang, source, text in zip(*(batch.column(c) for c in ("doc", "lang", "source", "text"))):
-            group = counts[lang.as_py(), source.as_py()]
-            held -= len(group)
+        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
+            group = lang.as_py(), source.as_py()
+            found: dict[bytes, int] = {}
             for chunk, n in Counter(text.as_py().split()).items():
-                if known := group.get(chunk):
-                    known[0] += n
-                    known[2] += 1
-                    if len(known[1]) < LEAST_DOCUMENTS:
-                        known[1].append(doc.as_py())
-                else:
-                    group[chunk] = [n, [doc.as_py()], 1]
-            held += len(group)
+                terms = terms_of.get(chunk)
+                if terms is None:
+                    terms = terms_of[chunk] = chunk.translate(FOLDED).split()
+                for term in terms:
+                    found[term] = found.get(term, 0) + n
+            counts = occurrences[group]
+            held -= len(counts)
+            counts.update(found)
+            documents[group].update(found.keys())
+            held += len(counts)
             if held > HELD:
                 yield from hand_on()
                 held = 0
+            if len(terms_of) > HELD:
+                terms_of.clear()
     yield from hand_on()
 
 
-def count_terms(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def count_terms(docs: DataFrame) -> DataFrame:
     """Occurrences of each term that enough documents of its language have: lang, source, term, n."""
-    texts = docs.select(F.monotonically_increasing_id().alias("doc"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counted = materialize(spark, texts.mapInArrow(_count_chunks, CHUNKS), "chunk-counts")
-    chunks = counted.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    folded = F.translate("chunk", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    terms = counted.select("chunk").distinct().select("chunk", F.regexp_extract_all(folded, F.lit(TERM), F.lit(0)).alias("terms")).where(F.size("terms") > 0)
-    used = materialize(spark, chunks.join(terms, "chunk"), "chunk-terms")
-
-    # A chunk may hold a term twice; that is one document all the same.
-    by_chunk = used.groupBy("lang", "chunk").agg(F.sum("n_docs").alias("n_docs"), F.first("terms").alias("terms"))
-    bounds = by_chunk.select("lang", F.explode(F.array_distinct("terms")).alias("term"), "n_docs").groupBy("lang", "term").agg(F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
-    bounds = materialize(spark, bounds.where(F.col("most") >= LEAST_DOCUMENTS), "term-bounds")
-    unsure = bounds.where(F.col("least") < LEAST_DOCUMENTS).select("lang", "term")
-    rare = used.select("lang", "chunk", F.explode(F.array_distinct("terms")).alias("term")).distinct().join(unsure, ["lang", "term"], "left_semi")
-    exact = counted.select("lang", "chunk", F.explode("docs").alias("doc")).join(rare, ["lang", "chunk"]).groupBy("lang", "term").agg(F.count_distinct("doc").alias("n_docs"))
-    kept = bounds.where(F.col("least") >= LEAST_DOCUMENTS).select("lang", "term").union(exact.where(F.col("n_docs") >= LEAST_DOCUMENTS).select("lang", "term"))
-
-    found = used.select("lang", "source", F.explode("terms").alias("term"), "n").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
-    return found.join(kept, ["lang", "term"], "left_semi")
+    texts = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    # One shuffle brings a term's counts together; a task has handed on each of them once per source.
+    counts = texts.mapInArrow(_count_terms, COUNTS).repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    by_term = counts.groupBy("lang", "term").agg(F.sum("n_docs").alias("n_docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
+    return by_term.where(F.col("n_docs") >= LEAST_DOCUMENTS).select("lang", "term", F.inline("counts"))
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -122,7 +111,7 @@ def _compare_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def source_divergence(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """How far each source is from the others of its language (part ``pair``), and its most outstanding terms (part ``term``)."""
-    counts = materialize(spark, count_terms(spark, docs), "term-counts")
+    counts = materialize(spark, count_terms(docs), "term-counts")
     # In a language, sources are numbered in order, so that a term's shares can be a list.
     groups = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
