@@ -34,7 +34,10 @@ def yyyymm(day) -> Column:
     return F.date_format(col_(day), "yyyyMM")
 
 
-def date_lit(d: dt.date | str) -> Column:
+def date_lit(d: dt.date | str | Column) -> Column:
+    """A date literal. A column stays as it is, for jobs in which each row has its own date."""
+    if isinstance(d, Column):
+        return d
     if isinstance(d, str):
         d = dt.date.fromisoformat(d)
     return F.lit(d)

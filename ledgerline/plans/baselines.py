@@ -332,10 +332,17 @@ def daily_states(tx: DataFrame, settings: Settings = DEFAULTS) -> dict[str, Data
 
 
 def records_of(states: dict[str, DataFrame], as_of, settings: Settings = DEFAULTS) -> DataFrame:
-    """The full baseline record of every customer in the daily states."""
+    """The full baseline record of every customer in the daily states.
+
+    ``as_of`` is one day, or a table of ``customer_id`` and ``as_of`` with a day for each customer.
+    """
     from ledgerline.operators import publish
 
+    days = as_of if isinstance(as_of, DataFrame) else None
+    if days is not None:
+        states, as_of = {name: state.join(days, "customer_id") for name, state in states.items()}, F.col("as_of")
     figs = bl.baseline_figures(states["daily"], as_of, settings)
+    figs = figs if days is None else figs.join(days, "customer_id")
     mix = bl.category_mix(states["categories"], states["channels"], as_of)
     distinct = bl.distinct_counterparts(states["sketches"], as_of, 30)
     profiles = cp.counterpart_profiles(cp.counterpart_stats(states["counterparts"], as_of, settings, key="counterpart_token"), settings)

@@ -22,12 +22,16 @@ from ledgerline.sources import changes as ch
 from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 
+def transaction_messages(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Messages of the stream with a non-delete transaction change. Some changes are delivered more than once."""
+    p = ch.parse_envelopes(stream_table(spark, data_dir, "change_log", ch.CHANGE_LOG_SCHEMA, files))
+    ok = p.filter(ch.valid_change(p) & (F.col("source_table") == "transactions") & F.col("op").isin("c", "u", "r"))
+    return ok.withColumn("ingested_at", F.col("kafka_ts"))
+
+
 def transaction_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-delete transaction changes of the stream, each change once."""
-    src = stream_table(spark, data_dir, "change_log", ch.CHANGE_LOG_SCHEMA)
-    p = ch.parse_envelopes(src)
-    ok = p.filter(ch.valid_change(p) & (F.col("source_table") == "transactions") & F.col("op").isin("c", "u", "r"))
-    return ok.dropDuplicates(["topic", "msg_key", "lsn"]).withColumn("ingested_at", F.col("kafka_ts"))
+    return transaction_messages(spark, data_dir).dropDuplicates(["topic", "msg_key", "lsn"])
 
 
 def rollup_batch(batch: DataFrame, batch_id: int, out_dir: str, secret: str) -> None:
