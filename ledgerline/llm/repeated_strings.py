@@ -12,8 +12,9 @@ share their anchor and form a run, so a corpus has one run per 50 bytes or so.
    The strings of its runs are hashed and counted as a table instead.
 
 Texts are UTF-8 bytes, null is empty, and matches never cross documents.
-Overlapping matches count, also within one text. Rows that repeat both id and
-text are two documents with equal results. All columns stay; ``kept`` (bytes),
+Overlapping matches count, also within one text. Texts of any length are
+compared as a whole, and an empty table stays empty. Rows that repeat both id
+and text are two documents with equal results. All columns stay; ``kept`` (bytes),
 ``n_bytes``, ``n_removed`` and ``n_spans`` are added or replaced.
 """
 
@@ -39,6 +40,8 @@ STEP = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
 #: One task compares the runs of an anchor up to this many, which take 2.6 MB at most.
 TASK_RUNS = 1000
+#: It takes up anchors until their runs have this many bytes, and needs about 50 times as much memory.
+HELD_BYTES = 4 << 20
 
 RUNS = "doc long, start int, n int, anchor long, content long"
 PARTS = "doc long, start int, anchor long, part binary"
@@ -122,10 +125,27 @@ def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(value.view(np.int64))], ["doc", "start", "string"])
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Batches sorted by anchor, in lists of about ``HELD_BYTES`` between which no anchor is divided."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for at in range(0, len(batch), TASK_RUNS):
+            part = batch.slice(at, TASK_RUNS)
+            anchors = part.column("anchor").to_numpy()
+            last = int(np.searchsorted(anchors, anchors[-1]))
+            # The last anchor may go on, so it waits for what follows.
+            if last and sum(b.nbytes for b in held) + part.nbytes > HELD_BYTES:
+                yield [*held, part.slice(0, last)]
+                held, part = [], part.slice(last)
+            held.append(part)
+    if held:
+        yield held
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of the strings that occur twice among the parts of this task. Per string, 20 bytes are held."""
-    if found := list(_strings(batches)):
-        docs, starts, hashes = zip(*found)
+    """Spans of the strings that occur twice at one anchor. The batches are sorted by anchor."""
+    for group in _whole_anchors(batches):
+        docs, starts, hashes = zip(*_strings(iter(group)))
         _, kind, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         twice = times[kind] > 1
         doc, start = np.concatenate(docs)[twice], np.concatenate(starts)[twice]
@@ -168,7 +188,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     crowded = taken(anchors.where(F.col("runs") > TASK_RUNS), "of")
     apart = kinds.join(mixed, F.col("anchor") == F.col("of"), "left_semi").select("first.*")
     wanted = taken(apart.mapInArrow(_add_places, "place long"), "place")
-    parts = texts.mapInArrow(_sampler(wanted, crowded), PARTS).repartition("anchor")
+    parts = texts.mapInArrow(_sampler(wanted, crowded), PARTS).repartition("anchor").sortWithinPartitions("anchor")
     found = whole.union(parts.mapInArrow(_compare, SPANS))
     if not crowded.any():
         return found

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
+
 from ledgerline.llm import repeated_strings
 from ledgerline.llm.repeated_strings import LENGTH, remove_repeated_strings
 
@@ -58,3 +60,12 @@ def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
     line = "".join(chr(97 + (k * k * 7 + k // 3) % 26) for k in range(150))
     texts = [f"{k:03}" * 40 + line + f"{k // 2:03}" * 40 for k in range(60)]
     check(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+def test_memory_does_not_grow_with_the_partition():
+    """A partition of 40 MB in 20 batches: what is compared at once stays small, and no anchor is divided."""
+    batches = [pa.record_batch({"anchor": [(k * 8000 + i) // 7 for i in range(8000)], "part": [b"x" * 250] * 8000}) for k in range(20)]
+    groups = list(repeated_strings._whole_anchors(iter(batches)))
+    assert max(sum(b.nbytes for b in g) for g in groups) < 1.2 * repeated_strings.HELD_BYTES
+    anchors = [{a for b in g for a in b.column("anchor").to_pylist()} for g in groups]
+    assert sum(map(len, anchors)) == len(set().union(*anchors)) and sum(len(b) for g in groups for b in g) == 160_000
