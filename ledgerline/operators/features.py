@@ -138,8 +138,8 @@ def session_drop(apps: DataFrame, crm: DataFrame) -> DataFrame:
     return j.select("event_id", "customer_id", ratio.alias("drop_ratio"))
 
 
-def product_interest(apps: DataFrame, tx: DataFrame, days: int = 30, queries: DataFrame | None = None) -> DataFrame:
-    """Mortgage and investment interest at each app event over ``[t - days, t]``."""
+def product_interest(apps: DataFrame, tx: DataFrame | None, days: int = 30, queries: DataFrame | None = None) -> DataFrame:
+    """Mortgage and investment interest at each app event over ``[t - days, t]``. Without ``tx``, only screen views count."""
     screen = F.col("screen_name")
     av = apps.select(
         "customer_id",
@@ -148,15 +148,17 @@ def product_interest(apps: DataFrame, tx: DataFrame, days: int = 30, queries: Da
         F.coalesce(screen.startswith("investimenti/"), F.lit(False)).cast("long").alias("i"),
         F.lit(0).cast("long").alias("t"),
     )
-    tv = tx.select(
-        "customer_id",
-        F.col("transaction_date").alias("ts"),
-        F.lit(0).cast("long").alias("m"),
-        F.lit(0).cast("long").alias("i"),
-        (F.col("merchant_category") == "investment").cast("long").alias("t"),
-    )
+    if tx is not None:
+        tv = tx.select(
+            "customer_id",
+            F.col("transaction_date").alias("ts"),
+            F.lit(0).cast("long").alias("m"),
+            F.lit(0).cast("long").alias("i"),
+            (F.col("merchant_category") == "investment").cast("long").alias("t"),
+        )
+        av = av.unionByName(tv)
     q = (apps if queries is None else queries).select(F.col("event_id").alias("qid"), "customer_id", F.col("event_timestamp").alias("ts"))
-    out = ts.range_totals(q, av.unionByName(tv), ["customer_id"], days, {"m": F.col("m"), "i": F.col("i"), "t": F.col("t")})
+    out = ts.range_totals(q, av, ["customer_id"], days, {"m": F.col("m"), "i": F.col("i"), "t": F.col("t")})
     return out.select(
         F.col("qid").alias("event_id"),
         "customer_id",

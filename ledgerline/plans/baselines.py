@@ -89,8 +89,10 @@ FROM t GROUP BY 1, 2
 """
 
 
-def _figures(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    return bl.baseline_figures(inputs.daily(spark, data_dir), as_of, _settings(as_of))
+def _figures(spark: SparkSession, data_dir: str, as_of, **settings) -> DataFrame:
+    """Figures of the customers with a transaction in the retained months. Only those months are read."""
+    s = _settings(as_of, **settings)
+    return bl.baseline_figures(inputs.daily(spark, data_dir, days=inputs.last_months(as_of, s.retention_months)), as_of, s)
 
 
 def window_stats(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -160,8 +162,7 @@ FROM r GROUP BY customer_id"""
 
 def cold_start_customers(spark: SparkSession, data_dir: str, as_of=AS_OF, threshold: int = 5) -> DataFrame:
     """Customers whose retained history has fewer than ``threshold`` transactions."""
-    figs = bl.baseline_figures(inputs.daily(spark, data_dir), as_of, _settings(as_of, cold_start_threshold=threshold))
-    return bl.cold_start(figs)
+    return bl.cold_start(_figures(spark, data_dir, as_of, cold_start_threshold=threshold))
 
 
 COLD_START_CUSTOMERS_SQL = (
@@ -312,7 +313,8 @@ def baseline_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFra
     """One behavioural baseline row per customer as of ``as_of``."""
     from ledgerline.operators import publish
 
-    figs = _figures(spark, data_dir, as_of)
+    # All days are read, as customers without a recent transaction have a baseline too.
+    figs = bl.baseline_figures(inputs.daily(spark, data_dir), as_of, _settings(as_of))
     return publish.baseline_summary(figs, _profiles(spark, data_dir, as_of), as_of)
 
 

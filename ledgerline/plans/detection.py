@@ -10,6 +10,7 @@ history (exported plus live transactions), the trigger itself included.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,7 +142,8 @@ def _rolling(ix: Inputs) -> DataFrame:
 
 def _with_category(ix: Inputs, trig: DataFrame) -> DataFrame:
     roll = _rolling(ix)
-    tx = inputs.history(ix.spark, ix.data_dir, ["customer_id", "amount", "merchant_category", "channel", "transaction_date"])
+    columns = ["customer_id", "amount", "merchant_category", "channel", "transaction_date"]
+    tx = inputs.history(ix.spark, ix.data_dir, columns, inputs.last_days(AS_OF, 90))
     ticket = bl.category_avg_ticket(bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), AS_OF)).select(
         "customer_id", "merchant_category", "avg_ticket_90d"
     )
@@ -221,8 +223,7 @@ def _trend_triggers(ix: Inputs) -> DataFrame:
         cols = ["customer_id", "income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope"]
         flags = rules.sustained_trend_flags(ix.baseline().select(*cols), S)
         crm = tb.read(ix.spark, ix.data_dir, tb.CRM, ["customer_id", "has_mortgage", "has_investments"])
-        tx = inputs.history(ix.spark, ix.data_dir, ["customer_id", "merchant_category", "transaction_date"])
-        interest = ft.product_interest(events, tx, queries=trig).select("event_id", "mortgage_views_30d", "investment_views_30d")
+        interest = ft.product_interest(events, None, queries=trig).select("event_id", "mortgage_views_30d", "investment_views_30d")
         return (
             trig.select("event_id", "customer_id")
             .join(flags, "customer_id", "inner")
@@ -325,6 +326,36 @@ def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("event_kind", "event_id", F.col("customer_id").alias("key"), "detected_patterns", message)
 
 
+#: The pattern in the bank's labels that each code stands for.
+PATTERNS = {
+    "P-01": "real_estate",
+    "P-02-PHASE1": "pmi_deterioration",
+    "P-02-PHASE2": "pmi_deterioration",
+    "P-03-PHASE1": "pre_churn",
+    "P-04": "investment_opportunity",
+}
+
+
+def rule_quality(codes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Precision and recall of each pattern code. ``codes``: customer_id and code; ``labels``: customer_id and pattern_type."""
+    wanted = codes.sparkSession.createDataFrame(list(PATTERNS.items()), "code string, pattern string")
+    flagged = codes.select("customer_id", "code").distinct().join(labels, "customer_id").join(wanted, "code")
+    flags = flagged.groupBy("code").agg(F.count(F.lit(1)).alias("flagged"), F.count_if(F.col("pattern_type") == F.col("pattern")).alias("hits"))
+    labelled = labels.groupBy(F.col("pattern_type").alias("pattern")).agg(F.count(F.lit(1)).alias("labelled"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    counts = wanted.join(flags, "code", "left").join(labelled, "pattern", "left")
+    counts = counts.select("code", "pattern", n("flagged").alias("flagged_n"), n("labelled").alias("labelled_n"), n("hits").alias("hit_n"))
+    return counts.select("*", F.try_divide("hit_n", "flagged_n").alias("precision"), F.try_divide("hit_n", "labelled_n").alias("recall"))
+
+
+def pattern_rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers that the pattern rules flag are labelled so by the bank, and how many labelled ones are flagged."""
+    ix = Inputs(spark, data_dir, materialize=True)
+    codes = [rule(ix).select("customer_id", "code") for rule in (real_estate_intent, business_stress, pre_churn, investment_opportunity)]
+    labels = tb.read(spark, data_dir, tb.CUSTOMERS, ["customer_id", "pattern_type"])
+    return rule_quality(materialize(spark, reduce(DataFrame.union, codes).distinct(), "pattern-codes"), labels)
+
+
 # DuckDB statements of the rules that need no keyed token or dimension state.
 _RULE_CTE = (
     pc.LIVE_CTE

@@ -270,13 +270,6 @@ UNION ALL SELECT customer_id, 'session_drop', drop_ratio, COALESCE(drop_ratio >
 """
 
 
-def retention_cut(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 8, 31), months: int = 15) -> DataFrame:
-    """Daily state still retained at ``as_of``: days from ``as_of`` minus ``months`` to ``as_of``."""
-    d = inputs.daily(spark, data_dir, days=inputs.last_months(as_of, months))
-    kept = d.filter((F.col("day") >= months_before(as_of, months)) & (F.col("day") <= date_lit(as_of)))
-    return kept.select("customer_id", "day", "n", "sum_amount")
-
-
 RETENTION_CUT_SQL = (
     _TXD
     + """SELECT customer_id, day, COUNT(*) AS n, CAST(SUM(amount) AS DECIMAL(25,2)) AS sum_amount FROM a

@@ -53,20 +53,27 @@ def path_of(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_SCHEMAS: dict[str, object] = {}
+_SCHEMAS: dict[tuple[str, int], object] = {}
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed, in milliseconds."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(there).getModificationTime()
 
 
 def read(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read one table, selecting ``columns`` when given.
 
-    The schema found on the first read of a path is reused, so later reads
-    of the same table plan without another schema-inference job.
+    The schema found on the first read is reused until the table changes, so
+    later reads plan without another schema-inference job.
     """
     path = path_of(data_dir, name)
-    schema = _SCHEMAS.get(path)
+    version = path, modified(spark, path)
+    schema = _SCHEMAS.get(version)
     if schema is None:
         df = spark.read.parquet(path)
-        _SCHEMAS[path] = df.schema
+        _SCHEMAS[version] = df.schema
     else:
         df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df

@@ -2,8 +2,8 @@
 
 The change log is read as a stream with a declared schema. Each micro-batch
 splits unreadable messages (invalid JSON or unknown operation) into a
-quarantine table with their topic, partition and offset; tombstones give no
-row; readable changes are typed per source table, masked (identifiers
+quarantine table with their topic, partition and offset, but without their
+text; tombstones give no row; readable changes are typed per source table, masked (identifiers
 tokenised, names, birth data, free text and labels dropped) and written per
 table, split by domain. A replayed batch counts once, and readers
 collapse repeated deliveries of one change, so a restart from the
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import DEFAULTS
+from ledgerline.functions.hashing import hmac_sha256
 from ledgerline.operators import privacy
 from ledgerline.sources import changes as ch
 from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
@@ -34,7 +35,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, secret: str) ->
     parsed = ch.parse_envelopes(batch).persist()
     try:
         bad = parsed.filter(~F.col("tombstone") & ~ch.valid_change(parsed))
-        write_batch(bad.select("topic", "kafka_partition", "kafka_offset", "msg_key", "msg_value", "kafka_ts"), f"{out_dir}/quarantine", batch_id)
+        # The text may hold personal data in clear, so only its token is kept; the position finds the message again.
+        position = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
+        write_batch(bad.select(*position, hmac_sha256("msg_value", secret).alias("value_token")), f"{out_dir}/quarantine", batch_id)
         changes = ch.distinct_changes(parsed).persist()
         index = changes.select(
             "source_table", "entity_id", "lsn", "op", F.timestamp_millis("ts_ms").alias("change_ts"), "domain", "ingested_at"

@@ -264,3 +264,17 @@ def test_event_detection_collects_all_codes(spark, world):
     assert rows[world["p03"]]["detected_patterns"] == ["P-03-PHASE1"]
     assert rows[world["cold"]]["detected_patterns"] == []
     assert os.path.isdir(world["dir"])
+
+
+def test_rule_quality_counts_customers_once(spark):
+    """Invented codes and labels: one right, one wrong, one missed, one unknown customer, one code that never fires."""
+    codes = [("a", "P-01"), ("a", "P-01"), ("b", "P-01"), ("x", "P-01"), ("b", "P-04"), ("b", "I-18")]
+    labels = [("a", "real_estate"), ("b", "ordinary"), ("c", "real_estate"), ("d", "pre_churn")]
+    got = D.rule_quality(spark.createDataFrame(codes, "customer_id string, code string"), spark.createDataFrame(labels, "customer_id string, pattern_type string"))
+    assert {r["code"]: tuple(r)[2:] for r in got.collect()} == {
+        "P-01": (2, 2, 1, 0.5, 0.5),
+        "P-02-PHASE1": (0, 0, 0, None, None),
+        "P-02-PHASE2": (0, 0, 0, None, None),
+        "P-03-PHASE1": (0, 1, 0, None, 0.0),
+        "P-04": (1, 0, 0, 0.0, None),
+    }

@@ -10,6 +10,7 @@ from ledgerline.plans import features as FT
 from ledgerline.plans import reports as R
 from ledgerline.streaming import correlate as SC
 from ledgerline.streaming import rollups as SR
+from ledgerline.streaming import live_profile, retention
 from tests.oracle import compare
 
 CASES = [
@@ -44,7 +45,8 @@ CASES = [
     (R.table_counts, R.TABLE_COUNTS_SQL, ["table_name"]),
     (R.customer_summary, R.CUSTOMER_SUMMARY_SQL, ["entity", "id"]),
     (R.churn_signals, R.CHURN_SIGNALS_SQL, ["customer_id", "signal"]),
-    (R.retention_cut, R.RETENTION_CUT_SQL, ["customer_id", "day"]),
+    (retention.retained_days, R.RETENTION_CUT_SQL, ["customer_id", "day"]),
+    (live_profile.live_customer_profile, live_profile.LIVE_CUSTOMER_PROFILE_SQL, ["customer_id"]),
     (SR.daily_state_rollup, SR.DAILY_STATE_ROLLUP_SQL, ["customer_id", "day"]),
     (SC.stream_event_correlation, FT.CORRELATE_TRANSACTIONS_APP_EVENTS_SQL, ["customer_id", "transaction_id", "event_id"]),
     (D.unusual_expense, D.UNUSUAL_EXPENSE_SQL, ["transaction_id", "code"]),

@@ -26,6 +26,6 @@ def test_pairs_survive_any_order_of_files(spark, sf0001, tmp_path):
 
 
 def test_date_bounds_reach_the_scan(spark, sf0001):
-    for job in (B.distinct_counterparts_30d, B.category_mix, B.counterpart_stats, R.baseline_preview, R.retention_cut):
+    for job in (B.distinct_counterparts_30d, B.category_mix, B.counterpart_stats, R.baseline_preview, B.window_stats, B.sustained_trend_flags):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert "GreaterThanOrEqual(transaction_date" in plan

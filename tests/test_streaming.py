@@ -29,7 +29,9 @@ def test_ingest_masks_and_quarantines(spark, sf001):
     assert "counterpart_token" in tx.columns
     cust = ingest.read_table_changes(spark, f"{run}/out", "customers")
     assert not {"first_name", "last_name", "birth_date", "birth_place", "tax_code"} & set(cust.columns)
-    assert ingest.read_quarantine(spark, f"{run}/out").count() > 0
+    quarantine = ingest.read_quarantine(spark, f"{run}/out")
+    assert quarantine.count() > 0 and "msg_value" not in quarantine.columns
+    assert quarantine.where("length(value_token) != 64").isEmpty()
     idx = ingest.read_change_index(spark, f"{run}/out")
     assert idx.count() == idx.select("source_table", "entity_id", "lsn").distinct().count()
 
