@@ -1,9 +1,8 @@
 """Streaming daily rollups: the raw log and both daily states from one stream.
 
 The exported transactions are rolled up once as a snapshot state. The change
-stream then contributes every non-delete transaction change exactly once
-(a stateful de-duplication on topic, key and lsn, without a watermark, so a
-change of any age is kept and updates its own day). Each micro-batch writes
+stream then contributes every non-delete transaction change exactly once,
+whatever its age, and each updates its own day. Each micro-batch writes
 partial daily states under its batch id, of which one attempt counts;
 readers merge snapshot and batches by key, so the result does
 not depend on how the input was split into batches or in which order it came.
@@ -22,6 +21,10 @@ from ledgerline.sources import changes as ch
 from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
 
 
+#: Change ids are dealt into so many folders.
+ID_BUCKETS = 64
+
+
 def transaction_messages(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """Messages of the stream with a non-delete transaction change. Some changes are delivered more than once."""
     p = ch.parse_envelopes(stream_table(spark, data_dir, "change_log", ch.CHANGE_LOG_SCHEMA, files))
@@ -29,13 +32,27 @@ def transaction_messages(spark: SparkSession, data_dir: str, files: int | None =
     return ok.withColumn("ingested_at", F.col("kafka_ts"))
 
 
-def transaction_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-delete transaction changes of the stream, each change once."""
-    return transaction_messages(spark, data_dir).dropDuplicates(["topic", "msg_key", "lsn"])
+def new_changes(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The changes of a micro-batch that no earlier one had, each once with its first arrival.
+
+    The ids of all changes are kept in a table of hash buckets, of which a
+    batch reads those that it touches. So a change counts once even if it is
+    delivered again after a year, and the stream itself keeps no state.
+    """
+    ids = ["topic", "msg_key", "lsn"]
+    rest = [c for c in batch.columns if c not in ids]
+    changes = batch.groupBy(*ids).agg(F.min_by(F.struct(*rest), "ingested_at").alias("first")).select(*ids, "first.*")
+    changes = changes.withColumn("bucket", F.pmod(F.xxhash64(*ids), F.lit(ID_BUCKETS)).cast("int"))
+    write_batch(changes.select(*ids, "bucket").hint("rebalance", "bucket"), path, batch_id, ["bucket"])
+    stored = read_batches(batch.sparkSession, path)
+    touched = [r["bucket"] for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+    # A batch that runs again has its own ids in the table.
+    seen = stored.where((F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)).select("bucket", *ids)
+    return changes.join(seen, ["bucket", *ids], "left_anti").drop("bucket")
 
 
 def rollup_batch(batch: DataFrame, batch_id: int, out_dir: str, secret: str) -> None:
-    rows = batch.persist()
+    rows = new_changes(batch, batch_id, f"{out_dir}/change_ids").persist()
     try:
         write_batch(raw_log_rows(rows, secret), f"{out_dir}/raw_log", batch_id, ["month"])
         tx = ch.table_changes(rows, "transactions")
@@ -54,8 +71,8 @@ def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str, secret: str
     write_batch(cp, f"{out_dir}/counterpart_daily", "snapshot")
 
 
-def run_rollups(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, secret: str = DEFAULTS.secret) -> None:
-    stream = transaction_change_stream(spark, data_dir)
+def run_rollups(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, secret: str = DEFAULTS.secret, files: int | None = None) -> None:
+    stream = transaction_messages(spark, data_dir, files)
     writer = stream.writeStream.foreachBatch(lambda df, bid: rollup_batch(df, bid, out_dir, secret))
     run_available(writer, checkpoint)
 

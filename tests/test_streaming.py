@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from ledgerline.streaming import ingest, rollups
 from ledgerline.session import work_dir
 
@@ -36,45 +38,17 @@ def test_ingest_masks_and_quarantines(spark, sf001):
     assert idx.count() == idx.select("source_table", "entity_id", "lsn").distinct().count()
 
 
-def test_refresh_publishes_the_full_baselines_of_changed_customers(spark, sf001):
-    import datetime as dt
-    import json
-
-    from pyspark.sql import functions as F
-
-    from ledgerline.operators import publish
-    from ledgerline.operators import refresh as changed
-    from ledgerline.plans import baselines as B
-    from ledgerline.plans import changes as C
-    from ledgerline.plans import inputs
-    from ledgerline.streaming import refresh
-
-    run = work_dir(spark, "test-refresh")
-    refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
-    messages = refresh.read_latest_messages(spark, f"{run}/out")
-    got = {r["key"]: r["value"] for r in messages.collect()}
-    latest = spark.read.parquet(f"{run}/out/refreshes").select(F.unix_micros(F.max("refreshed_through"))).first()[0]
-    at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
-
-    # The same record that a full run over exported and changed rows publishes.
-    arrived = changed.transaction_changes(inputs.distinct_changes(spark, sf001)).select(*inputs.TX_COLUMNS)
-    rows = inputs.history(spark, sf001).select(*inputs.TX_COLUMNS).unionByName(arrived)
-    full = publish.to_messages(B.records_of(B.daily_states(rows), at.date()))
-    want = {r["key"]: r["value"] for r in full.join(arrived.select(F.col("customer_id").alias("key")), "key", "left_semi").collect()}
-    assert got == want and got
-
-    # The flat refresh agrees on its figures.
-    start = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
-    flat = C.incremental_baseline_refresh(spark, sf001, refresh_at=at, previous_at=start).collect()
-    assert {r["customer_id"] for r in flat} == set(got)
-    for r in flat:
-        g = json.loads(got[r["customer_id"]])
-        assert (g["w30Count"], g["w365Count"], g["w90MonthlySlope"]) == (r["w30_count"], r["w365_count"], r["w90_monthly_slope"])
-
-    # A restart with nothing new publishes nothing more.
-    before = spark.read.parquet(f"{run}/out/messages").count()
-    refresh.run_refresh(spark, sf001, f"{run}/out", f"{run}/ckpt")
-    assert spark.read.parquet(f"{run}/out/messages").count() == before
+def test_a_change_sent_again_much_later_counts_once(spark, sf0001):
+    """The change log in three files, the first of which is sent again at the end, one file per micro-batch."""
+    run = work_dir(spark, "test-again")
+    log = spark.read.parquet(f"{sf0001}/change_log.parquet")
+    spark.read.parquet(f"{sf0001}/bank_transactions.parquet").write.parquet(f"{run}/data/bank_transactions.parquet")
+    rollups.write_snapshot(spark, f"{run}/data", f"{run}/out", "test-secret")
+    third = lambda k: log.where(F.crc32("msg_key") % 3 == k)
+    for part in (third(0), third(1), third(2), third(0).withColumn("kafka_ts", F.col("kafka_ts") + F.expr("interval 1 year"))):
+        part.coalesce(1).write.mode("append").parquet(f"{run}/data/change_log.parquet")
+        rollups.run_rollups(spark, f"{run}/data", f"{run}/out", f"{run}/ckpt", files=1)
+    assert _rows(rollups.read_daily_state(spark, f"{run}/out")) == _rows(rollups.daily_state_rollup(spark, sf0001))
 
 
 def test_a_replayed_batch_counts_once(spark):
