@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, language, manifest, mixing, near_duplicates, quality, repeated_strings, secret_scan, sentence_spans, sharding, source_divergence, token_totals, warc
+from ledgerline.llm import decontamination, language, manifest, mixing, near_duplicates, quality, repeated_strings, secret_scan, sentence_spans, sharding, source_divergence, warc
 from ledgerline.llm.expressions import word_count
 from ledgerline.session import materialize, work_dir
 
@@ -61,15 +59,6 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def token_totals_by_source(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, tokenizer: str = "byte_bpe_50k") -> DataFrame:
-    """Token totals after all documents were committed to a new store. The vocabularies' folder defaults to TOKENIZER_DIR."""
-    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f"{tokenizer}.tiktoken")
-    store = work_dir(spark, "token-totals")
-    changes = table(spark, data_dir, "documents").withColumn("sign", F.lit(1))
-    token_totals.commit(spark, store, "documents", changes, vocabulary, tokenizer)
-    return token_totals.totals(spark, store)
-
-
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occur earlier in the corpus."""
     kept = sentence_spans.remove_repeated_spans(spark, table(spark, data_dir, "documents"))
