@@ -13,7 +13,10 @@ band, members are compared with one leader only, so a bucket of n members
 gives less than n pairs. The first leader is the text that shares most buckets
 with others, which is close to the original of a group of copies. Rounds with
 random leaders follow among members that aren't connected yet, until a whole
-round finds no link.
+round finds no link. What is left are buckets with members of several classes,
+such as pages of one template. Their texts are compared exactly: two sets can
+only be similar enough if they share one of their rarest shingles, so texts are
+joined on those, and every pair from different classes is ruled in or out.
 
 Null texts are alone. Texts without words belong together only when equal.
 Texts of one to four words have one shingle. Rows that repeat an id count as
@@ -41,6 +44,8 @@ THRESHOLD = 0.8
 BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
+#: Shingles are counted by this many of their bits, which bounds the table of counts to 8 MB.
+COUNT_BITS = 20
 
 
 def shingles(chunk: W.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,6 +149,67 @@ def _leader_pairs(members: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint32)
+        counts += np.bincount(values >> np.uint32(32 - COUNT_BITS), minlength=len(counts))
+    slot = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
+
+
+def _rare_shingles(counts: np.ndarray, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's rarest shingles: as many as it takes for similar texts to share one of them."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, places, sizes = [], [], []
+            for packed in batch.column("shingles").to_pylist():
+                values = np.frombuffer(packed, np.uint32)
+                # The least overlap, rounded down a little so that it never is too large.
+                n = len(values) - max(int(np.ceil(threshold * len(values) - 1e-6)), 1) + 1 if len(values) else 0
+                order = np.lexsort((values, counts[values >> np.uint32(32 - COUNT_BITS)]))[:n]
+                chosen.append(values[order].astype(np.int64))
+                places.append(np.arange(n, dtype=np.int32))
+                sizes.append(len(values))
+            lengths = [len(c) for c in chosen]
+            rows = batch.select(["id", "class"]).take(pa.array(np.repeat(np.arange(len(sizes)), lengths)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *rows.columns,
+                    pa.array(np.concatenate([np.empty(0, np.int64), *chosen])),
+                    pa.array(np.concatenate([np.empty(0, np.int32), *places])),
+                    pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
+                ],
+                ["id", "class", "shingle", "place", "size"],
+            )
+
+    return pick
+
+
+def _remaining_pairs(spark: SparkSession, members: DataFrame, packed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different classes in mixed buckets that may be similar enough; no similar pair is missing."""
+    mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
+    texts = members.join(mixed, "bucket", "left_semi").select(F.col("id").alias("of"), "class").distinct()
+    texts = materialize(spark, packed.join(texts, F.col("id") == F.col("of")).select("id", "class", "shingles"), "mixed")
+    # Any fixed order of shingles gives all pairs; counts by the first bits are enough to put rare ones first.
+    rows = texts.select("shingles").mapInArrow(_shingle_counts, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
+    kind = dict(texts.dtypes)["id"]
+    rare = materialize(spark, texts.mapInArrow(_rare_shingles(counts, threshold), f"id {kind}, class {kind}, shingle long, place int, size int"), "rare")
+    # A shingle's main class isn't joined with itself, so a large group of copies costs no pairs.
+    main = rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    main = main.agg(F.max(F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    rare = materialize(spark, rare.join(main.select("shingle", F.col("main.class").alias("main")), "shingle"), "shared")
+    left = rare.where("class != main").alias("x")
+    pairs = left.join(rare.alias("y"), "shingle").where("x.class != y.class and (y.class = y.main or x.id < y.id)")
+    # What the texts can still share from this shingle on has to reach the least overlap for their sizes.
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    pairs = pairs.where(rest + 1e-6 >= (F.col("x.size") + F.col("y.size")) * (threshold / (1 + threshold)))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def connect(spark: SparkSession, links: DataFrame, name: str = "classes") -> DataFrame:
     """The smallest id of each linked id's connected part, as (id, class).
 
@@ -189,18 +255,28 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, id_column: str
     packed = materialize(spark, listed.mapInArrow(_lister(needed), f"id {dict(texts.dtypes)['id']}, shingles binary"), "shingles")
     left = packed.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = packed.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-    for seed in count():
-        alike = _leader_pairs(members, seed).join(left, "a").join(right, "b").where(similarity("of_a", "of_b") >= threshold).select("a", "b")
-        links = materialize(spark, alike, "links")
-        if links.isEmpty():
-            break
-        # From now on a class stands for its members: only links between classes are followed.
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        alike = pairs.join(left, "a").join(right, "b").where(similarity("of_a", "of_b") >= threshold).select("a", "b")
+        return materialize(spark, alike, "links")
+
+    def merge(members: DataFrame, links: DataFrame) -> DataFrame:
+        # A class stands for its members: only links between classes are followed.
         class_of = members.select(F.col("id").alias("of"), "class").distinct()
         for side in ("a", "b"):
             links = links.join(class_of, F.col(side) == F.col("of")).drop(side, "of").withColumnRenamed("class", side)
         joined = connect(spark, links.distinct()).select(F.col("id").alias("was"), F.col("class").alias("now"))
         lower = members.join(joined, F.col("class") == F.col("was"), "left")
-        members = materialize(spark, lower.select("id", "bucket", "shared", F.coalesce("now", "class").alias("class")), "members")
+        return materialize(spark, lower.select("id", "bucket", "shared", F.coalesce("now", "class").alias("class")), "members")
+
+    for seed in count():
+        links = similar(_leader_pairs(members, seed))
+        if links.isEmpty():
+            break
+        members = merge(members, links)
+    links = similar(_remaining_pairs(spark, members, packed, threshold))
+    if not links.isEmpty():
+        members = merge(members, links)
     classes = members.select(F.col("id").alias("of"), "class").distinct()
     firsts = signed.join(distinct.select("digest", F.col("id").alias("first")), "digest")
     rows = firsts.join(classes, F.col("first") == F.col("of"), "left").select("id", F.coalesce("class", "first").alias("class_id"))

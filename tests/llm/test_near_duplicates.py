@@ -51,5 +51,16 @@ def test_corpus_has_the_classes_of_a_full_comparison(spark, documents):
     check(spark, documents)
 
 
+def test_every_link_among_pages_of_one_template(spark):
+    """Made-up pages that share most of their text; a few pairs of them are near duplicates."""
+    template = [f"t{k}" for k in range(850)]
+    page = lambda own, n: " ".join(template + [f"{own}-{k}" for k in range(n)])
+    rows = [(k, page(f"p{k}", 150)) for k in range(2000)]
+    for k in range(100):
+        rows += [(10_000 + k, page(f"q{k}", 150)), (20_000 + k, page(f"q{k}", 75) + " " + " ".join(f"r{k}-{j}" for j in range(75)))]
+    got = near_duplicate_classes(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {d: d - 10_000 if d >= 20_000 else d for d, _ in rows}
+
+
 def test_empty_table(spark, no_docs):
     assert near_duplicate_classes(spark, no_docs).count() == 0
