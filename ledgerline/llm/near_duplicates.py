@@ -44,8 +44,8 @@ THRESHOLD = 0.8
 BANDS = 25
 ROWS = 5
 REGISTERS = BANDS * ROWS
-#: Shingles are counted by this many of their bits, which bounds the table of counts to 8 MB.
-COUNT_BITS = 20
+#: Shingles are counted by this many of their bits, which bounds the table of counts to 1 MB.
+COUNT_BITS = 17
 
 
 def shingles(chunk: W.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
