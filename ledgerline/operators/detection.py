@@ -30,9 +30,9 @@ def dec(x: float) -> Column:
     return F.lit(Decimal(str(x)))
 
 
-def gate(triggers: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Keep triggers whose customer has a warm baseline; attach the baseline columns."""
-    return triggers.join(baseline, "customer_id", "inner").filter(F.col("is_cold_start") == 0)
+def gate(triggers: DataFrame, baseline: DataFrame, owner: str = "customer_id") -> DataFrame:
+    """Keep triggers whose customer (or other ``owner``) has a warm baseline; attach the baseline columns."""
+    return triggers.join(baseline, owner, "inner").filter(F.col("is_cold_start") == 0)
 
 
 def _emit(df: DataFrame, cond: Column, code: Column, id_col: str = "transaction_id") -> DataFrame:

@@ -46,6 +46,9 @@ class Inputs:
     recomputed.
     """
 
+    #: The column that tells which baseline a trigger is judged by.
+    owner = "customer_id"
+
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
         self.spark, self.data_dir, self.materialize = spark, data_dir, materialize
         self._memo: dict[str, DataFrame] = {}
@@ -96,6 +99,25 @@ class Inputs:
 
         return self.get("app_triggers", build)
 
+    def tickets(self) -> DataFrame:
+        """The usual ticket of each category, part of the baseline."""
+        columns = ["customer_id", "amount", "merchant_category", "channel", "transaction_date"]
+        return usual_tickets(inputs.history(self.spark, self.data_dir, columns, inputs.last_days(AS_OF, 90)), AS_OF)
+
+    def rolling(self) -> DataFrame:
+        def build():
+            return ft.category_rolling_30d(self.history(), queries=self.tx_triggers()).select("transaction_id", "amount_30d", "count_30d")
+
+        return self.get("rolling", build)
+
+    def spend(self) -> DataFrame:
+        return ft.spend_7d(self.history(), queries=self.tx_triggers()).select("transaction_id", "spend_7d")
+
+    def wire_origin(self) -> DataFrame:
+        trig = ft.wires(self.tx_triggers())
+        feats = ft.wire_app_origin(self.history(), self.events(), S, queries=trig)
+        return feats.join(trig.select("transaction_id"), "transaction_id", "inner")
+
 
 def _inputs(spark_or_inputs, data_dir: str | None = None) -> Inputs:
     return spark_or_inputs if isinstance(spark_or_inputs, Inputs) else Inputs(spark_or_inputs, data_dir)
@@ -107,12 +129,17 @@ def baseline(spark: SparkSession, data_dir: str, settings: Settings = S) -> Data
     return figs.select("customer_id", "is_cold_start", "w90_min", "income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope")
 
 
+def usual_tickets(tx: DataFrame, as_of) -> DataFrame:
+    mix = bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), as_of)
+    return bl.category_avg_ticket(mix).select("customer_id", "merchant_category", "avg_ticket_90d")
+
+
 def _with_profile(ix: Inputs, trig: DataFrame) -> DataFrame:
     prof = ix.profiles().select(
-        "customer_id", "counterpart", "direction", "n", "avg_amount", "first_day", "is_recurring", "is_subscription"
+        ix.owner, "counterpart", "direction", "n", "avg_amount", "first_day", "is_recurring", "is_subscription"
     )
     c = F.col("counterpart")
-    return trig.filter(c.isNotNull() & (c != "")).join(prof, ["customer_id", "counterpart"], "inner")
+    return trig.filter(c.isNotNull() & (c != "")).join(prof, [ix.owner, "counterpart"], "inner")
 
 
 def counterpart_amount_shift(spark, data_dir: str | None = None) -> DataFrame:
@@ -133,21 +160,8 @@ def subscription_price_rise(spark, data_dir: str | None = None) -> DataFrame:
     return dt_.subscription_price_rise(_with_profile(ix, ix.tx_triggers()), S)
 
 
-def _rolling(ix: Inputs) -> DataFrame:
-    return ix.get(
-        "rolling",
-        lambda: ft.category_rolling_30d(ix.history(), queries=ix.tx_triggers()).select("transaction_id", "amount_30d", "count_30d"),
-    )
-
-
 def _with_category(ix: Inputs, trig: DataFrame) -> DataFrame:
-    roll = _rolling(ix)
-    columns = ["customer_id", "amount", "merchant_category", "channel", "transaction_date"]
-    tx = inputs.history(ix.spark, ix.data_dir, columns, inputs.last_days(AS_OF, 90))
-    ticket = bl.category_avg_ticket(bl.category_mix(rollups.daily_categories(tx), rollups.daily_channels(tx), AS_OF)).select(
-        "customer_id", "merchant_category", "avg_ticket_90d"
-    )
-    return trig.join(roll, "transaction_id", "inner").join(ticket, ["customer_id", "merchant_category"], "left")
+    return trig.join(ix.rolling(), "transaction_id", "inner").join(ix.tickets(), [ix.owner, "merchant_category"], "left")
 
 
 def category_spend_increase(spark, data_dir: str | None = None) -> DataFrame:
@@ -159,7 +173,7 @@ def category_spend_increase(spark, data_dir: str | None = None) -> DataFrame:
 def category_income_share(spark, data_dir: str | None = None) -> DataFrame:
     """I-12:<category>:<n>pct: last-30-day spend in a category above 30% of monthly income."""
     ix = _inputs(spark, data_dir)
-    return dt_.category_income_share(ix.tx_triggers().join(_rolling(ix), "transaction_id", "inner"), S)
+    return dt_.category_income_share(ix.tx_triggers().join(ix.rolling(), "transaction_id", "inner"), S)
 
 
 CARD_STATE_COLUMNS = ["card_id", "customer_id", "card_type", "plafond_limit", "plafond_used", "status"]
@@ -183,8 +197,7 @@ def card_limit_high(spark, data_dir: str | None = None) -> DataFrame:
 def card_exhaustion(spark, data_dir: str | None = None) -> DataFrame:
     """I-17:<card_id>:<n>d: remaining limit lasting four days or less at the 7-day pace."""
     ix = _inputs(spark, data_dir)
-    spend = ft.spend_7d(ix.history(), queries=ix.tx_triggers()).select("transaction_id", "spend_7d")
-    return dt_.card_exhaustion(_cards_at(ix).join(spend, "transaction_id", "inner"), S)
+    return dt_.card_exhaustion(_cards_at(ix).join(ix.spend(), "transaction_id", "inner"), S)
 
 
 def unusual_expense(spark, data_dir: str | None = None) -> DataFrame:
@@ -211,22 +224,20 @@ def business_stress(spark, data_dir: str | None = None) -> DataFrame:
 
 def anomalous_wire(spark, data_dir: str | None = None) -> DataFrame:
     """P-05: an outgoing wire outside the app by a customer whose wires start in the app."""
-    ix = _inputs(spark, data_dir)
-    trig = ft.wires(ix.tx_triggers())
-    feats = ft.wire_app_origin(ix.history(), ix.events(), S, queries=trig)
-    return dt_.anomalous_wire(feats.join(trig.select("transaction_id"), "transaction_id", "inner"), S)
+    return dt_.anomalous_wire(_inputs(spark, data_dir).wire_origin(), S)
 
 
 def _trend_triggers(ix: Inputs) -> DataFrame:
     def build():
         trig, events = ix.app_triggers(), ix.events()
-        cols = ["customer_id", "income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope"]
-        flags = rules.sustained_trend_flags(ix.baseline().select(*cols), S)
+        cols = ["income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope"]
+        flags = rules.sustained_trend_flags(ix.baseline().select(F.col(ix.owner).alias("customer_id"), *cols), S)
+        flags = flags.withColumnRenamed("customer_id", ix.owner)
         crm = tb.read(ix.spark, ix.data_dir, tb.CRM, ["customer_id", "has_mortgage", "has_investments"])
         interest = ft.product_interest(events, None, queries=trig).select("event_id", "mortgage_views_30d", "investment_views_30d")
         return (
-            trig.select("event_id", "customer_id")
-            .join(flags, "customer_id", "inner")
+            trig.select("event_id", *dict.fromkeys(["customer_id", ix.owner]))
+            .join(flags, ix.owner, "inner")
             .join(crm, "customer_id", "inner")
             .join(interest, "event_id", "inner")
         )
