@@ -38,9 +38,13 @@ def counterpart_stats(
             F.struct("last_category", "last_channel", "last_ts"), F.struct("last_ts", "last_tid")
         ).alias("_last"),
     )
-    return g.filter(F.col("n") >= 1).select(
-        "customer_id",
-        key,
+    return finish_stats(g, ["customer_id", key])
+
+
+def finish_stats(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Rounded mean, deviation and latest attributes from merged daily state; relations without payments go."""
+    return totals.filter(F.col("n") >= 1).select(
+        *keys,
         F.col("n").cast("long").alias("n"),
         "sum_amount",
         "min_amount",

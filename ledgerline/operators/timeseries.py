@@ -8,6 +8,7 @@ day boundaries through small per-day tables (one row per key and day):
 * ``range_totals``   - sums over ``[t - days, t]`` (inclusive, range frame)
 * ``running_totals`` - sums of all earlier rows in a total order (rows frame)
 * ``latest_before``  - as-of lookup of the latest row at or before ``t``
+* ``sliding_state``  - figures of daily state up to many different days at once
 
 The largest task then holds one key's rows of one day, and the per-day
 tables grow with the number of days kept, not with the number of rows.
@@ -262,3 +263,18 @@ def _attach(queries: DataFrame, res: DataFrame, qid: str) -> DataFrame:
 
 def ev_struct_type(ev: DataFrame):
     return ev.schema["_ev"].dataType
+
+
+def sliding_state(state: DataFrame, asked: DataFrame, keys: list[str], figures: dict[str, tuple[str, str]]) -> DataFrame:
+    """Figures of daily ``state`` up to each asked day: ``keys``, ``as_of`` and one column per figure.
+
+    ``state`` has one row per key and ``day``, ``asked`` distinct keys and ``as_of``.
+    A figure is an aggregate over state columns and how far back it reaches, as
+    in ``{"n": ("sum(n)", "'12' MONTH")}``; the first and the last day count. It
+    is null where no day is in reach.
+    """
+    over = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY day RANGE BETWEEN INTERVAL {{}} PRECEDING AND CURRENT ROW)"
+    probes = asked.select(*keys, F.col("as_of").alias("day"), F.lit(True).alias("_asked"))
+    rows = state.unionByName(probes, allowMissingColumns=True)
+    out = rows.select(*keys, F.col("day").alias("as_of"), "_asked", *[F.expr(f"{total} {over.format(back)}").alias(n) for n, (total, back) in figures.items()])
+    return out.where("_asked").drop("_asked")

@@ -227,19 +227,29 @@ def anomalous_wire(spark, data_dir: str | None = None) -> DataFrame:
     return dt_.anomalous_wire(_inputs(spark, data_dir).wire_origin(), S)
 
 
+TREND_FIGURES = ["income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope"]
+
+
+def _trend_flags(ix: Inputs) -> DataFrame:
+    flags = rules.sustained_trend_flags(ix.baseline().select(F.col(ix.owner).alias("customer_id"), *TREND_FIGURES), S)
+    return flags.withColumnRenamed("customer_id", ix.owner)
+
+
+def _interest(ix: Inputs) -> DataFrame:
+    """Mortgage and investment screens of the 30 days before each app trigger."""
+    seen = ft.product_interest(ix.events(), None, queries=ix.app_triggers())
+    return seen.select("event_id", "mortgage_views_30d", "investment_views_30d")
+
+
 def _trend_triggers(ix: Inputs) -> DataFrame:
     def build():
-        trig, events = ix.app_triggers(), ix.events()
-        cols = ["income_30d", "m180_sums", "m180_slope", "m90_sums", "m90_slope"]
-        flags = rules.sustained_trend_flags(ix.baseline().select(F.col(ix.owner).alias("customer_id"), *cols), S)
-        flags = flags.withColumnRenamed("customer_id", ix.owner)
         crm = tb.read(ix.spark, ix.data_dir, tb.CRM, ["customer_id", "has_mortgage", "has_investments"])
-        interest = ft.product_interest(events, None, queries=trig).select("event_id", "mortgage_views_30d", "investment_views_30d")
         return (
-            trig.select("event_id", *dict.fromkeys(["customer_id", ix.owner]))
-            .join(flags, ix.owner, "inner")
+            ix.app_triggers()
+            .select("event_id", *dict.fromkeys(["customer_id", ix.owner]))
+            .join(_trend_flags(ix), ix.owner, "inner")
             .join(crm, "customer_id", "inner")
-            .join(interest, "event_id", "inner")
+            .join(_interest(ix), "event_id", "inner")
         )
 
     return ix.get("trend_triggers", build)
@@ -286,6 +296,46 @@ TX_RULES = (
 APP_RULES = (real_estate_intent, investment_opportunity, pre_churn)
 
 
+def payment_verdicts(ix: Inputs) -> DataFrame:
+    """Every payment of a warm customer with the codes of all payment rules: ``event_id``, ``customer_id``, ``codes``.
+
+    Each kind of context is joined to a payment once, and all rules then read
+    the same row. Cards and credit lines, of which a customer has several, are
+    judged on rows of their own and brought back as one array.
+    """
+    trig = ix.tx_triggers()
+    profiles = ix.profiles().select(
+        ix.owner, "counterpart", "direction", "n", "avg_amount", "first_day", "is_recurring", "is_subscription"
+    )
+    owned = dt_.card_codes(_cards_at(ix).join(ix.spend(), "transaction_id", "left"), S).unionByName(business_stress(ix))
+    owned = owned.groupBy("transaction_id").agg(F.collect_set("code").alias("owned"))
+    row = (
+        trig.join(profiles, [ix.owner, "counterpart"], "left")
+        .join(ix.tickets(), [ix.owner, "merchant_category"], "left")
+        .join(ix.rolling().select("transaction_id", "amount_30d", "count_30d"), "transaction_id", "left")
+        .join(ix.wire_origin().select("transaction_id", "wires_30d", "from_app_30d", "from_app"), "transaction_id", "left")
+        .join(owned, "transaction_id", "left")
+    )
+    codes = F.concat(dt_.payment_codes(S), F.coalesce("owned", F.array().cast("array<string>")))
+    return row.select(F.col("transaction_id").alias("event_id"), "customer_id", F.array_sort(codes).alias("codes"))
+
+
+def app_verdicts(ix: Inputs) -> DataFrame:
+    """Every app event of a warm customer with the codes of all app rules: ``event_id``, ``customer_id``, ``codes``."""
+    trig = ix.app_triggers()
+    wanted = ["customer_id", "has_mortgage", "has_investments", "push_ignore_streak", "avg_session_duration_30d"]
+    crm = tb.read(ix.spark, ix.data_dir, tb.CRM, wanted)
+    row = (
+        trig.select("event_id", *dict.fromkeys(["customer_id", ix.owner]))
+        .join(_trend_flags(ix), ix.owner, "left")
+        .join(crm.drop("avg_session_duration_30d"), "customer_id", "left")
+        .join(_interest(ix), "event_id", "left")
+        .join(ft.feature_narrowing(ix.events()).select("event_id", "only_essential"), "event_id", "left")
+        .join(ft.session_drop(trig, crm).select("event_id", "drop_ratio"), "event_id", "left")
+    )
+    return row.select("event_id", "customer_id", F.array_sort(dt_.app_codes(S)).alias("codes"))
+
+
 def event_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live transaction and app event with the sorted codes that fired on it.
 
@@ -293,9 +343,7 @@ def event_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     empty when nothing fired, and a profile snapshot of the baseline used.
     """
     ix = Inputs(spark, data_dir, materialize=True)
-    tx_codes = dt_.union_codes([r(ix) for r in TX_RULES]).withColumnRenamed("transaction_id", "event_id")
-    app_codes = dt_.union_codes([r(ix) for r in APP_RULES])
-    codes = tx_codes.unionByName(app_codes).groupBy("event_id").agg(F.sort_array(F.collect_set("code")).alias("detected_patterns"))
+    codes = payment_verdicts(ix).unionByName(app_verdicts(ix)).select("event_id", F.col("codes").alias("detected_patterns"))
     live = ix.live().select(
         F.col("transaction_id").alias("event_id"), "customer_id", F.col("transaction_date").alias("event_ts"), F.lit("transaction").alias("event_kind")
     )

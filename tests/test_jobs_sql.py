@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerline.plans import backtest as BT
 from ledgerline.plans import changes as C
 from ledgerline.plans import detection as D
 from ledgerline.plans import features as FT
@@ -49,6 +50,7 @@ CASES = [
     (live_profile.live_customer_profile, live_profile.LIVE_CUSTOMER_PROFILE_SQL, ["customer_id"]),
     (SR.daily_state_rollup, SR.DAILY_STATE_ROLLUP_SQL, ["customer_id", "day"]),
     (SC.stream_event_correlation, FT.CORRELATE_TRANSACTIONS_APP_EVENTS_SQL, ["customer_id", "transaction_id", "event_id"]),
+    (BT.alert_backtest, BT.ALERT_BACKTEST_SQL, ["month", "code"]),
     (D.unusual_expense, D.UNUSUAL_EXPENSE_SQL, ["transaction_id", "code"]),
     (D.category_income_share, D.CATEGORY_INCOME_SHARE_SQL, ["transaction_id", "code"]),
     (D.category_spend_increase, D.CATEGORY_SPEND_INCREASE_SQL, ["transaction_id", "code"]),
