@@ -88,3 +88,23 @@ def test_range_totals_self_matches_brute_force(spark, split):
     for i, k, t, _ in rows:
         inside = [v for (_, k2, t2, v) in rows if k2 == k and t - dt.timedelta(days=7) <= t2 <= t]
         assert got[i] == (sum(inside), len(inside)), i
+
+
+def _shuffles(df) -> int:
+    """How often the plan deals rows out by a key."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(")
+
+
+def test_range_totals_shuffle_rows_once(spark):
+    df = spark.createDataFrame(_rows(50), SCHEMA).withColumnRenamed("id", "qid")
+    # One for the rows, and three for the small table of blocks.
+    assert _shuffles(ts.range_totals_self(df, ["k"], 7, {"s": F.col("v")})) <= 4
+    assert _shuffles(ts.range_totals(df.drop("v"), df, ["k"], 7, {"s": F.col("v")})) <= 4
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_rows_without_a_key_form_one_series(spark, split):
+    t0 = dt.datetime(2025, 1, 31, tzinfo=UTC)
+    df = spark.createDataFrame([(f"r{i}", None, t0 + dt.timedelta(days=i), 1.0) for i in range(5)], SCHEMA)
+    out = ts.range_totals_self(df, ["k"], 3, {"s": F.col("v")}, split=split)
+    assert {r["id"]: r["s"] for r in out.collect()} == {"r0": 1, "r1": 2, "r2": 3, "r3": 4, "r4": 4}
