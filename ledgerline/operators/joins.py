@@ -1,7 +1,7 @@
 """Joins: interval correlation, as-of market context, point-in-time baselines, context.
 
-None of these joins compares every pair of a customer's rows. The interval
-join matches on ``(customer, time bucket)``; the market lookup matches on
+None of these joins compares every pair of a customer's rows. Interval joins
+look only at rows close in time; the market lookup matches on
 the day of each validity range; point-in-time baselines use day-granular
 range windows over daily state.
 """
@@ -11,17 +11,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import utc_day
+from ledgerline.functions.dates import MICROS_PER_DAY, utc_day
 from ledgerline.functions.stats import AMOUNT, MONEY
-from ledgerline.operators.features import millis_between
+from ledgerline.operators.features import millis_between, trunc_div
 
 
 def correlate(tx: DataFrame, apps: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
     """Interval join of transactions and app events of one customer, unmatched rows kept.
 
-    Output kinds: ``joined``, ``txn_only`` and ``app_only``.
+    Output kinds: ``joined``, ``txn_only`` and ``app_only``. Both sides are
+    shuffled once, by customer and day. A row near midnight is also seen by the
+    day next to it, so every transaction finds its events, and every event
+    learns whether it has a transaction, among the rows of its own day.
     """
-    return with_unmatched(interval_pairs(tx, apps, before_s, after_s), tx, apps)
+    none = F.lit(None).cast("string")
+    before, after = before_s * 1_000_000, after_s * 1_000_000
+    rows = tx.select("customer_id", "transaction_id", none.alias("event_id"), F.unix_micros("transaction_date").alias("at")).unionByName(
+        apps.select("customer_id", none.alias("transaction_id"), "event_id", F.unix_micros("event_timestamp").alias("at"))
+    )
+    day_of = lambda at: F.floor(at / F.lit(MICROS_PER_DAY)).cast("long")
+    at, margin, is_tx = F.col("at"), max(before, after), F.col("transaction_id").isNotNull()
+    rows = rows.withColumn("day", F.explode(F.array_distinct(F.array(day_of(at), day_of(at - margin), day_of(at + margin)))))
+    days = Window.partitionBy("customer_id", "day").orderBy("at")
+    events = F.collect_list(F.when(F.col("event_id").isNotNull(), F.struct("event_id", "at"))).over(days.rangeBetween(-before, after))
+    latest_tx = F.max(F.when(is_tx, at)).over(days.rangeBetween(Window.unboundedPreceding, before))
+    known = F.col("customer_id").isNotNull() & at.isNotNull()
+    seen = rows.select("*", F.when(known & is_tx, events).alias("events"), F.coalesce(known & (latest_tx >= at - after), F.lit(False)).alias("has_tx"))
+    own = seen.where(F.col("day").eqNullSafe(day_of(at)) & (is_tx | ~F.col("has_tx")))
+    out = own.select("customer_id", "transaction_id", "event_id", "at", F.explode_outer("events").alias("event"))
+    joined = F.col("event").isNotNull()
+    return out.select(
+        "customer_id",
+        "transaction_id",
+        F.coalesce("event.event_id", "event_id").alias("event_id"),
+        F.when(joined, "joined").when(is_tx, "txn_only").otherwise("app_only").alias("kind"),
+        F.when(joined, trunc_div(F.col("event.at") - at, 1000)).alias("gap_ms"),
+    )
 
 
 def interval_pairs(tx: DataFrame, apps: DataFrame, before_s: int = 5, after_s: int = 5) -> DataFrame:
