@@ -108,3 +108,12 @@ def test_rows_without_a_key_form_one_series(spark, split):
     df = spark.createDataFrame([(f"r{i}", None, t0 + dt.timedelta(days=i), 1.0) for i in range(5)], SCHEMA)
     out = ts.range_totals_self(df, ["k"], 3, {"s": F.col("v")}, split=split)
     assert {r["id"]: r["s"] for r in out.collect()} == {"r0": 1, "r1": 2, "r2": 3, "r3": 4, "r4": 4}
+
+
+def test_range_totals_carry_nothing_between_blocks(spark):
+    """Rows are shuffled once, and totals reach over the ends of several blocks."""
+    start = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    df = spark.createDataFrame([(f"id{i}", "a", start + dt.timedelta(days=20 * i), 1.0) for i in range(20)], SCHEMA)
+    totals = lambda: ts.range_totals_self(df, ["k"], 200, {"s": F.col("v")})
+    assert {r["id"]: r["s"] for r in totals().collect()} == {f"id{i}": min(i + 1, 11) for i in range(20)}
+    assert _shuffles(totals()) == _shuffles(ts.range_totals(df.drop("v"), df, ["k"], 200, {"s": F.col("v")})) == 1
