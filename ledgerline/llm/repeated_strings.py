@@ -35,13 +35,13 @@ from ledgerline.session import materialize
 
 LENGTH = 200
 ANCHOR = 73
-#: Strings that start in this many bytes are sampled at once; places in them take 24 bits.
-STEP = 1 << 22
+#: Strings that start in this many bytes are sampled at once, which takes about 60 times as much memory; places in them take 24 bits.
+STEP = 1 << 18
 PLACE = np.uint64((1 << 24) - 1)
 #: One task compares the runs of an anchor up to this many, which take 2.6 MB at most.
 TASK_RUNS = 1000
 #: It takes up anchors until their runs have this many bytes, and needs about 50 times as much memory.
-HELD_BYTES = 4 << 20
+HELD_BYTES = 2 << 20
 
 RUNS = "doc long, start int, n int, anchor long, content long"
 PARTS = "doc long, start int, anchor long, part binary"
@@ -62,7 +62,7 @@ def sample(chunk: W.Chunk) -> Iterator[tuple[np.ndarray, ...]]:
             width += shift
         anchor = (least & PLACE).astype(np.int64)
         start = np.arange(len(anchor))
-        row = np.repeat(np.arange(chunk.rows), np.diff(chunk.offsets))[low : low + len(data)]
+        row = np.repeat(np.arange(chunk.rows), np.diff(np.clip(chunk.offsets, low, low + len(data))))
         inside = row[: len(anchor)] == row[LENGTH - 1 :]
         anchor, start = anchor[inside], start[inside]
         if not len(start):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -69,3 +70,17 @@ def test_memory_does_not_grow_with_the_partition():
     assert max(sum(b.nbytes for b in g) for g in groups) < 1.2 * repeated_strings.HELD_BYTES
     anchors = [{a for b in g for a in b.column("anchor").to_pylist()} for g in groups]
     assert sum(map(len, anchors)) == len(set().union(*anchors)) and sum(len(b) for g in groups for b in g) == 160_000
+
+
+def test_sampling_needs_little_memory():
+    """One invented text of 8 MB, of which only a part is worked on at once."""
+    text = pa.array(["".join(chr(97 + (k * k) % 23) for k in range(1 << 16)) * 128])
+    chunk = next(repeated_strings.W.chunks(text))
+    for _ in repeated_strings.sample(chunk):
+        break
+    tracemalloc.start()
+    total = sum(int(n.sum()) for _, _, n, _, _ in repeated_strings.sample(chunk))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == len(chunk.data) - LENGTH + 1
+    assert peak < 40 << 20
