@@ -4,7 +4,8 @@ Both tables are read as one stream. Every micro-batch stores its rows, then
 joins its transactions with all events stored so far, and its events with the
 transactions of earlier batches. A row may therefore arrive at any time after
 its partner. Stored rows are sorted by time, so a batch reads only the part
-that its own time range touches. Rows without a partner are known once the
+that its own time range touches, and a backlog is one batch, so that a first
+run over a long history reads every row once. Rows without a partner are known once the
 inputs end.
 """
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import joins as jn
-from ledgerline.streaming.runner import new_run_dir, read_batches, run_available, stream_table, write_batch
+from ledgerline.streaming.runner import WHOLE_BACKLOG, new_run_dir, read_batches, run_available, stream_table, write_batch
 
 TX_SCHEMA = T.StructType(
     [
@@ -37,8 +38,8 @@ PAIRS = "customer_id string, transaction_id string, event_id string, kind string
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables as rows of (kind, id, customer_id, at)."""
-    tx = stream_table(spark, data_dir, "bank_transactions", TX_SCHEMA)
-    ev = stream_table(spark, data_dir, "app_events", APP_SCHEMA)
+    tx = stream_table(spark, data_dir, "bank_transactions", TX_SCHEMA, WHOLE_BACKLOG)
+    ev = stream_table(spark, data_dir, "app_events", APP_SCHEMA, WHOLE_BACKLOG)
     return tx.select(F.lit("transaction").alias("kind"), F.col("transaction_id").alias("id"), "customer_id", F.col("transaction_date").alias("at")).union(
         ev.select(F.lit("event"), "event_id", "customer_id", "event_timestamp")
     )
