@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerline.session import work_dir
-from ledgerline.streaming import correlate
+from ledgerline.sources import changes as ch
+from ledgerline.streaming import correlate, serving
 
 T0 = dt.datetime(2025, 6, 10, 12, tzinfo=dt.timezone.utc)
 
@@ -18,3 +19,14 @@ def test_correlation_takes_a_backlog_as_one_batch(spark):
     correlate.run_correlation(spark, path, f"{path}/out", f"{path}/checkpoint")
     assert spark.read.parquet(f"{path}/out/rows").select("batch_id").distinct().count() == 1
     assert {(r["transaction_id"], r["event_id"]) for r in correlate.finish(spark, f"{path}/out").collect()} == {(f"t{i}", f"e{i}") for i in range(n)}
+
+
+def test_serving_takes_a_backlog_as_one_batch(spark, monkeypatch):
+    path, n, seen = work_dir(spark, "test-backlog"), 2 * spark.sparkContext.defaultParallelism, []
+    spark.createDataFrame([], ch.CHANGE_LOG_SCHEMA).write.parquet(f"{path}/change_log.parquet")
+    for _ in range(n):
+        spark.createDataFrame([], ch.CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/change_log.parquet")
+    monkeypatch.setattr(serving, "publish_snapshot", lambda *args: None)
+    monkeypatch.setattr(serving, "refresh_batch", lambda batch, batch_id, *args: seen.append(batch_id))
+    serving.run_serving(spark, path, f"{path}/out", f"{path}/checkpoint")
+    assert seen == [0]
