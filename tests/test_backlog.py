@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
+from ledgerline.plans import detection, inputs
 from ledgerline.session import work_dir
 from ledgerline.sources import changes as ch
 from ledgerline.streaming import correlate, serving
@@ -30,3 +32,13 @@ def test_serving_takes_a_backlog_as_one_batch(spark, monkeypatch):
     monkeypatch.setattr(serving, "refresh_batch", lambda batch, batch_id, *args: seen.append(batch_id))
     serving.run_serving(spark, path, f"{path}/out", f"{path}/checkpoint")
     assert seen == [0]
+
+
+def test_rules_read_only_days_that_their_windows_reach(spark):
+    path = work_dir(spark, "test-reach")
+    row = lambda name, days: (name, "a", "c", Decimal(-1), "food", "wire", "shop", None, T0 - dt.timedelta(days=days))
+    schema = "transaction_id string, account_id string, customer_id string, amount decimal(15,2), merchant_category string, channel string, counterpart string, card_id string, transaction_date timestamp"
+    spark.createDataFrame([row("old", 32), row("edge", 30), row("edge", 30), row("late", 395), row("between", 200)], schema).write.parquet(f"{path}/bank_transactions.parquet")
+    rules = detection.Inputs(spark, path)
+    rules.get("live", lambda: spark.createDataFrame([row("now", 0), row("back-dated", 390)], schema).select(*inputs.TX_COLUMNS))
+    assert sorted(r["transaction_id"] for r in rules.history().collect()) == ["back-dated", "edge", "late", "now"]
