@@ -109,7 +109,7 @@ def _add_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document, start and hash of every string of the parts."""
     for batch in batches:
-        for chunk in W.chunks(batch.column("part").cast(pa.large_binary()).view(pa.large_string())):
+        for chunk in W.chunks(batch.column("part").cast(pa.large_binary()).view(pa.large_string()), STEP):
             rows = slice(chunk.first_row, chunk.first_row + chunk.rows)
             n = np.diff(chunk.offsets) - LENGTH + 1
             ends = np.cumsum(n)
@@ -120,9 +120,15 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             yield batch.column("doc").to_numpy()[rows][row], start, W.range_hash(W.running_sums(chunk.data), at, at + LENGTH)
 
 
-def _list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for doc, start, value in _strings(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(value.view(np.int64))], ["doc", "start", "string"])
+def _string_lister(wanted: np.ndarray, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every string of the wanted runs at crowded anchors. Sampling and listing share one Python process per task."""
+    parts = _sampler(wanted, crowded, in_crowd=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, start, value in _strings(parts(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(value.view(np.int64))], ["doc", "start", "string"])
+
+    return run
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -193,7 +199,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     if not crowded.any():
         return found
     # Stored, so that the join can split a string that is very common.
-    strings = materialize(spark, texts.mapInArrow(_sampler(wanted, crowded, True), PARTS).mapInArrow(_list_strings, STRINGS), "strings")
+    strings = materialize(spark, texts.mapInArrow(_string_lister(wanted, crowded), STRINGS), "strings")
     twice = materialize(spark, strings.groupBy(F.col("string").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of"), "repeated-strings")
     again = strings.join(twice, F.col("string") == F.col("of"), "left_semi").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
     return found.union(again)

@@ -84,3 +84,16 @@ def test_sampling_needs_little_memory():
     tracemalloc.stop()
     assert total == len(chunk.data) - LENGTH + 1
     assert peak < 40 << 20
+
+
+def test_listing_strings_needs_little_memory():
+    """Invented parts of 2 MB, whose strings are listed a part at a time."""
+    n = 8000
+    batch = pa.record_batch({"doc": range(n), "start": pa.array([0] * n, pa.int32()), "part": [b"x" * 250] * n})
+    next(repeated_strings._strings(iter([batch])))
+    tracemalloc.start()
+    total = sum(len(value) for _, _, value in repeated_strings._strings(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert total == n * (250 - LENGTH + 1)
+    assert peak < 20 << 20
