@@ -9,7 +9,10 @@ share their anchor and form a run, so a corpus has one run per 50 bytes or so.
 3. Where runs with one anchor differ, one of each kind is taken apart: its text
    goes to the task of the anchor, and its strings are compared one by one.
 4. An anchor with more than ``TASK_RUNS`` runs could be too much for one task.
-   The strings of its runs are hashed and counted as a table instead.
+   Each of its runs is halved: of 200 bytes around the anchor, either the 64
+   before it or the 64 after it belong to the string. With them the anchor is
+   longer and fewer runs share it. Steps 1 to 3 follow for the halves, and
+   those whose anchor is still too common are halved again.
 
 Texts are UTF-8 bytes, null is empty, and matches never cross documents.
 Overlapping matches count, also within one text. Texts of any length are
@@ -21,6 +24,7 @@ and text are two documents with equal results. All columns stay; ``kept`` (bytes
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -44,13 +48,15 @@ TASK_RUNS = 1000
 HELD_BYTES = 2 << 20
 
 RUNS = "doc long, start int, n int, anchor long, content long"
-PARTS = "doc long, start int, anchor long, part binary"
+PARTS = "doc long, start int, anchor long, at int, part binary"
 SPANS = "doc long, start int, end int"
-STRINGS = "doc long, start int, string long"
 
 
-def sample(chunk: W.Chunk) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of strings with a common anchor: row, first start in the chunk, number of strings, hashes of the anchor and of all bytes."""
+def sample(chunk: W.Chunk, contents: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of strings with a common anchor: row, first start in the chunk, number of strings, hashes of the anchor and of all bytes.
+
+    Without ``contents``, the last is the anchor's place in the run instead.
+    """
     for low in range(0, len(chunk.data) - LENGTH + 1, STEP):
         data = chunk.data[low : low + STEP + LENGTH - 1]
         sums = W.running_sums(data)
@@ -71,8 +77,8 @@ def sample(chunk: W.Chunk) -> Iterator[tuple[np.ndarray, ...]]:
         first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1))))
         n = np.diff(np.append(first, len(start)))
         at, place = start[first], anchor[first]
-        content = W.range_hash(sums, at, at + n + LENGTH - 1) + (place - at).astype(np.uint64)
-        yield row[at], at + low, n, parts[place], W.mix(content)
+        last = W.mix(W.range_hash(sums, at, at + n + LENGTH - 1) + (place - at).astype(np.uint64)) if contents else place - at
+        yield row[at], at + low, n, parts[place], last
 
 
 def _sampler(wanted: np.ndarray | None = None, crowded: np.ndarray | None = None, in_crowd: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -82,16 +88,16 @@ def _sampler(wanted: np.ndarray | None = None, crowded: np.ndarray | None = None
         for batch in batches:
             doc = batch.column("doc").to_numpy()
             for chunk in W.chunks(batch.column("text")):
-                for row, at, n, anchor, content in sample(chunk):
+                for row, at, n, anchor, last in sample(chunk, contents=wanted is None):
                     start, of = (at - chunk.offsets[row]).astype(np.int32), doc[chunk.first_row + row]
                     if wanted is None:
-                        columns = [of, start, n.astype(np.int32), anchor.view(np.int64), content.view(np.int64)]
+                        columns = [of, start, n.astype(np.int32), anchor.view(np.int64), last.view(np.int64)]
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc", "start", "n", "anchor", "content"])
                         continue
                     seen = np.flatnonzero(holds(wanted, places(of, start)) & (holds(crowded, anchor) == in_crowd))
                     parts = [chunk.data[at[k] : at[k] + n[k] + LENGTH - 1].tobytes() for k in seen]
-                    columns = [pa.array(of[seen]), pa.array(start[seen]), pa.array(anchor[seen].view(np.int64)), pa.array(parts, pa.binary())]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "anchor", "part"])
+                    columns = [of[seen], start[seen], anchor[seen].view(np.int64), last[seen].astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(parts, pa.binary())], ["doc", "start", "anchor", "at", "part"])
 
     return run
 
@@ -120,17 +126,6 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
             yield batch.column("doc").to_numpy()[rows][row], start, W.range_hash(W.running_sums(chunk.data), at, at + LENGTH)
 
 
-def _string_lister(wanted: np.ndarray, crowded: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every string of the wanted runs at crowded anchors. Sampling and listing share one Python process per task."""
-    parts = _sampler(wanted, crowded, in_crowd=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, start, value in _strings(parts(batches)):
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(value.view(np.int64))], ["doc", "start", "string"])
-
-    return run
-
-
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
     """Batches sorted by anchor, in lists of about ``HELD_BYTES`` between which no anchor is divided."""
     held: list[pa.RecordBatch] = []
@@ -179,6 +174,39 @@ def _cut(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([one(t, c) for t, c in zip(text, cuts)], columns=["kept", "n_spans"])
 
 
+def _halves(parts: DataFrame, width: int, more: int) -> DataFrame:
+    """Each run in two: strings with ``more`` bytes before the anchor of ``width`` bytes, and those with as many after it, which join the anchor."""
+    at = F.col("at")
+    before = F.struct("start", (at - more).alias("at"), F.substring("part", F.lit(1), at - more + LENGTH).alias("part"))
+    skipped = F.greatest(at - more + 1, F.lit(0))
+    after = F.struct((F.col("start") + skipped).alias("start"), (at - skipped).alias("at"), F.substring("part", skipped + 1, F.octet_length("part")).alias("part"))
+    # A run may have strings of one sort only.
+    halves = parts.select("doc", F.inline(F.array(before, after))).where((at >= 0) & (F.octet_length("part") >= LENGTH))
+    return halves.withColumns({"anchor": F.xxhash64(F.substring("part", at + 1, F.lit(width + more))), "content": F.xxhash64("part", "at")})
+
+
+def _crowded_spans(spark: SparkSession, parts: DataFrame) -> DataFrame:
+    """Spans of the strings that occur twice in runs whose anchors are too common for one task."""
+    spans, width, crowded = [], ANCHOR, True
+    while crowded:
+        more = (LENGTH - width + 1) // 2
+        halves = materialize(spark, _halves(parts, width, more), "halves")
+        width += more
+        kinds = materialize(spark, halves.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("doc", "start", "at", "part")).alias("first")), "half-kinds")
+        equal = kinds.where("n > 1").select(F.col("content").alias("of"))
+        whole = halves.join(equal, F.col("content") == F.col("of"), "left_semi")
+        spans.append(whole.select("doc", "start", (F.col("start") + F.octet_length("part")).alias("end")))
+        # Stored, so that the joins can split an anchor that is very common.
+        mixed = materialize(spark, kinds.groupBy(F.col("anchor").alias("of")).agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "half-anchors")
+        apart = lambda anchors: kinds.join(anchors, F.col("anchor") == F.col("of"), "left_semi").select("first.*", "anchor")
+        few = apart(mixed.where(F.col("kinds") <= TASK_RUNS)).repartition("anchor").sortWithinPartitions("anchor")
+        spans.append(few.mapInArrow(_compare, SPANS))
+        # An anchor of full length is the string itself, so its runs are all equal.
+        many = mixed.where(F.col("kinds") > TASK_RUNS)
+        parts, crowded = apart(many), width < LENGTH and not many.isEmpty()
+    return reduce(DataFrame.union, spans)
+
+
 def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     """Byte ranges to remove, as (doc, start, end); they may overlap. ``texts`` has a number ``doc`` for every text."""
     runs = materialize(spark, texts.mapInArrow(_sampler(), RUNS), "runs")
@@ -198,11 +226,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame) -> DataFrame:
     found = whole.union(parts.mapInArrow(_compare, SPANS))
     if not crowded.any():
         return found
-    # Stored, so that the join can split a string that is very common.
-    strings = materialize(spark, texts.mapInArrow(_string_lister(wanted, crowded), STRINGS), "strings")
-    twice = materialize(spark, strings.groupBy(F.col("string").alias("of")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("of"), "repeated-strings")
-    again = strings.join(twice, F.col("string") == F.col("of"), "left_semi").select("doc", "start", (F.col("start") + LENGTH).alias("end"))
-    return found.union(again)
+    return found.union(_crowded_spans(spark, texts.mapInArrow(_sampler(wanted, crowded, in_crowd=True), PARTS)))
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id") -> DataFrame:

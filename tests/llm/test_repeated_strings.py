@@ -63,6 +63,31 @@ def test_a_common_line_does_not_fill_one_task(spark, monkeypatch):
     check(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_rows_of_a_common_line_grow_with_its_texts(spark, monkeypatch):
+    """Invented line of 150 bytes in 300 texts, each with other text around it. Its strings aren't listed one by one."""
+    stored, materialize = {}, repeated_strings.materialize
+
+    def count(spark, table, name):
+        table = materialize(spark, table, name)
+        stored.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_strings, "materialize", count)
+    monkeypatch.setattr(repeated_strings, "TASK_RUNS", 20)
+    line = "".join(chr(97 + (k * k * 7 + k // 3) % 26) for k in range(150))
+    texts = [f"{k:03}" * 40 + line + f"{k // 2:03}" * 40 for k in range(300)]
+    check(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert len(stored) > 4 and max(map(max, stored.values())) == stored["runs"][0]
+
+
+def test_halving_until_whole_strings(spark, monkeypatch):
+    """Invented passages of 180 to 260 bytes that many texts share in part, so that long anchors are common too."""
+    monkeypatch.setattr(repeated_strings, "TASK_RUNS", 2)
+    line = "".join(chr(97 + (k * k * 7 + k // 3) % 26) for k in range(260))
+    texts = [f"{k:02}" * (k % 9) + line[k % 31 : 260 - k * 7 % 43] + f"{k % 5}" * (k % 13 * 20) for k in range(90)] + ["ab" * 150, "ab" * 151 + "c", None, line]
+    check(spark, spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id long, text string"))
+
+
 def test_memory_does_not_grow_with_the_partition():
     """A partition of 40 MB in 20 batches: what is compared at once stays small, and no anchor is divided."""
     batches = [pa.record_batch({"anchor": [(k * 8000 + i) // 7 for i in range(8000)], "part": [b"x" * 250] * 8000}) for k in range(20)]
